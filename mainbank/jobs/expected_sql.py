@@ -301,3 +301,120 @@ FROM k
 LEFT JOIN s ON k.snapshot_month = s.snapshot_month AND k.customer_id IS NOT DISTINCT FROM s.customer_id
 LEFT JOIN b ON k.snapshot_month = b.snapshot_month AND k.customer_id IS NOT DISTINCT FROM b.customer_id
 """
+
+# ------------------------------------------------------ single operators
+
+LATEST_CONTRACTS_SQL = """
+SELECT * FROM contracts
+WHERE load_date >= DATE '2024-03-01' - 60
+  AND load_date = (SELECT max(load_date) FROM contracts WHERE load_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-01')
+"""
+LAGGED_OWN_DEBT_SQL = "SELECT * FROM own_debt WHERE snapshot_month = DATE '2024-02-01'"
+TRAILING_CARD_SQL = "SELECT * FROM card_tx WHERE tx_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'"
+DIRECT_CONSUMER_DEBT_SQL = (
+    "SELECT * FROM own_debt WHERE snapshot_month = DATE '2024-02-01' AND debtor_type = 1 AND credit_type = 2"
+)
+ALLOWLISTED_POSTINGS_SQL = f"SELECT * FROM account_tx WHERE TRY_CAST(tx_code AS DECIMAL(38,9)) IN ({USAGE_CODES_SQL})"
+DENYLIST_CARD_SQL = (
+    f"SELECT * FROM card_tx WHERE TRY_CAST(merchant_code AS DECIMAL(38,9)) NOT IN ({EXCLUDED_MERCHANTS_SQL})"
+)
+KEYWORD_EXCLUSION_SQL = """
+SELECT * FROM account_tx
+WHERE TRY_CAST(tx_code AS DECIMAL(38,9)) = 139 AND memo IS NOT NULL
+  AND NOT (upper(memo) LIKE '%EMUNERAC%' OR upper(memo) LIKE '%ENSION%' OR upper(memo) LIKE '%SUELDO%'
+           OR upper(memo) LIKE '%HONORARIO%' OR upper(memo) LIKE '%LICENCIA%' OR upper(memo) LIKE '%ANTICIPO%'
+           OR upper(memo) LIKE '%REVISIO%')
+"""
+THRESHOLD_FLAGS_SQL = """
+SELECT load_date, customer_id,
+       CASE WHEN full_protection + unemployment_cover + credit_life_cover >= 1 THEN 1 ELSE 0 END AS insurance,
+       CASE WHEN active_autopays >= 1 THEN 1 ELSE 0 END AS account_autopay
+FROM holdings
+"""
+NULL_DEFAULTS_SQL = """
+SELECT load_date, customer_id, coalesce(primary_card, 0) AS primary_card, coalesce(transit_card, 0) AS transit_card,
+       coalesce(card_autopay, 0) AS card_autopay, coalesce(additional_card, 0) AS additional_card,
+       coalesce(sight_account, 0) AS sight_account, coalesce(mortgage, 0) AS mortgage,
+       coalesce(term_deposit, 0) AS term_deposit, coalesce(savings, 0) AS savings,
+       coalesce(mutual_funds, 0) AS mutual_funds, coalesce(checking, 0) AS checking,
+       coalesce(salary_deposit, 0) AS salary_deposit
+FROM holdings
+"""
+VALUE_MAP_SQL = f"SELECT tx_id, {ONLINE_CATEGORY_SQL} AS category FROM online_tx"
+SIGNED_MEASURES_SQL = f"""
+SELECT tx_id, CAST({ONLINE_SIGNED_AMOUNT_SQL} AS BIGINT) AS signed_amount,
+       CAST({ONLINE_SIGNED_COUNT_SQL} AS INTEGER) AS signed_count
+FROM online_tx WHERE message_type IN ('0210', '0430', '5210')
+"""
+NUMERIC_KEY_JOIN_SQL = f"""
+SELECT t.tx_id, t.account_no, c.customer_id
+FROM account_tx t JOIN ({LATEST_CONTRACTS_SQL}) c
+  ON TRY_CAST(t.account_no AS DECIMAL(38,9)) = TRY_CAST(c.account_no AS DECIMAL(38,9))
+"""
+TEXT_KEY_JOIN_SQL = f"""
+SELECT d.tx_id, d.category_code, c.category
+FROM debit_tx d LEFT JOIN categories c ON trim(d.category_code, {_WS}) = CAST(c.category_code AS VARCHAR)
+"""
+LOOKUP_JOIN_SQL = """
+SELECT a.tx_id, a.category_code, c.category
+FROM card_tx a LEFT JOIN categories c ON a.category_code = c.category_code
+"""
+MEMBERSHIP_OVERRIDE_SQL = f"""
+SELECT tx_id, CASE WHEN category_code IN ({EASY_CODES_SQL}) THEN 'MEJORAMIENTO HOGAR' END AS override FROM card_tx
+"""
+SUM_BY_KEY_SQL = """
+SELECT snapshot_month, customer_id, CAST(coalesce(sum(consumer_debt), 0) AS BIGINT) AS total_debt, count(*) AS row_count
+FROM system_debt GROUP BY ALL
+"""
+CONDITIONAL_SUM_SQL = """
+SELECT snapshot_month, customer_id,
+       CAST(coalesce(sum(CASE WHEN company = 'BANCO' THEN amount ELSE 0 END), 0) AS BIGINT) AS banco,
+       CAST(coalesce(sum(CASE WHEN company = 'CMR' THEN amount ELSE 0 END), 0) AS BIGINT) AS cmr,
+       CAST(coalesce(sum(CASE WHEN company = 'OTRO' THEN amount ELSE 0 END), 0) AS BIGINT) AS otro
+FROM own_debt GROUP BY ALL
+"""
+MONTHLY_SUM_COUNT_SQL = """
+SELECT account_no, CAST(date_trunc('month', tx_date) AS DATE) AS month, count(*) AS postings,
+       CAST(sum(amount) AS BIGINT) AS total
+FROM account_tx GROUP BY ALL
+"""
+SIGNED_NET_SQL = """
+SELECT CAST(date_trunc('month', tx_date) AS DATE) AS month, customer_id,
+       CAST(sum(CASE WHEN last_step = 'RV' THEN -amount ELSE amount END) AS BIGINT) AS net_amount,
+       CAST(sum(CASE WHEN last_step = 'RV' THEN -1 ELSE 1 END) AS BIGINT) AS net_count
+FROM debit_tx WHERE last_step IN ('OK', 'RV') GROUP BY ALL
+"""
+COUNT_DISTINCT_SQL = """
+SELECT CAST(date_trunc('month', tx_date) AS DATE) AS month, customer_id,
+       count(DISTINCT category_code) AS categories, count(*) AS rows
+FROM card_tx GROUP BY ALL
+"""
+ACTIVE_MONTH_AVG_SQL = """
+SELECT customer_id, count(*) AS active_months, CAST(avg(n) AS DOUBLE) AS avg_monthly
+FROM (SELECT customer_id, date_trunc('month', tx_date) AS m, count(*) AS n FROM debit_tx GROUP BY ALL)
+GROUP BY customer_id
+"""
+DISTINCT_HOLDINGS_SQL = """
+SELECT DISTINCT * FROM holdings
+WHERE load_date >= DATE '2024-04-04' - 60
+  AND load_date = (SELECT max(load_date) FROM holdings WHERE load_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31')
+"""
+SORTED_USAGE_SQL = f"""
+SELECT customer_id, month, CAST(n AS BIGINT) AS n FROM ({MONTHLY_USAGE_SQL})
+ORDER BY customer_id ASC NULLS FIRST, n DESC
+"""
+MONTH_BUCKET_SQL = "SELECT tx_id, tx_date, CAST(date_trunc('month', tx_date) AS DATE) AS month FROM card_tx"
+SAFE_CAST_SQL = "SELECT tx_id, tx_code, TRY_CAST(tx_code AS DECIMAL(38,9)) AS code_num FROM account_tx"
+STRICT_CAST_SQL = "SELECT account_no, CAST(account_no AS DECIMAL(38,0)) AS account_num FROM contracts"
+TRIM_SQL = f"SELECT tx_id, category_code, trim(category_code, {_WS}) AS trimmed FROM debit_tx"
+EASY_CODES_LIST_SQL = EASY_CODES_SQL
+MATERIALITY_SQL = """
+SELECT snapshot_month, customer_id,
+       CAST(CASE WHEN coalesce(sum(consumer_debt), 0) < 10 THEN 0 ELSE coalesce(sum(consumer_debt), 0) * 1000 END AS BIGINT) AS debt_pesos
+FROM system_debt GROUP BY ALL
+"""
+CLAMP_SQL = """
+SELECT snapshot_month, customer_id,
+       CAST(CASE WHEN income <= 150000 THEN 150000 WHEN income >= 15000000 THEN 15000000 ELSE income END AS DOUBLE) AS income
+FROM income
+"""
