@@ -56,14 +56,16 @@ def top_k_with_ties(
         salted.withColumn("_rn", F.row_number().over(per_bucket)).where(F.col("_rn") <= k).drop("_rn", "_salt")
     )
     per_group = Window.partitionBy(*groups).orderBy(v.desc())
+    # The smallest of the group's k largest candidates; a group with fewer
+    # than k rows keeps its smallest value, so all its rows are kept.
     thresholds = (
         candidates.withColumn("_rn", F.row_number().over(per_group))
+        .where(F.col("_rn") <= k)
         .groupBy(*groups)
-        .agg(F.min(v).alias("_threshold"), F.max("_rn").alias("_n"))
+        .agg(F.min(v).alias("_threshold"))
     )
-    # Fewer than k candidates means fewer than k rows in the group: keep them all.
     kept = ranked.join(broadcast_if_small(thresholds), on=groups, how="inner")
-    kept = kept.where(v >= F.col("_threshold")).drop("_threshold", "_n")
+    kept = kept.where(v >= F.col("_threshold")).drop("_threshold")
 
     distinct_values = kept.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_ties"))
     above = Window.partitionBy(*groups).orderBy(v.desc()).rowsBetween(Window.unboundedPreceding, -1)

@@ -76,18 +76,18 @@ def _runs_path(table: PublishedTable) -> str:
     return f"{table.location}/_runs"
 
 
-def finished_runs(spark: SparkSession, table: PublishedTable) -> dict[dt.date, str]:
-    """Run date -> input digest of every run recorded as finished on `table`."""
+def finished_runs(spark: SparkSession, table: PublishedTable) -> set[tuple[dt.date, str]]:
+    """(run date, input digest) of every run recorded as finished on `table` (one small row per run)."""
     try:
-        rows = spark.read.schema(_RUN_SCHEMA).json(_runs_path(table)).collect()
+        rows = spark.read.schema(_RUN_SCHEMA).json(_runs_path(table)).select("run_date", "inputs").collect()
     except AnalysisException:
-        return {}
-    return {r["run_date"]: r["inputs"] for r in rows}
+        return set()
+    return {(r["run_date"], r["inputs"]) for r in rows}
 
 
 def record_run(spark: SparkSession, table: PublishedTable, run_date: dt.date, digest: str) -> None:
     marker = spark.createDataFrame([(run_date, reporting_period(run_date), digest)], _RUN_SCHEMA)
-    marker.coalesce(1).write.mode("overwrite").json(f"{_runs_path(table)}/{run_date.isoformat()}")
+    marker.coalesce(1).write.mode("append").json(_runs_path(table))
 
 
 def backfill(
@@ -107,9 +107,9 @@ def backfill(
     """
     create_published_table(spark, table)
     digest = inputs_fingerprint(inputs)
-    done = finished_runs(spark, table) if resume else {}
+    done = finished_runs(spark, table) if resume else set()
     for run_date in map(as_date, run_dates):
-        if done.get(run_date) == digest:
+        if (run_date, digest) in done:
             continue
         monthly_run(spark, inputs, run_date, table, cfg)
         record_run(spark, table, run_date, digest)
@@ -164,12 +164,13 @@ def restatement(
     """Publishes P as of the run date, keeps that publication, reruns over all rows and compares.
 
     The first run sees only event rows loaded before the run date; the rerun
-    sees every row and replaces the period. `first_copy` keeps the first
-    publication so the comparison survives the replacement.
+    sees every row and replaces the period. `first_copy`, a folder that must
+    not exist yet, keeps the first publication so the comparison survives
+    the replacement.
     """
     run_date = as_date(run_date)
     first = monthly_run(spark, loaded_before(inputs, run_date), run_date, table, cfg, require_run_day=False)
-    first.write.mode("overwrite").parquet(first_copy)
+    first.write.parquet(first_copy)
     kept = spark.read.schema(PUBLISHED_SCHEMA).parquet(first_copy)
     final = monthly_run(spark, inputs, run_date, table, cfg, require_run_day=False)
     return compare_publications(kept, final)

@@ -4,22 +4,24 @@ The table is a Parquet table partitioned by `period` and registered in the
 session catalog over a storage location. A monthly run replaces exactly one
 partition:
 
-1. The new rows are computed in full and written to a staging folder under
-   the table location (`_staging/period=P`, hidden from readers). Any
-   failure up to here leaves the table untouched.
+1. The new rows are computed in full and written to a staging folder of
+   their own under the table location (`_staging/<run id>/period=P`, hidden
+   from readers). Any failure up to here leaves the table untouched.
 2. Non-empty rows are inserted with dynamic partition overwrite: Spark
    writes them aside and swaps the partition in at job commit, so a failed
    insert also leaves the old partition in place.
 3. An empty result is published with a static overwrite of partition P,
    which empties that partition and nothing else.
 
-Running the same period twice gives the same table.
+Running the same period twice gives the same table. The staging folder is
+removed once the partition is in place; nothing else is ever deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +30,7 @@ from pyspark.sql import types as T
 
 from mainbank.functions.dates import as_date
 from mainbank.schemas import PUBLISHED_COLUMNS, PUBLISHED_NAMES, PUBLISHED_TABLE_COMMENT
+from mainbank.sources.storage import remove_own_folder
 
 PARTITION_COLUMN = "period"
 DATA_COLUMNS = tuple(n for n in PUBLISHED_NAMES if n != PARTITION_COLUMN)
@@ -71,12 +74,13 @@ def table_exists(spark: SparkSession, table: PublishedTable) -> bool:
     return spark.catalog.tableExists(table.name)
 
 
-def stage_period(spark: SparkSession, table: PublishedTable, rows: DataFrame, period: dt.date) -> DataFrame:
-    """Computes `rows` in full into the staging folder and returns the staged copy."""
-    path = f"{table.staging}/{PARTITION_COLUMN}={as_date(period).isoformat()}"
-    rows.select(*DATA_COLUMNS).write.mode("overwrite").parquet(path)
+def stage_period(spark: SparkSession, table: PublishedTable, rows: DataFrame, period: dt.date) -> tuple[DataFrame, str]:
+    """Computes `rows` in full into a new staging folder; returns the staged copy and its folder."""
+    folder = f"{table.staging}/{uuid.uuid4().hex}"
+    path = f"{folder}/{PARTITION_COLUMN}={as_date(period).isoformat()}"
+    rows.select(*DATA_COLUMNS).write.parquet(path)
     schema = T.StructType([T.StructField(n, t, True) for n, t, _ in PUBLISHED_COLUMNS if n != PARTITION_COLUMN])
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path), folder
 
 
 def replace_period(spark: SparkSession, table: PublishedTable, rows: DataFrame, period: dt.date) -> None:
@@ -86,14 +90,31 @@ def replace_period(spark: SparkSession, table: PublishedTable, rows: DataFrame,
     ignored and the partition value is `period`.
     """
     period = as_date(period)
-    staged = stage_period(spark, table, rows, period)
+    staged, folder = stage_period(spark, table, rows, period)
     create_published_table(spark, table)
+    try:
+        _swap_in(spark, table, staged, period)
+    finally:
+        spark.catalog.refreshTable(table.name)
+    remove_own_folder(spark, folder)
+
+
+_OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
+
+
+def _swap_in(spark: SparkSession, table: PublishedTable, staged: DataFrame, period: dt.date) -> None:
     if staged.limit(1).count() > 0:
-        (
-            staged.select(*DATA_COLUMNS, F.lit(period).alias(PARTITION_COLUMN))
-            .write.option("partitionOverwriteMode", "dynamic")
-            .insertInto(table.name, overwrite=True)
-        )
+        # Table inserts take the overwrite mode from the session, not from
+        # writer options; in static mode an insert without a partition spec
+        # would replace every period.
+        previous = spark.conf.get(_OVERWRITE_MODE)
+        spark.conf.set(_OVERWRITE_MODE, "dynamic")
+        try:
+            staged.select(*DATA_COLUMNS, F.lit(period).alias(PARTITION_COLUMN)).write.insertInto(
+                table.name, overwrite=True
+            )
+        finally:
+            spark.conf.set(_OVERWRITE_MODE, previous)
     else:
         view = f"_empty_{table.name}"
         staged.createOrReplaceTempView(view)
@@ -104,7 +125,6 @@ def replace_period(spark: SparkSession, table: PublishedTable, rows: DataFrame,
             )
         finally:
             spark.catalog.dropTempView(view)
-    spark.catalog.refreshTable(table.name)
 
 
 def read_published_periods(
@@ -130,8 +150,6 @@ def read_published_periods(
 def copy_published(spark: SparkSession, source: PublishedTable, target: PublishedTable) -> PublishedTable:
     """Writes a full copy of `source` as `target` (used to work on a copy of a history)."""
     create_published_table(spark, target)
-    spark.table(source.name).select(*DATA_COLUMNS, PARTITION_COLUMN).write.option(
-        "partitionOverwriteMode", "dynamic"
-    ).insertInto(target.name, overwrite=True)
+    spark.table(source.name).select(*DATA_COLUMNS, PARTITION_COLUMN).write.insertInto(target.name)
     spark.catalog.refreshTable(target.name)
     return target

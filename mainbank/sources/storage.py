@@ -32,3 +32,10 @@ def shared_root(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), *parts])
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Deletes a folder this process created earlier in the same run (e.g. a staging copy)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
