@@ -1,0 +1,88 @@
+"""Plain SQL statements of the published history and of the reports read from it.
+
+Written for DuckDB over the input Parquet tables registered as views under
+their table names. The scoring statement of `expected_sql` is written for
+run date 2024-04-04 (period March 2024); the statement of any other period
+is the same text with its five dates moved to that period. The history is
+the union of the periods October 2023 to June 2024.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import re
+
+from mainbank.functions.dates import add_months, month_end, month_range, run_date_for
+from mainbank.jobs.expected_sql import CONFORMED_SQL
+
+# The dates the March 2024 statement is written with: run date, period, end of
+# period, one month and two months before the period.
+_MARCH_DATES = ("2024-04-04", "2024-03-01", "2024-03-31", "2024-02-01", "2024-01-01")
+
+
+def conformed_sql_for(period: dt.date, sql: str = CONFORMED_SQL) -> str:
+    """The published rows of `period` as SQL: the March statement with its dates moved."""
+    dates = (run_date_for(period), period, month_end(period), add_months(period, -1), add_months(period, -2))
+    moved = dict(zip(_MARCH_DATES, (d.isoformat() for d in dates)))
+    return re.sub("|".join(_MARCH_DATES), lambda m: moved[m.group(0)], sql)
+
+
+HISTORY_PERIODS = tuple(month_range("2023-10-01", "2024-06-01"))
+
+PUBLISHED_HISTORY_SQL = "\nUNION ALL\n".join(f"({conformed_sql_for(p)})" for p in HISTORY_PERIODS)
+
+PUBLISHED_JAN_TO_MAR_SQL = (
+    f"SELECT * FROM ({PUBLISHED_HISTORY_SQL}) WHERE period BETWEEN DATE '2024-01-01' AND DATE '2024-03-01'"
+)
+
+MONTHLY_RUN_SQL = conformed_sql_for(dt.date(2024, 3, 1))
+
+TIER_DISTRIBUTION_SQL = f"""
+SELECT period, tier, count(*) AS rows, count(DISTINCT customer_id) AS customers, avg(primacy_score) AS avg_score
+FROM ({PUBLISHED_HISTORY_SQL})
+GROUP BY period, tier
+"""
+
+TIER_MIGRATION_SQL = f"""
+WITH t AS (
+  SELECT period, customer_id, arg_max(tier, primacy_score) AS tier
+  FROM ({PUBLISHED_HISTORY_SQL}) GROUP BY period, customer_id),
+p AS (SELECT unnest(generate_series(DATE '2023-11-01', DATE '2024-06-01', INTERVAL 1 MONTH))::DATE AS period),
+pairs AS (
+  SELECT p.period, t.customer_id FROM p JOIN t ON t.period = p.period
+  UNION
+  SELECT p.period, t.customer_id FROM p JOIN t ON t.period = p.period - INTERVAL 1 MONTH)
+SELECT pairs.period, coalesce(b.tier, 'NONE') AS from_tier, coalesce(a.tier, 'NONE') AS to_tier,
+       count(*) AS customers
+FROM pairs
+LEFT JOIN t a ON a.period = pairs.period AND a.customer_id = pairs.customer_id
+LEFT JOIN t b ON b.period = pairs.period - INTERVAL 1 MONTH AND b.customer_id = pairs.customer_id
+GROUP BY 1, 2, 3
+"""
+
+
+def _loaded_before(sql: str, cutoff: str) -> str:
+    """The statement over event tables that hold only rows loaded before `cutoff`."""
+    for table in ("account_tx", "debit_tx", "card_tx", "online_tx"):
+        kept = f"(SELECT * FROM {table} WHERE loaded_at < TIMESTAMP '{cutoff}')"
+        # A one-letter lower-case word after the table name is its alias; otherwise keep the name.
+        sql = re.sub(
+            rf"\bFROM {table}\b(\s+[a-z]\b)?",
+            lambda m: f"FROM {kept}{m.group(1) or ' AS ' + table}",
+            sql,
+        )
+    return sql
+
+
+RESTATEMENT_SQL = f"""
+WITH first AS (
+  SELECT CAST(customer_id AS BIGINT) AS customer_id, max(primacy_score) AS score, arg_max(tier, primacy_score) AS tier
+  FROM ({_loaded_before(MONTHLY_RUN_SQL, '2024-04-04 00:00:00')}) GROUP BY 1),
+final AS (
+  SELECT CAST(customer_id AS BIGINT) AS customer_id, max(primacy_score) AS score, arg_max(tier, primacy_score) AS tier
+  FROM ({MONTHLY_RUN_SQL}) GROUP BY 1)
+SELECT coalesce(first.customer_id, final.customer_id) AS customer_id,
+       first.score AS first_score, final.score AS final_score, first.tier AS first_tier, final.tier AS final_tier
+FROM first FULL OUTER JOIN final ON first.customer_id IS NOT DISTINCT FROM final.customer_id
+WHERE first.score IS DISTINCT FROM final.score OR first.tier IS DISTINCT FROM final.tier
+"""

@@ -12,7 +12,7 @@ import pytest
 
 from compare import assert_same_rows
 from mainbank.jobs import expected_sql as q
-from mainbank.jobs import features, operators, report_sql, reports, streams
+from mainbank.jobs import features, history_sql, operators, publishing, report_sql, reports, streams
 from mainbank.streaming import expected_sql as stream_sql
 
 CASES = {
@@ -76,6 +76,13 @@ CASES = {
     "holdings_product_penetration": (reports.holdings_product_penetration, report_sql.PRODUCT_PENETRATION_SQL),
     "streaming_net_spend": (streams.streaming_net_spend, stream_sql.NET_SPEND_TOTALS_SQL),
     "streaming_usage_counts": (streams.streaming_usage_counts, stream_sql.USAGE_COUNT_TOTALS_SQL),
+    "monthly_primacy_run": (publishing.monthly_primacy_run, history_sql.MONTHLY_RUN_SQL),
+    "primacy_backfill": (publishing.primacy_backfill, history_sql.PUBLISHED_HISTORY_SQL),
+    "read_published_periods": (publishing.read_published_periods, history_sql.PUBLISHED_JAN_TO_MAR_SQL),
+    "replace_period_partition": (publishing.replace_period_partition, history_sql.PUBLISHED_HISTORY_SQL),
+    "tier_distribution": (publishing.tier_distribution, history_sql.TIER_DISTRIBUTION_SQL),
+    "tier_migration": (publishing.tier_migration, history_sql.TIER_MIGRATION_SQL),
+    "primacy_restatement": (publishing.primacy_restatement, history_sql.RESTATEMENT_SQL),
 }
 
 
