@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mainbank.config import DEFAULT_CONFIG, PrimacyConfig
-from mainbank.functions.dates import DEFAULT_RUN_DATE, add_months, month_bucket
+from mainbank.functions.dates import DEFAULT_RUN_DATE
 from mainbank.functions.scalars import zero_if_null
-from mainbank.operators.joins import broadcast_if_small
 from mainbank.plans import features as fx
+from mainbank.plans import history
 from mainbank.plans import scoring as sc
 from mainbank.schemas import FLAG_COLUMNS
 from mainbank.sources.tables import Inputs, read_table
@@ -190,88 +190,19 @@ def share_of_debt_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------- many periods at once
 
-def _periods_of_month(month: F.Column, months: int) -> F.Column:
-    """The reporting periods whose trailing window contains `month`."""
-    return F.explode(F.array(*[F.add_months(month, i) for i in range(months)]))
-
-
-def contract_loads_by_period(contracts: DataFrame, first: dt.date, last: dt.date, months: int = 3, max_age_days: int = 60) -> DataFrame:
-    """(period, load_date): the contract load each period uses, from the load dates alone.
-
-    A load dated L lies in the window [P - 2 months, P] of the periods that
-    start in [L, L + 2 months]; the latest such load per period wins unless
-    it is older than P - 60 days.
-    """
-    loads = contracts.select("load_date").distinct()
-    base = month_bucket("load_date")
-    candidates = loads.select(
-        "load_date",
-        F.explode(F.array(*[F.add_months(base, i) for i in range(months)])).alias("period"),
-    ).where((F.col("period") >= F.col("load_date")) & F.col("period").between(F.lit(first), F.lit(last)))
-    chosen = candidates.groupBy("period").agg(F.max("load_date").alias("load_date"))
-    return chosen.where(F.col("load_date") >= F.date_sub(F.col("period"), max_age_days))
-
-
 def usage_by_period(
     spark: SparkSession, data_dir: str, first: dt.date = FIRST_PERIOD, last: dt.date = LAST_PERIOD,
     cfg: PrimacyConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Average monthly account usage per customer for every period from `first` to `last`.
-
-    One pass over the postings: each month's posting counts feed the three
-    periods whose window holds that month, and each period pairs them with
-    its own contract load.
-    """
-    rules = cfg.usage
-    account_tx = read_table(spark, data_dir, "account_tx")
-    contracts = read_table(spark, data_dir, "contracts")
-    lo, hi = add_months(first, 1 - rules.months), fx.month_end(last)
-    tx = account_tx.where(F.col("tx_date").between(F.lit(lo), F.lit(hi)) & fx.qualifies_as_usage(rules))
-    per_account = fx.postings_per_account_month(tx).withColumn(
-        "_acct", fx.cast_safe("account_no", fx.NUMERIC)
-    ).where(F.col("_acct").isNotNull())
-    per_period = per_account.select(
-        "_acct", "month", "postings", _periods_of_month(F.col("month"), rules.months).alias("period")
-    ).where(F.col("period").between(F.lit(first), F.lit(last)))
-    loads = contract_loads_by_period(contracts, first, last, rules.months, rules.contract_max_age_days)
-    owners = (
-        contracts.join(broadcast_if_small(loads), on="load_date", how="inner")
-        .select("period", fx.cast_safe("account_no", fx.NUMERIC).alias("_acct"), "customer_id")
-        .where(F.col("_acct").isNotNull())
-        .groupBy("period", "_acct", "customer_id")
-        .agg(F.count(F.lit(1)).alias("_copies"))
+    """Average monthly account usage per customer for every period from `first` to `last`, in one pass."""
+    return history.account_usage_by_period(
+        read_table(spark, data_dir, "account_tx"), read_table(spark, data_dir, "contracts"), first, last, cfg.usage
     )
-    monthly = (
-        per_period.join(owners, on=["period", "_acct"], how="inner")
-        .groupBy("period", "customer_id", "month")
-        .agg(F.sum(F.col("postings") * F.col("_copies")).alias("n"))
-    )
-    return fx.usage_average(monthly, rules, keys=("period", "customer_id")).select("period", "customer_id", "account_tx_avg")
 
 
 def payments_by_period(
     spark: SparkSession, data_dir: str, first: dt.date = FIRST_PERIOD, last: dt.date = LAST_PERIOD,
     cfg: PrimacyConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Payment breadth, spend and count per customer for every period from `first` to `last`.
-
-    Signed rows of all channels are read once; each row feeds the three
-    periods whose window holds its month.
-    """
-    rules = cfg.spend
-    src = _spend(spark, data_dir)
-    lo, hi = add_months(first, 1 - rules.months), fx.month_end(last)
-
-    def window(t: DataFrame) -> DataFrame:
-        return t.where(F.col("tx_date").between(F.lit(lo), F.lit(hi)))
-
-    stacked = (
-        fx.debit_spend_rows(window(src.debit_tx), src.categories, src.merchants, rules)
-        .unionByName(fx.card_spend_rows(window(src.card_tx), src.categories, src.merchants, rules))
-        .unionByName(fx.online_spend_rows(window(src.online_tx), rules))
-    )
-    per_period = stacked.withColumn("period", _periods_of_month(F.col("month"), rules.months)).where(
-        F.col("period").between(F.lit(first), F.lit(last))
-    )
-    out = fx.payments_feature(per_period, rules, keys=("period", "customer_id"))
-    return out.select("period", "customer_id", "category_avg", "spend_avg", "payment_tx_avg")
+    """Payment breadth, spend and count per customer for every period from `first` to `last`, in one pass."""
+    return history.payments_by_period(_spend(spark, data_dir), first, last, cfg.spend)

@@ -47,9 +47,13 @@ def monthly_primacy_run(
 
 
 def published_history(spark: SparkSession, data_dir: str) -> PublishedTable:
-    """The published table holding every period of the data span, built or resumed."""
+    """The published table holding every period of the data span, built or resumed.
+
+    All periods are scored in one plan and published in one write; each
+    partition equals what the monthly run of its period publishes.
+    """
     table = _history_table(spark, data_dir)
-    monthly.backfill(spark, Inputs.read(spark, data_dir), list(BACKFILL_RUN_DATES), table)
+    monthly.backfill_in_one_pass(spark, Inputs.read(spark, data_dir), list(BACKFILL_RUN_DATES), table)
     return table
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from mainbank.config import DEFAULT_CONFIG, PrimacyConfig
-from mainbank.functions.dates import as_date, reporting_period
+from mainbank.functions.dates import as_date, month_range, reporting_period
+from mainbank.plans.history import scored_history
 from mainbank.plans.scoring import published_rows, release_features
 from mainbank.schemas import EVENT_TABLES, INPUT_SCHEMAS, PUBLISHED_SCHEMA
 from mainbank.sources.published import (
@@ -26,6 +27,7 @@ from mainbank.sources.published import (
     create_published_table,
     read_published_periods,
     replace_period,
+    replace_periods,
     table_exists,
 )
 from mainbank.sources.tables import Inputs
@@ -86,7 +88,12 @@ def finished_runs(spark: SparkSession, table: PublishedTable) -> set[tuple[dt.da
 
 
 def record_run(spark: SparkSession, table: PublishedTable, run_date: dt.date, digest: str) -> None:
-    marker = spark.createDataFrame([(run_date, reporting_period(run_date), digest)], _RUN_SCHEMA)
+    record_runs(spark, table, [run_date], digest)
+
+
+def record_runs(spark: SparkSession, table: PublishedTable, run_dates: list[dt.date], digest: str) -> None:
+    """Marks runs as finished on `table` (one small row per run, written together)."""
+    marker = spark.createDataFrame([(d, reporting_period(d), digest) for d in run_dates], _RUN_SCHEMA)
     marker.coalesce(1).write.mode("append").json(_runs_path(table))
 
 
@@ -117,6 +124,57 @@ def backfill(
     return spark.table(table.name).select(*PUBLISHED_SCHEMA.fieldNames())
 
 
+def backfill_in_one_pass(
+    spark: SparkSession,
+    inputs: Inputs,
+    run_dates: list[dt.date],
+    table: PublishedTable,
+    cfg: PrimacyConfig = DEFAULT_CONFIG,
+    resume: bool = True,
+) -> DataFrame:
+    """The same table as `backfill`, with every pending period scored in one plan and published in one write.
+
+    Run dates off the run day do nothing, as in the monthly run. Finished
+    runs are recorded together after the write; a restart skips them and a
+    run that stopped before recording simply redoes its periods.
+    """
+    create_published_table(spark, table)
+    digest = inputs_fingerprint(inputs)
+    done = finished_runs(spark, table) if resume else set()
+    pending = sorted({
+        d for d in map(as_date, run_dates) if d.day == cfg.run_day and (d, digest) not in done
+    })
+    if pending:
+        periods = [reporting_period(d) for d in pending]
+        rows = scored_history(inputs, min(periods), max(periods), cfg)
+        replace_periods(spark, table, rows, periods)
+        record_runs(spark, table, pending, digest)
+    spark.catalog.refreshTable(table.name)
+    return spark.table(table.name).select(*PUBLISHED_SCHEMA.fieldNames())
+
+
+def publish_history(
+    spark: SparkSession,
+    inputs: Inputs,
+    first: dt.date | str,
+    last: dt.date | str,
+    table: PublishedTable,
+    cfg: PrimacyConfig = DEFAULT_CONFIG,
+) -> DataFrame:
+    """Scores every period from `first` to `last` in one plan and replaces those partitions.
+
+    Each partition ends as the monthly run for that period would leave it
+    (a period without a holdings load ends empty). The whole result is
+    staged before the table changes, so a failure, for example a zero
+    normalisation range in any period, leaves the table as it was; a rerun
+    gives the same table. Returns the partitions from `first` to `last`.
+    """
+    first, last = as_date(first), as_date(last)
+    rows = scored_history(inputs, first, last, cfg)
+    replace_periods(spark, table, rows, month_range(first, last))
+    return read_published_periods(spark, table, first, last)
+
+
 def loaded_before(inputs: Inputs, cutoff: dt.date) -> Inputs:
     """The inputs as they stood at `cutoff` (midnight): event rows loaded later are left out."""
     limit = F.lit(cutoff).cast("timestamp_ntz")

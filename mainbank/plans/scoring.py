@@ -108,18 +108,12 @@ def min_max_normalize(x: str, lo: float | None, hi: float | None) -> F.Column:
     return F.coalesce((F.col(x) - F.lit(lo)) / F.lit(hi - lo), F.lit(0.0))
 
 
-def feature_matrix(
-    fs: FeatureSet, run_date: dt.date, bounds: dict[str, float | None], cfg: PrimacyConfig = DEFAULT_CONFIG
-) -> DataFrame:
-    """One row per distinct full row of the joined, zero-filled, normalised features."""
-    p = reporting_period(run_date)
-    joined = (
-        fs.holdings.join(fs.system_debt, "customer_id", "left")
-        .join(fs.own_debt, "customer_id", "left")
-        .join(fs.usage, "customer_id", "left")
-        .join(fs.payments, "customer_id", "left")
-        .join(fs.income, "customer_id", "left")
-    )
+def matrix_rows(joined: DataFrame, period: F.Column, normalized: dict[str, F.Column]) -> DataFrame:
+    """Distinct zero-filled matrix rows of joined features, with both shares and the normalised columns.
+
+    `normalized` maps account_tx_norm, payment_tx_norm and category_norm to
+    their expressions over the joined (not yet zero-filled) averages.
+    """
     filled = {
         "system_debt": zero_if_null("system_debt"), "bank_debt": zero_if_null("bank_debt"),
         "card_debt": zero_if_null("card_debt"),
@@ -127,7 +121,7 @@ def feature_matrix(
     spend = F.coalesce(F.col("spend_avg"), F.lit(0.0))
     income = F.coalesce(F.col("income"), F.lit(0.0))
     out = joined.select(
-        F.lit(p).alias("period"),
+        period.alias("period"),
         "customer_id",
         *[zero_if_null(c).alias(c) for c in FLAG_COLUMNS],
         "account_autopay",
@@ -140,13 +134,30 @@ def feature_matrix(
         F.coalesce(F.col("category_avg"), F.lit(0.0)).alias("category_avg"),
         income.alias("income"),
         fx.share_capped(spend, income).alias("share_of_wallet"),
-        min_max_normalize("account_tx_avg", bounds["account_tx_min"], bounds["account_tx_max"]).alias("account_tx_norm"),
-        min_max_normalize("payment_tx_avg", bounds["payment_tx_min"], bounds["payment_tx_max"]).alias("payment_tx_norm"),
-        min_max_normalize("category_avg", bounds["category_min"], bounds["category_max"]).alias("category_norm"),
+        *[normalized[c].alias(c) for c in ("account_tx_norm", "payment_tx_norm", "category_norm")],
     )
     return out.distinct()
 
 
+def feature_matrix(
+    fs: FeatureSet, run_date: dt.date, bounds: dict[str, float | None], cfg: PrimacyConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """One row per distinct full row of the joined, zero-filled, normalised features."""
+    p = reporting_period(run_date)
+    joined = (
+        fs.holdings.join(fs.system_debt, "customer_id", "left")
+        .join(fs.own_debt, "customer_id", "left")
+        .join(fs.usage, "customer_id", "left")
+        .join(fs.payments, "customer_id", "left")
+        .join(fs.income, "customer_id", "left")
+    )
+    return matrix_rows(joined, F.lit(p), {
+        "account_tx_norm": min_max_normalize("account_tx_avg", bounds["account_tx_min"], bounds["account_tx_max"]),
+        "payment_tx_norm": min_max_normalize("payment_tx_avg", bounds["payment_tx_min"], bounds["payment_tx_max"]),
+        "category_norm": min_max_normalize("category_avg", bounds["category_min"], bounds["category_max"]),
+    })
+
+
 def persist_features(fs: FeatureSet) -> FeatureSet:
     """Keeps the two features that feed both the bounds and the join (recomputable if lost)."""
     return FeatureSet(

@@ -99,22 +99,54 @@ def replace_period(spark: SparkSession, table: PublishedTable, rows: DataFrame,
     remove_own_folder(spark, folder)
 
 
+def replace_periods(
+    spark: SparkSession, table: PublishedTable, rows: DataFrame, periods: list[dt.date]
+) -> None:
+    """Replaces every partition in `periods` with the rows of `rows` for it, in one write.
+
+    `rows` are in the published layout and carry their own `period`. The
+    rows are staged first (a failure leaves the table untouched), then
+    swapped in with one dynamic partition overwrite; a listed period
+    without rows is emptied. Periods not listed are never touched.
+    """
+    wanted = {as_date(p) for p in periods}
+    kept = rows.where(F.col(PARTITION_COLUMN).isin(sorted(wanted)))
+    folder = f"{table.staging}/{uuid.uuid4().hex}"
+    kept.select(*DATA_COLUMNS, PARTITION_COLUMN).write.partitionBy(PARTITION_COLUMN).parquet(folder)
+    schema = T.StructType([T.StructField(n, t, True) for n, t, _ in PUBLISHED_COLUMNS])
+    staged = spark.read.schema(schema).option("basePath", folder).parquet(folder)
+    # One value per staged period: bounded by the number of periods asked for.
+    present = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
+    create_published_table(spark, table)
+    try:
+        if present:
+            _insert_dynamic(spark, table, staged.select(*DATA_COLUMNS, PARTITION_COLUMN))
+        for period in sorted(wanted - present):
+            _swap_in(spark, table, staged.where(F.lit(False)).select(*DATA_COLUMNS), period)
+    finally:
+        spark.catalog.refreshTable(table.name)
+    remove_own_folder(spark, folder)
+
+
 _OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
+def _insert_dynamic(spark: SparkSession, table: PublishedTable, rows: DataFrame) -> None:
+    """Overwrites exactly the partitions that `rows` hold."""
+    # Table inserts take the overwrite mode from the session, not from
+    # writer options; in static mode an insert without a partition spec
+    # would replace every period.
+    previous = spark.conf.get(_OVERWRITE_MODE)
+    spark.conf.set(_OVERWRITE_MODE, "dynamic")
+    try:
+        rows.write.insertInto(table.name, overwrite=True)
+    finally:
+        spark.conf.set(_OVERWRITE_MODE, previous)
+
+
 def _swap_in(spark: SparkSession, table: PublishedTable, staged: DataFrame, period: dt.date) -> None:
     if staged.limit(1).count() > 0:
-        # Table inserts take the overwrite mode from the session, not from
-        # writer options; in static mode an insert without a partition spec
-        # would replace every period.
-        previous = spark.conf.get(_OVERWRITE_MODE)
-        spark.conf.set(_OVERWRITE_MODE, "dynamic")
-        try:
-            staged.select(*DATA_COLUMNS, F.lit(period).alias(PARTITION_COLUMN)).write.insertInto(
-                table.name, overwrite=True
-            )
-        finally:
-            spark.conf.set(_OVERWRITE_MODE, previous)
+        _insert_dynamic(spark, table, staged.select(*DATA_COLUMNS, F.lit(period).alias(PARTITION_COLUMN)))
     else:
         view = f"_empty_{table.name}"
         staged.createOrReplaceTempView(view)

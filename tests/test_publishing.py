@@ -139,3 +139,37 @@ def test_restatement_sees_late_rows_only_in_the_rerun(spark, tmp_path):
     rows = {r["customer_id"]: r for r in changed.collect()}
     assert 3 in rows
     assert rows[3]["final_score"] > rows[3]["first_score"]
+
+
+def test_one_pass_backfill_equals_one_run_per_period(spark, tmp_path):
+    data = _inputs(spark, {**FEB_MAR, "2024-04": {2: (1, 1), 3: (9, 6), 4: (2, 2)}})
+    runs = [dt.date(2024, 3, 4), dt.date(2024, 4, 4), dt.date(2024, 5, 4), dt.date(2024, 5, 5)]
+    one_by_one = PublishedTable.at(str(tmp_path / "one_by_one"))
+    together = PublishedTable.at(str(tmp_path / "together"))
+    a = sorted(tuple(r) for r in monthly.backfill(spark, data, runs, one_by_one).collect())
+    b = sorted(tuple(r) for r in monthly.backfill_in_one_pass(spark, data, runs, together).collect())
+    assert a == b and len(a) == 8
+    assert len(monthly.finished_runs(spark, together)) == 3
+    assert sorted(tuple(r) for r in monthly.backfill_in_one_pass(spark, data, runs, together).collect()) == b
+
+
+def test_one_pass_history_empties_periods_without_a_load_and_keeps_others(spark, table):
+    data = _inputs(spark, FEB_MAR)
+    monthly.monthly_run(spark, data, dt.date(2024, 3, 4), table)
+    feb = _period(spark, table, dt.date(2024, 2, 1))
+    # January has no holdings load: its partition ends empty; February is left alone.
+    out = monthly.publish_history(spark, data, dt.date(2024, 3, 1), dt.date(2024, 3, 1), table)
+    assert {r["period"] for r in out.collect()} == {dt.date(2024, 3, 1)}
+    monthly.publish_history(spark, data, dt.date(2024, 1, 1), dt.date(2024, 1, 1), table)
+    assert _period(spark, table, dt.date(2024, 1, 1)) == []
+    assert _period(spark, table, dt.date(2024, 2, 1)) == feb
+
+
+def test_one_pass_history_fails_whole_on_a_zero_range(spark, table):
+    data = _inputs(spark, FEB_MAR)
+    monthly.publish_history(spark, data, dt.date(2024, 2, 1), dt.date(2024, 3, 1), table)
+    before = _period(spark, table, dt.date(2024, 2, 1)) + _period(spark, table, dt.date(2024, 3, 1))
+    flat = _inputs(spark, {"2024-02": {1: (5, 2), 2: (5, 4)}, "2024-03": {1: (5, 2), 2: (5, 4)}})
+    with pytest.raises(DegenerateRangeError):
+        monthly.publish_history(spark, flat, dt.date(2024, 2, 1), dt.date(2024, 3, 1), table)
+    assert _period(spark, table, dt.date(2024, 2, 1)) + _period(spark, table, dt.date(2024, 3, 1)) == before
