@@ -323,20 +323,23 @@ def union_channels(spend: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tagged)
 
 
-def payments_feature(
-    rows: DataFrame, rules: SpendRules = SpendRules(), keys: tuple[str, ...] = ("customer_id",)
-) -> DataFrame:
-    """Category breadth, net spend and capped net count per key, averaged over active months.
+def monthly_payments(rows: DataFrame, keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
+    """Per key and month: distinct categories (k), net spend (a) and net count (t).
 
     `rows` are signed rows of all channels stacked together. Summing them
     per customer and month equals summing the per-channel monthly totals,
-    so the channels need not be grouped separately first.
+    so the channels need not be grouped separately first. A NULL category
+    adds money and count but no category.
     """
-    monthly = rows.groupBy(*keys, "month").agg(
+    return rows.groupBy(*keys, "month").agg(
         F.count_distinct("category").alias("k"),
         F.sum("amount").alias("a"),
         F.sum("tx_count").alias("t"),
     )
+
+
+def payments_average(monthly: DataFrame, rules: SpendRules = SpendRules(), keys: tuple[str, ...] = ("customer_id",)) -> DataFrame:
+    """Averages of the monthly values over the months a key has rows; the count is capped, not rounded."""
     return monthly.groupBy(*keys).agg(
         F.avg("k").alias("category_avg"),
         F.avg("a").alias("spend_avg"),
@@ -344,6 +347,13 @@ def payments_feature(
     )
 
 
+def payments_feature(
+    rows: DataFrame, rules: SpendRules = SpendRules(), keys: tuple[str, ...] = ("customer_id",)
+) -> DataFrame:
+    """Category breadth, net spend and capped net count per key, averaged over active months."""
+    return payments_average(monthly_payments(rows, keys), rules, keys)
+
+
 # ------------------------------------------------------------------ income
 
 def clamp_income(income: DataFrame, rules: IncomeRules = IncomeRules()) -> F.Column:
@@ -372,7 +382,8 @@ __all__ = [
     "SPEND_COLUMNS", "SpendSources", "account_usage_feature", "card_spend_rows", "channel_rows",
     "clamp_income", "contract_snapshot", "debit_spend_rows", "direct_consumer_debt", "holdings_features",
     "holdings_snapshot", "income_feature", "monthly_account_usage", "net_spend", "online_spend_rows",
-    "override_codes", "own_debt_feature", "own_debt_totals", "payments_feature", "qualifies_as_usage",
+    "monthly_payments", "override_codes", "own_debt_feature", "own_debt_totals", "payments_average",
+    "payments_feature", "qualifies_as_usage",
     "share_of_debt", "share_of_wallet", "system_debt_feature", "system_debt_totals", "union_channels",
     "usage_average", "with_derived_flags", "zero_if_null",
 ]

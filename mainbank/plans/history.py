@@ -136,7 +136,12 @@ def account_usage_by_period(
 def payments_by_period(
     src: fx.SpendSources, first: dt.date, last: dt.date, rules: SpendRules = SpendRules()
 ) -> DataFrame:
-    """Payment breadth, spend and count per period and customer; each signed row is read once."""
+    """Payment breadth, spend and count per period and customer.
+
+    Each signed row is read once and reduced to its customer and month; only
+    those monthly totals fan out to the periods whose window holds the
+    month, since a month's totals are the same in every such period.
+    """
     lo, hi = add_months(first, 1 - rules.months), month_end(last)
 
     def window(t: DataFrame) -> DataFrame:
@@ -147,10 +152,11 @@ def payments_by_period(
         .unionByName(fx.card_spend_rows(window(src.card_tx), src.categories, src.merchants, rules))
         .unionByName(fx.online_spend_rows(window(src.online_tx), rules))
     )
-    per_period = stacked.withColumn("period", periods_of_month(F.col("month"), rules.months)).where(
+    monthly = fx.monthly_payments(stacked)
+    per_period = monthly.withColumn("period", periods_of_month(F.col("month"), rules.months)).where(
         F.col("period").between(F.lit(first), F.lit(last))
     )
-    out = fx.payments_feature(per_period, rules, keys=KEYS)
+    out = fx.payments_average(per_period, rules, keys=KEYS)
     return out.select("period", "customer_id", "category_avg", "spend_avg", "payment_tx_avg")
 
 
