@@ -74,7 +74,12 @@ def _conflicting(t: DataFrame, date_col: str) -> DataFrame:
 
 
 def source_validation_report(inputs: Inputs, rules: SpendRules = DEFAULT_CONFIG.spend) -> DataFrame:
-    """Rows the scoring rules drop, cannot parse or would double count, per table and check."""
+    """Rows the scoring rules drop, cannot parse or would double count, per table and check.
+
+    Checks against another table first reduce the rows to one count per
+    key (payer, category code), so a payer or code that carries a large
+    share of the rows reaches the join as a single row.
+    """
     repeated = F.count(F.lit(1)) - F.count_distinct("tx_id")
 
     account = inputs.account_tx.agg(
@@ -84,32 +89,42 @@ def source_validation_report(inputs: Inputs, rules: SpendRules = DEFAULT_CONFIG.
     )
 
     customers = inputs.holdings.select(F.col("customer_id").alias("_known")).distinct()
-    online = inputs.online_tx.join(customers, F.col("customer_id") == F.col("_known"), "left").agg(
+    per_payer = inputs.online_tx.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"))
+    unknown = per_payer.join(customers, F.col("customer_id") == F.col("_known"), "left").agg(
+        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_n"))), F.lit(0)).alias("unknown_payer")
+    )
+    online_own = inputs.online_tx.agg(
         _count_if((F.col("message_type") == rules.online_void) & cast_safe("void_amount", NUMERIC).isNull()).alias("bad_void"),
-        _count_if(F.col("_known").isNull()).alias("unknown_payer"),
         repeated.alias("repeated_delivery"),
     )
 
     codes = inputs.categories.select("category_code").distinct()
     text_codes = broadcast_if_small(codes.select(F.col("category_code").cast("string").alias("_code_text")))
-    debit = inputs.debit_tx.join(text_codes, trim_ws("category_code") == F.col("_code_text"), "left").agg(
-        _count_if(F.col("_code_text").isNull()).alias("unmatched_category"),
-        repeated.alias("repeated_delivery"),
+    per_text = inputs.debit_tx.groupBy(trim_ws("category_code").alias("_text")).agg(F.count(F.lit(1)).alias("_n"))
+    debit_unmatched = per_text.join(text_codes, F.col("_text") == F.col("_code_text"), "left").agg(
+        F.coalesce(F.sum(F.when(F.col("_code_text").isNull(), F.col("_n"))), F.lit(0)).alias("unmatched_category")
     )
+    debit_own = inputs.debit_tx.agg(repeated.alias("repeated_delivery"))
 
     num_codes = broadcast_if_small(codes.select(F.col("category_code").alias("_code")))
+    per_code = inputs.card_tx.groupBy("category_code").agg(F.count(F.lit(1)).alias("_n"))
+    card_unmatched = per_code.join(num_codes, F.col("category_code") == F.col("_code"), "left").agg(
+        F.coalesce(F.sum(F.when(F.col("_code").isNull(), F.col("_n"))), F.lit(0)).alias("unmatched_category")
+    )
     merchant = cast_safe("merchant_code", NUMERIC)
-    card = inputs.card_tx.join(num_codes, F.col("category_code") == F.col("_code"), "left").agg(
-        _count_if(F.col("_code").isNull()).alias("unmatched_category"),
+    card_own = inputs.card_tx.agg(
         _count_if(merchant.isNull() | merchant.isin(list(rules.card_excluded_merchants))).alias("excluded_merchant"),
         repeated.alias("repeated_delivery"),
     )
 
     return _stack([
         _checks("account_tx", account, ["bad_code", "bad_account", "repeated_delivery"]),
-        _checks("online_tx", online, ["bad_void", "unknown_payer", "repeated_delivery"]),
-        _checks("debit_tx", debit, ["unmatched_category", "repeated_delivery"]),
-        _checks("card_tx", card, ["unmatched_category", "excluded_merchant", "repeated_delivery"]),
+        _checks("online_tx", online_own, ["bad_void", "repeated_delivery"]),
+        _checks("online_tx", unknown, ["unknown_payer"]),
+        _checks("debit_tx", debit_unmatched, ["unmatched_category"]),
+        _checks("debit_tx", debit_own, ["repeated_delivery"]),
+        _checks("card_tx", card_unmatched, ["unmatched_category"]),
+        _checks("card_tx", card_own, ["excluded_merchant", "repeated_delivery"]),
         _checks("holdings", _conflicting(inputs.holdings, "load_date"), ["conflicting"]),
         _checks("income", _conflicting(inputs.income, "snapshot_month"), ["conflicting"]),
     ])
