@@ -86,3 +86,15 @@ SELECT coalesce(first.customer_id, final.customer_id) AS customer_id,
 FROM first FULL OUTER JOIN final ON first.customer_id IS NOT DISTINCT FROM final.customer_id
 WHERE first.score IS DISTINCT FROM final.score OR first.tier IS DISTINCT FROM final.tier
 """
+
+_DRIFT_FEATURES = (
+    "account_tx_avg", "payment_tx_avg", "category_avg", "spend_avg", "share_of_debt", "share_of_wallet",
+    "primacy_score",
+)
+
+FEATURE_DRIFT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT period, '{f}' AS feature, count(*) AS rows, avg(CAST({f} AS DOUBLE)) AS mean,
+       stddev_samp(CAST({f} AS DOUBLE)) AS stddev, count(*) FILTER (WHERE {f} = 0) AS zero_rows
+FROM ({PUBLISHED_HISTORY_SQL}) GROUP BY period"""
+    for f in _DRIFT_FEATURES
+)

@@ -109,8 +109,13 @@ def score_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.score_percentiles_approx(_history_rows(spark, data_dir))
 
 
+def feature_drift_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per published period and feature: rows, mean, spread and rows at zero."""
+    return rp.feature_drift_by_period(_history_rows(spark, data_dir))
+
+
 __all__ = [
-    "BACKFILL_RUN_DATES", "PUBLISHED_NAMES", "monthly_primacy_run", "primacy_backfill", "primacy_restatement",
+    "BACKFILL_RUN_DATES", "PUBLISHED_NAMES", "feature_drift_by_period", "monthly_primacy_run", "primacy_backfill", "primacy_restatement",
     "published_history", "read_published_periods", "replace_period_partition", "score_percentiles_approx",
     "tier_distribution", "tier_migration",
 ]

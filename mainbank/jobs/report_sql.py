@@ -7,7 +7,7 @@ Run date 2024-04-04 where a report has one.
 
 from __future__ import annotations
 
-from mainbank.jobs.expected_sql import EXCLUDED_MERCHANTS_SQL, UNION_CHANNELS_SQL, WHITESPACE_SQL
+from mainbank.jobs.expected_sql import EASY_CODES_SQL, EXCLUDED_MERCHANTS_SQL, UNION_CHANNELS_SQL, WHITESPACE_SQL
 
 _EVENT_TABLES = ("account_tx", "debit_tx", "card_tx", "online_tx")
 _FLAGS = (
@@ -95,3 +95,27 @@ UNION ALL SELECT 'income', 'conflicting',
        (SELECT coalesce(sum(k - 1), 0) FROM (SELECT count(*) AS k FROM (SELECT DISTINCT * FROM income)
                                             GROUP BY snapshot_month, customer_id))
 """
+
+OVERRIDE_AUDIT_SQL = f"""
+SELECT month, channel, original_category, CAST(sum(amount) AS BIGINT) AS amount, CAST(sum(tx_count) AS BIGINT) AS tx_count
+FROM (
+  SELECT CAST(date_trunc('month', d.tx_date) AS DATE) AS month, 'debit' AS channel, c.category AS original_category,
+         CASE WHEN d.last_step = 'RV' THEN -d.amount ELSE d.amount END AS amount,
+         CASE WHEN d.last_step = 'RV' THEN -1 ELSE 1 END AS tx_count
+  FROM debit_tx d
+  LEFT JOIN categories c ON trim(d.category_code, {WHITESPACE_SQL}) = CAST(c.category_code AS VARCHAR)
+  WHERE d.tx_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31' AND d.last_step IN ('OK', 'RV')
+    AND TRY_CAST(trim(d.category_code, {WHITESPACE_SQL}) AS DECIMAL(38,9)) IN ({EASY_CODES_SQL})
+  UNION ALL
+  SELECT CAST(date_trunc('month', a.tx_date) AS DATE), 'card', c.category,
+         CASE WHEN a.sign = '-' THEN -a.amount ELSE a.amount END,
+         CASE WHEN a.sign = '-' THEN -1 ELSE 1 END
+  FROM card_tx a
+  LEFT JOIN categories c ON a.category_code = c.category_code
+  WHERE a.tx_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
+    AND TRY_CAST(a.merchant_code AS DECIMAL(38,9)) NOT IN ({EXCLUDED_MERCHANTS_SQL})
+    AND trim(a.invoice_type, {WHITESPACE_SQL}) IN ('COMPRAS', 'ANULACION DE COMPRAS', 'DEVOLUCION DE DINERO', 'ANULACION DEVOLUCION', 'CAMBIO')
+    AND a.category_code IN ({EASY_CODES_SQL})
+) s
+GROUP BY ALL
+"""

@@ -49,3 +49,8 @@ def holdings_product_penetration(spark: SparkSession, data_dir: str) -> DataFram
 def approx_monthly_active_payers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct paying customers per month and channel."""
     return rp.approx_monthly_active_payers(Inputs.read(spark, data_dir))
+
+
+def merchant_override_audit(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Spend relabelled by the merchant override, per month, channel and original category."""
+    return rp.merchant_override_audit(Inputs.read(spark, data_dir), run_date)

@@ -198,14 +198,25 @@ def override_codes(merchants: DataFrame, rules: SpendRules = SpendRules()) -> Da
     )
 
 
+def _lookup_columns(with_lookup: bool) -> list[F.Column]:
+    if not with_lookup:
+        return []
+    return [F.col("category").alias("lookup_category"), F.col("_override").alias("overridden")]
+
+
 def _category_with_override(rules: SpendRules) -> F.Column:
     return F.when(F.col("_override"), F.lit(rules.override_category)).otherwise(F.col("category"))
 
 
 def debit_spend_rows(
-    debit_tx: DataFrame, categories: DataFrame, merchants: DataFrame, rules: SpendRules = SpendRules()
+    debit_tx: DataFrame, categories: DataFrame, merchants: DataFrame, rules: SpendRules = SpendRules(),
+    with_lookup: bool = False,
 ) -> DataFrame:
-    """Signed debit rows (month, customer_id, category, amount, tx_count), no date window."""
+    """Signed debit rows (month, customer_id, category, amount, tx_count), no date window.
+
+    `with_lookup` adds the category found by the lookup before the override
+    (`lookup_category`) and whether the override applied (`overridden`).
+    """
     rows = debit_tx.where(F.col("last_step").isin(*rules.debit_steps))
     rows = join_text_key(rows, categories.select("category_code", "category"), "category_code", "category_code")
     codes = override_codes(merchants, rules).select(F.col("code").cast(NUMERIC).alias("code"))
@@ -217,6 +228,7 @@ def debit_spend_rows(
         _category_with_override(rules).alias("category"),
         F.when(rev, -F.col("amount")).otherwise(F.col("amount")).alias("amount"),
         F.when(rev, F.lit(-1)).otherwise(F.lit(1)).alias("tx_count"),
+        *_lookup_columns(with_lookup),
     )
 
 
@@ -228,9 +240,10 @@ def card_purchase_filter(rules: SpendRules = SpendRules()) -> F.Column:
 
 
 def card_spend_rows(
-    card_tx: DataFrame, categories: DataFrame, merchants: DataFrame, rules: SpendRules = SpendRules()
+    card_tx: DataFrame, categories: DataFrame, merchants: DataFrame, rules: SpendRules = SpendRules(),
+    with_lookup: bool = False,
 ) -> DataFrame:
-    """Signed credit-card rows credited to the primary cardholder, no date window."""
+    """Signed credit-card rows credited to the primary cardholder, no date window (see `debit_spend_rows`)."""
     rows = card_tx.where(card_purchase_filter(rules))
     rows = join_lookup(rows, categories.select("category_code", "category"), "category_code")
     rows = membership_flag(rows, F.col("category_code"), override_codes(merchants, rules), "code", "_override")
@@ -241,6 +254,7 @@ def card_spend_rows(
         _category_with_override(rules).alias("category"),
         F.when(neg, -F.col("amount")).otherwise(F.col("amount")).alias("amount"),
         F.when(neg, F.lit(-1)).otherwise(F.lit(1)).alias("tx_count"),
+        *_lookup_columns(with_lookup),
     )
 
 

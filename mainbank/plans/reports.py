@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainbank.config import DEFAULT_CONFIG, SpendRules
-from mainbank.functions.dates import month_bucket
+from mainbank.functions.dates import month_bucket, reporting_period
 from mainbank.functions.scalars import NUMERIC, cast_safe, trim_ws
 from mainbank.operators.joins import broadcast_if_small
 from mainbank.operators.ranking import top_k_with_ties
+from mainbank.operators.snapshots import trailing_months
 from mainbank.plans import features as fx
 from mainbank.schemas import FLAG_COLUMNS
 from mainbank.sources.tables import Inputs
@@ -148,6 +149,27 @@ def customer_channel_mix(inputs: Inputs, run_date: dt.date, rules: SpendRules =
     )
 
 
+def merchant_override_audit(inputs: Inputs, run_date: dt.date, rules: SpendRules = DEFAULT_CONFIG.spend) -> DataFrame:
+    """Spend and count the merchant override relabels, per month, channel and the category the lookup gave.
+
+    Over the trailing window of the run date; lets an analyst check that
+    the override moves only purchases it should.
+    """
+    p = reporting_period(run_date)
+
+    def window(t: DataFrame) -> DataFrame:
+        return trailing_months(t, "tx_date", p, rules.months)
+
+    debit = fx.debit_spend_rows(window(inputs.debit_tx), inputs.categories, inputs.merchants, rules, with_lookup=True)
+    card = fx.card_spend_rows(window(inputs.card_tx), inputs.categories, inputs.merchants, rules, with_lookup=True)
+    rows = debit.withColumn("channel", F.lit("debit")).unionByName(card.withColumn("channel", F.lit("card")))
+    return (
+        rows.where(F.col("overridden"))
+        .groupBy("month", "channel", F.col("lookup_category").alias("original_category"))
+        .agg(F.sum("amount").cast("bigint").alias("amount"), F.sum("tx_count").cast("bigint").alias("tx_count"))
+    )
+
+
 def category_spend_ranking(inputs: Inputs, run_date: dt.date, k: int = 10, rules: SpendRules = DEFAULT_CONFIG.spend) -> DataFrame:
     """Top `k` management categories by net spend per month across channels (ties share a rank)."""
     src = fx.SpendSources(inputs.debit_tx, inputs.card_tx, inputs.online_tx, inputs.categories, inputs.merchants)
@@ -235,6 +257,29 @@ def tier_migration(published: DataFrame, first: dt.date, last: dt.date, absent:
     ).agg(F.count(F.lit(1)).alias("customers"))
 
 
+DRIFT_FEATURES: tuple[str, ...] = (
+    "account_tx_avg", "payment_tx_avg", "category_avg", "spend_avg", "share_of_debt", "share_of_wallet",
+    "primacy_score",
+)
+
+
+def feature_drift_by_period(published: DataFrame, features: tuple[str, ...] = DRIFT_FEATURES) -> DataFrame:
+    """Per published period and feature: rows, mean, sample standard deviation and rows at zero.
+
+    A shifted input (a missing load, a changed code list) shows as a jump
+    in one feature from one period to the next before anyone reads scores.
+    """
+    long = published.select("period", *[F.col(f).cast("double").alias(f) for f in features]).unpivot(
+        ["period"], list(features), "feature", "value"
+    )
+    return long.groupBy("period", "feature").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("stddev"),
+        F.count(F.when(F.col("value") == 0, F.lit(1))).alias("zero_rows"),
+    )
+
+
 PERCENTILES = (("p10", 0.10), ("p25", 0.25), ("p50", 0.50), ("p75", 0.75), ("p90", 0.90))
 
 

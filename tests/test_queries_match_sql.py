@@ -83,6 +83,8 @@ CASES = {
     "tier_distribution": (publishing.tier_distribution, history_sql.TIER_DISTRIBUTION_SQL),
     "tier_migration": (publishing.tier_migration, history_sql.TIER_MIGRATION_SQL),
     "primacy_restatement": (publishing.primacy_restatement, history_sql.RESTATEMENT_SQL),
+    "merchant_override_audit": (reports.merchant_override_audit, report_sql.OVERRIDE_AUDIT_SQL),
+    "feature_drift_by_period": (publishing.feature_drift_by_period, history_sql.FEATURE_DRIFT_SQL),
 }
 
 
