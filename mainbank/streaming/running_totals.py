@@ -38,6 +38,19 @@ from mainbank.schemas import INPUT_SCHEMAS
 
 CHANNEL_TABLES: tuple[tuple[str, str], ...] = (("debit", "debit_tx"), ("card", "card_tx"), ("online", "online_tx"))
 BATCH_COLUMN = "batch_id"
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_disk_backed_state(spark: SparkSession) -> None:
+    """Keeps aggregation state in RocksDB on local disk unless the session names a state store.
+
+    The state holds one row per key of the result, which at scale does not
+    fit in executor memory. A query records its state store in its
+    checkpoint, so a restarted query keeps the one it started with.
+    """
+    if spark.conf.get(STATE_STORE_SETTING, None) is None:
+        spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
 
 
 def stream_source_path(spark: SparkSession, path: str) -> str:
@@ -199,6 +212,7 @@ def net_spend_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Streams the three payment tables (`paths` maps debit/card/online to a folder) into running net spend."""
+    prefer_disk_backed_state(spark)
     streams = {
         ch: read_event_stream(spark, table, paths[ch], max_files_per_trigger) for ch, table in CHANNEL_TABLES
     }
@@ -211,6 +225,7 @@ def usage_count_stream(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Streams account postings into running qualifying-posting counts per month and account."""
+    prefer_disk_backed_state(spark)
     postings = read_event_stream(spark, "account_tx", path, max_files_per_trigger)
     return run_to_completion(usage_count_totals(qualifying_postings(postings, rules)), output, checkpoint, available_now)
 

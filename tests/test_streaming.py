@@ -66,3 +66,7 @@ def test_a_single_file_table_can_be_streamed(spark, sf001, table):
     path = f"{sf001}/{table}.parquet"
     assert rt.stream_source_path(spark, path) != path
     assert rt.stream_source_path(spark, sf001) == sf001
+
+
+def test_streams_keep_state_on_disk_unless_told_otherwise(spark, sf001):
+    assert spark.conf.get(rt.STATE_STORE_SETTING) == rt.ROCKSDB_STATE_STORE
