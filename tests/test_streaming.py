@@ -68,5 +68,12 @@ def test_a_single_file_table_can_be_streamed(spark, sf001, table):
     assert rt.stream_source_path(spark, sf001) == sf001
 
 
-def test_streams_keep_state_on_disk_unless_told_otherwise(spark, sf001):
+def test_streams_keep_state_on_disk_unless_told_otherwise(spark):
+    spark.conf.unset(rt.STATE_STORE_SETTING)
+    rt.prefer_disk_backed_state(spark)
     assert spark.conf.get(rt.STATE_STORE_SETTING) == rt.ROCKSDB_STATE_STORE
+    chosen = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(rt.STATE_STORE_SETTING, chosen)
+    rt.prefer_disk_backed_state(spark)
+    assert spark.conf.get(rt.STATE_STORE_SETTING) == chosen
+    spark.conf.unset(rt.STATE_STORE_SETTING)
