@@ -7,7 +7,13 @@ Run date 2024-04-04 where a report has one.
 
 from __future__ import annotations
 
-from mainbank.jobs.expected_sql import EASY_CODES_SQL, EXCLUDED_MERCHANTS_SQL, UNION_CHANNELS_SQL, WHITESPACE_SQL
+from mainbank.jobs.expected_sql import (
+    EASY_CODES_SQL,
+    EXCLUDED_MERCHANTS_SQL,
+    QUALIFYING_POSTING_SQL,
+    UNION_CHANNELS_SQL,
+    WHITESPACE_SQL,
+)
 
 _EVENT_TABLES = ("account_tx", "debit_tx", "card_tx", "online_tx")
 _FLAGS = (
@@ -119,3 +125,24 @@ FROM (
 ) s
 GROUP BY ALL
 """
+
+USAGE_CODE_MIX_SQL = f"""
+SELECT CAST(date_trunc('month', tx_date) AS DATE) AS month, TRY_CAST(tx_code AS DECIMAL(38,9)) AS code,
+       count(*) AS postings,
+       count(*) FILTER (WHERE {QUALIFYING_POSTING_SQL}) AS qualifying,
+       count(*) FILTER (WHERE TRY_CAST(tx_code AS DECIMAL(38,9)) = 139 AND (memo IS NULL
+         OR upper(memo) LIKE '%EMUNERAC%' OR upper(memo) LIKE '%ENSION%' OR upper(memo) LIKE '%SUELDO%'
+         OR upper(memo) LIKE '%HONORARIO%' OR upper(memo) LIKE '%LICENCIA%' OR upper(memo) LIKE '%ANTICIPO%'
+         OR upper(memo) LIKE '%REVISIO%')) AS keyword_dropped
+FROM account_tx WHERE is_reversal = 'N'
+GROUP BY ALL
+"""
+
+DEBT_CONCENTRATION_SQL = """
+SELECT snapshot_month, company, rows, debtors, amount,
+       CASE WHEN sum(amount) OVER (PARTITION BY snapshot_month) = 0 THEN NULL
+            ELSE amount / sum(amount) OVER (PARTITION BY snapshot_month) END AS share
+FROM (SELECT snapshot_month, company, count(*) AS rows, count(DISTINCT customer_id) AS debtors,
+             CAST(coalesce(sum(amount), 0) AS BIGINT) AS amount
+      FROM own_debt WHERE debtor_type = 1 AND credit_type = 2 GROUP BY ALL)
+"""

@@ -54,3 +54,13 @@ def approx_monthly_active_payers(spark: SparkSession, data_dir: str) -> DataFram
 def merchant_override_audit(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Spend relabelled by the merchant override, per month, channel and original category."""
     return rp.merchant_override_audit(Inputs.read(spark, data_dir), run_date)
+
+
+def usage_code_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and transaction code: postings, qualifying postings and keyword drops."""
+    return rp.usage_code_mix(read_table(spark, data_dir, "account_tx"))
+
+
+def debt_concentration_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month and reported company: direct consumer debt, debtors and share of the month's total."""
+    return rp.debt_concentration_by_company(read_table(spark, data_dir, "own_debt"))

@@ -9,12 +9,12 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainbank.config import DEFAULT_CONFIG, SpendRules
+from mainbank.config import DEFAULT_CONFIG, DebtRules, SpendRules, UsageRules
 from mainbank.functions.dates import month_bucket, reporting_period
-from mainbank.functions.scalars import NUMERIC, cast_safe, trim_ws
+from mainbank.functions.scalars import NUMERIC, cast_safe, contains_any_upper, trim_ws
 from mainbank.operators.joins import broadcast_if_small
 from mainbank.operators.ranking import top_k_with_ties
 from mainbank.operators.snapshots import trailing_months
@@ -149,6 +149,46 @@ def customer_channel_mix(inputs: Inputs, run_date: dt.date, rules: SpendRules =
     )
 
 
+def usage_code_mix(account_tx: DataFrame, rules: UsageRules = DEFAULT_CONFIG.usage) -> DataFrame:
+    """Per month and numeric transaction code: postings, those that count as account use, and
+    keyword-code postings dropped for their memo (or for having none).
+
+    Reversals are left out, as the usage rules leave them out; a code that
+    is not a number forms the NULL group. Reviewing this table shows what
+    each code contributes before the code list is changed.
+    """
+    code = cast_safe("tx_code", NUMERIC)
+    rows = account_tx.where(F.col("is_reversal") == F.lit(rules.not_reversal))
+    dropped = (code == F.lit(rules.keyword_code)) & (
+        F.col("memo").isNull() | contains_any_upper("memo", rules.excluded_keywords)
+    )
+    return rows.groupBy(month_bucket("tx_date").alias("month"), code.alias("code")).agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.count(F.when(fx.qualifies_as_usage(rules), F.lit(1))).alias("qualifying"),
+        F.count(F.when(dropped, F.lit(1))).alias("keyword_dropped"),
+    )
+
+
+def debt_concentration_by_company(own_debt: DataFrame, rules: DebtRules = DEFAULT_CONFIG.debt) -> DataFrame:
+    """Per month and company as reported: direct consumer debt, debtors, and the company's share of
+    the month's group total.
+
+    Company names are kept as reported, so variants such as `Banco` or a
+    trailing space show up as their own rows, which the scorecard does not
+    count. The share is over a month's few companies.
+    """
+    rows = fx.direct_consumer_debt(own_debt, rules)
+    per_company = rows.groupBy("snapshot_month", "company").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("customer_id").alias("debtors"),
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("amount"),
+    )
+    month_total = F.sum("amount").over(Window.partitionBy("snapshot_month"))
+    return per_company.withColumn(
+        "share", F.when(month_total == 0, F.lit(None).cast("double")).otherwise(F.col("amount") / month_total)
+    )
+
+
 def merchant_override_audit(inputs: Inputs, run_date: dt.date, rules: SpendRules = DEFAULT_CONFIG.spend) -> DataFrame:
     """Spend and count the merchant override relabels, per month, channel and the category the lookup gave.
 

@@ -85,6 +85,8 @@ CASES = {
     "primacy_restatement": (publishing.primacy_restatement, history_sql.RESTATEMENT_SQL),
     "merchant_override_audit": (reports.merchant_override_audit, report_sql.OVERRIDE_AUDIT_SQL),
     "feature_drift_by_period": (publishing.feature_drift_by_period, history_sql.FEATURE_DRIFT_SQL),
+    "usage_code_mix": (reports.usage_code_mix, report_sql.USAGE_CODE_MIX_SQL),
+    "debt_concentration_by_company": (reports.debt_concentration_by_company, report_sql.DEBT_CONCENTRATION_SQL),
 }
 
 
