@@ -141,6 +141,15 @@ class Scorecard:
     tier_labels: tuple[str, ...] = ("BAJA", "MEDIA", "ALTA", "MUY ALTA")
 
 
+@dataclass(frozen=True)
+class SegmentRules:
+    """Segments for reviewing published scores: income bands (right-closed) over the clamped income."""
+
+    income_cuts: tuple[float, ...] = (500_000, 1_500_000, 5_000_000)
+    income_labels: tuple[str, ...] = ("UP TO 500K", "UP TO 1.5M", "UP TO 5M", "ABOVE 5M")
+    unknown_income_label: str = "UNKNOWN"
+
+
 @dataclass(frozen=True)
 class PrimacyConfig:
     usage: UsageRules = field(default_factory=UsageRules)
@@ -148,6 +157,7 @@ class PrimacyConfig:
     debt: DebtRules = field(default_factory=DebtRules)
     income: IncomeRules = field(default_factory=IncomeRules)
     scorecard: Scorecard = field(default_factory=Scorecard)
+    segments: SegmentRules = field(default_factory=SegmentRules)
     holdings_max_age_days: int = 60
     run_day: int = 4
 

@@ -98,3 +98,14 @@ FEATURE_DRIFT_SQL = "\nUNION ALL\n".join(
 FROM ({PUBLISHED_HISTORY_SQL}) GROUP BY period"""
     for f in _DRIFT_FEATURES
 )
+
+PRIMACY_BY_SEGMENT_SQL = f"""
+SELECT period,
+       CASE WHEN income = 0 THEN 'UNKNOWN' WHEN income <= 500000 THEN 'UP TO 500K'
+            WHEN income <= 1500000 THEN 'UP TO 1.5M' WHEN income <= 5000000 THEN 'UP TO 5M'
+            ELSE 'ABOVE 5M' END AS income_band,
+       CAST(checking + sight_account + primary_card + salary_deposit AS INTEGER) AS core_products,
+       tier, count(*) AS rows, count(DISTINCT customer_id) AS customers, avg(primacy_score) AS avg_score
+FROM ({PUBLISHED_HISTORY_SQL})
+GROUP BY ALL
+"""

@@ -114,8 +114,13 @@ def feature_drift_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.feature_drift_by_period(_history_rows(spark, data_dir))
 
 
+def primacy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per published period, income band, core products held and tier: rows, customers and mean score."""
+    return rp.primacy_by_segment(_history_rows(spark, data_dir))
+
+
 __all__ = [
-    "BACKFILL_RUN_DATES", "PUBLISHED_NAMES", "feature_drift_by_period", "monthly_primacy_run", "primacy_backfill", "primacy_restatement",
+    "BACKFILL_RUN_DATES", "PUBLISHED_NAMES", "feature_drift_by_period", "monthly_primacy_run", "primacy_by_segment", "primacy_backfill", "primacy_restatement",
     "published_history", "read_published_periods", "replace_period_partition", "score_percentiles_approx",
     "tier_distribution", "tier_migration",
 ]

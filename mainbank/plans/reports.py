@@ -12,9 +12,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainbank.config import DEFAULT_CONFIG, DebtRules, SpendRules, UsageRules
+from mainbank.config import DEFAULT_CONFIG, DebtRules, Scorecard, SegmentRules, SpendRules, UsageRules
 from mainbank.functions.dates import month_bucket, reporting_period
-from mainbank.functions.scalars import NUMERIC, cast_safe, contains_any_upper, trim_ws
+from mainbank.functions.scalars import NUMERIC, bucket_by_thresholds, cast_safe, contains_any_upper, trim_ws
 from mainbank.operators.joins import broadcast_if_small
 from mainbank.operators.ranking import top_k_with_ties
 from mainbank.operators.snapshots import trailing_months
@@ -297,6 +297,27 @@ def tier_migration(published: DataFrame, first: dt.date, last: dt.date, absent:
     ).agg(F.count(F.lit(1)).alias("customers"))
 
 
+def primacy_by_segment(
+    published: DataFrame, rules: SegmentRules = DEFAULT_CONFIG.segments, sc: Scorecard = DEFAULT_CONFIG.scorecard
+) -> DataFrame:
+    """Per published period, income band, number of core products held and tier: rows, distinct
+    customers and mean score.
+
+    Income 0 in the published table means unknown and gets its own band.
+    Core products add the stored flags, so a flag of 2 counts twice, as in
+    the score itself.
+    """
+    band = F.when(F.col("income") == 0, F.lit(rules.unknown_income_label)).otherwise(
+        bucket_by_thresholds("income", rules.income_cuts, rules.income_labels)
+    )
+    core = reduce(lambda a, b: a + b, [F.col(c) for c in sc.core_products]).cast("int")
+    return published.groupBy("period", band.alias("income_band"), core.alias("core_products"), "tier").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.avg("primacy_score").alias("avg_score"),
+    )
+
+
 DRIFT_FEATURES: tuple[str, ...] = (
     "account_tx_avg", "payment_tx_avg", "category_avg", "spend_avg", "share_of_debt", "share_of_wallet",
     "primacy_score",

@@ -87,6 +87,7 @@ CASES = {
     "feature_drift_by_period": (publishing.feature_drift_by_period, history_sql.FEATURE_DRIFT_SQL),
     "usage_code_mix": (reports.usage_code_mix, report_sql.USAGE_CODE_MIX_SQL),
     "debt_concentration_by_company": (reports.debt_concentration_by_company, report_sql.DEBT_CONCENTRATION_SQL),
+    "primacy_by_segment": (publishing.primacy_by_segment, history_sql.PRIMACY_BY_SEGMENT_SQL),
 }
 
 
