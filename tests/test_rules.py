@@ -326,3 +326,66 @@ def test_conflicting_rows_give_several_rows_and_copies_collapse(spark):
     got = sorted((r["checking"], r["income"]) for r in matrix.collect())
     sc.release_features(fs)
     assert got == [(0, 200_000.0), (0, 300_000.0), (1, 200_000.0), (1, 300_000.0)]
+
+
+def test_refund_only_gives_negative_count_and_wallet_share(spark):
+    rows = spark.createDataFrame(
+        [(dt.date(2024, 2, 1), 1, "A", -30_000, -1)],
+        "month date, customer_id bigint, category string, amount bigint, tx_count int",
+    )
+    pay = fx.payments_feature(rows).collect()[0]
+    assert (pay["payment_tx_avg"], pay["spend_avg"]) == (-1.0, -30_000.0)
+    share = spark.createDataFrame([(pay["spend_avg"], 300_000.0)], "spend_avg double, income double")
+    assert share.select(fx.share_of_wallet()).collect()[0][0] == pytest.approx(-0.1)
+
+
+def test_unmatched_categories_count_no_breadth_but_keep_money(spark):
+    tx = TxIds()
+    rows = [_debit(tx, code="77"), _debit(tx, code=None, amount=50)]
+    signed = fx.debit_spend_rows(
+        frame(spark, "debit_tx", rows), frame(spark, "categories", CATEGORIES), frame(spark, "merchants", [])
+    )
+    out = fx.payments_feature(signed).collect()[0]
+    assert (out["category_avg"], out["spend_avg"], out["payment_tx_avg"]) == (0.0, 150.0, 2.0)
+
+
+def test_unknown_online_payer_is_not_scored_but_sets_the_bounds(spark):
+    tx = TxIds()
+    base = {"tx_date": "2024-02-10", "merchant_code": "002", "merchant_name": "Hogar Total", "response_code": "000",
+            "message_type": "0210", "amount": 100, "loaded_at": LOADED}
+    online = [{**base, "tx_id": tx(), "customer_id": 555}]
+    online += [
+        {**base, "tx_id": tx(), "customer_id": 7, "merchant_name": name}
+        for name in ("Hogar Total", "Viajes", "Hogar Total", "Viajes", "Hogar Total")
+    ]
+    data = inputs(
+        spark,
+        holdings=[{"load_date": "2024-03-05", "customer_id": c} for c in (7, 8)],
+        contracts=OWNER + [{"account_no": "2", "load_date": "2024-03-01", "customer_id": 8}],
+        account_tx=[_posting(tx) for _ in range(6)] + [_posting(tx, account="2") for _ in range(2)],
+        online_tx=online,
+    )
+    matrix, fs = sc.matrix_for(data, RUN)
+    got = {r["customer_id"]: r["payment_tx_norm"] for r in matrix.collect()}
+    sc.release_features(fs)
+    # Bounds 1..5 come from the unknown payer (1) and customer 7 (5).
+    assert got == {7: 1.0, 8: 0.0}
+
+
+def test_a_flag_of_two_scores_twice_in_both_scores(spark):
+    flags = ("primary_card", "transit_card", "card_autopay", "additional_card", "sight_account", "mortgage",
+             "term_deposit", "savings", "mutual_funds", "checking", "salary_deposit")
+    row = {c: 0 for c in flags} | {"checking": 2, "insurance": 0, "account_autopay": 0, "share_of_debt": 0.0,
+                                   "account_tx_norm": 0.0, "share_of_wallet": 0.0, "payment_tx_norm": 0.0,
+                                   "category_norm": 0.0}
+    df = spark.createDataFrame([row])
+    out = df.select(sc.holdings_score().alias("h"), sc.primacy_score().alias("t")).collect()[0]
+    assert (out["h"], out["t"]) == (260.0, 100.0)
+
+
+def test_a_january_run_scores_december():
+    from mainbank.functions.dates import reporting_period, run_date_for, trailing_window
+
+    assert reporting_period("2024-01-04") == dt.date(2023, 12, 1)
+    assert run_date_for(dt.date(2023, 12, 1)) == dt.date(2024, 1, 4)
+    assert trailing_window(dt.date(2024, 2, 1)) == (dt.date(2023, 12, 1), dt.date(2024, 2, 29))
