@@ -77,3 +77,18 @@ def test_payments_by_period_equals_one_run_per_period(spark, request, tables):
     got = features.payments_by_period(spark, data_dir)
     want = _one_run_per_period(spark, data_dir, features.feature_payments, cols)
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_score_percentiles_of_the_published_history(spark, sf001):
+    from mainbank.jobs import publishing
+
+    got = publishing.score_percentiles_approx(spark, sf001).collect()
+    history = publishing.read_published_periods(spark, sf001, "2023-10-01", "2024-06-01")
+    scores = {}
+    for r in history.select("period", "primacy_score").collect():
+        scores.setdefault(r["period"], []).append(r["primacy_score"])
+    assert {r["period"] for r in got} == set(scores)
+    for r in got:
+        values = sorted(scores[r["period"]])
+        for name, q in rp.PERCENTILES:
+            assert _rank_ok(values, r[name], q), (r["period"], name, r[name])
