@@ -1,20 +1,17 @@
-"""Top-k per group with ties, without gathering a group in one task.
-
-`rank` is 1 + the number of rows of the group with a strictly larger value;
-a row is kept when its rank is at most k, so ties at the boundary may add
-rows. A window partitioned by the group alone would put every row of a group
-(say, every account of a month) in one task. Instead:
-
-1. Rows are spread over salt buckets; a window per (group, bucket) keeps the
-   k largest values of each bucket (row_number, so ties are cut there).
-2. The k-th largest value of the group is the k-th largest of those bucket
-   candidates, at most k x buckets rows per group.
-3. Rows at or above that threshold are exactly the rows of rank <= k, and
-   their rank comes from counting, per group, the few distinct values above
-   the threshold (at most k of them).
-
-Only bounded data ever shares a task: candidates, thresholds and the
-distinct kept values, none of which grows with the group size.
+"""Top-k per group with ties, in one pass and without gathering a group in one task.
+
+`rank` is 1 + the number of rows of the group with a strictly larger value
+(SQL `RANK`); a row is kept when its rank is at most k, so ties at the
+boundary may add rows.
+
+The plan is a `rank()` window filtered to `rank <= k`. Spark turns that
+filter into a group limit that also runs before the shuffle: every task
+sorts its own rows and sends on only those of local rank <= k per group.
+A row of global rank <= k always has local rank <= k (a task sees no more
+larger values than the whole group has), so nothing needed is dropped, and
+the task that finishes a group receives at most k rows (plus ties) from
+each upstream task, never the group's rows themselves. A month that holds
+a third of all accounts therefore costs the same final work as any other.
 """
 
 from __future__ import annotations
@@ -24,9 +21,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainbank.operators.joins import broadcast_if_small
-
-DEFAULT_SALT_BUCKETS = 64
+_ALL = "_all_rows"
 
 
 def top_k_with_ties(
@@ -34,43 +29,18 @@ def top_k_with_ties(
     group_cols: Sequence[str],
     value_col: str,
     k: int,
-    salt_cols: Sequence[str] | None = None,
-    buckets: int = DEFAULT_SALT_BUCKETS,
     rank_col: str = "rank",
 ) -> DataFrame:
     """Rows of `t` whose rank by descending `value_col` within `group_cols` is at most k.
 
-    `salt_cols` identify a row within its group (they spread the buckets);
-    rows with a NULL value are never ranked.
+    Rows with a NULL value are never ranked. Without groups the whole table
+    is one group.
     """
-    groups = list(group_cols) or ["_all"]
+    groups = list(group_cols) or [_ALL]
+    ranked = t.where(F.col(value_col).isNotNull())
     if not group_cols:
-        t = t.withColumn("_all", F.lit(0))
-    salt_src = list(salt_cols) if salt_cols else [value_col]
-    v = F.col(value_col)
-    ranked = t.where(v.isNotNull())
-
-    salted = ranked.select(*groups, value_col, F.pmod(F.xxhash64(*salt_src), F.lit(buckets)).alias("_salt"))
-    per_bucket = Window.partitionBy(*groups, "_salt").orderBy(v.desc())
-    candidates = (
-        salted.withColumn("_rn", F.row_number().over(per_bucket)).where(F.col("_rn") <= k).drop("_rn", "_salt")
-    )
-    per_group = Window.partitionBy(*groups).orderBy(v.desc())
-    # The smallest of the group's k largest candidates; a group with fewer
-    # than k rows keeps its smallest value, so all its rows are kept.
-    thresholds = (
-        candidates.withColumn("_rn", F.row_number().over(per_group))
-        .where(F.col("_rn") <= k)
-        .groupBy(*groups)
-        .agg(F.min(v).alias("_threshold"))
-    )
-    kept = ranked.join(broadcast_if_small(thresholds), on=groups, how="inner")
-    kept = kept.where(v >= F.col("_threshold")).drop("_threshold")
-
-    distinct_values = kept.groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("_ties"))
-    above = Window.partitionBy(*groups).orderBy(v.desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = distinct_values.withColumn(
-        rank_col, (F.lit(1) + F.coalesce(F.sum("_ties").over(above), F.lit(0))).cast("int")
-    ).drop("_ties")
-    out = kept.join(ranks, on=[*groups, value_col], how="inner")
-    return out if group_cols else out.drop("_all")
+        ranked = ranked.withColumn(_ALL, F.lit(0))
+    by_value = Window.partitionBy(*groups).orderBy(F.col(value_col).desc())
+    out = ranked.withColumn(rank_col, F.rank().over(by_value)).where(F.col(rank_col) <= k)
+    out = out.withColumn(rank_col, F.col(rank_col).cast("int"))
+    return out if group_cols else out.drop(_ALL)

@@ -215,7 +215,7 @@ def category_spend_ranking(inputs: Inputs, run_date: dt.date, k: int = 10, rules
     src = fx.SpendSources(inputs.debit_tx, inputs.card_tx, inputs.online_tx, inputs.categories, inputs.merchants)
     rows = fx.union_channels(fx.channel_rows(src, run_date, rules)).where(F.col("category").isNotNull())
     totals = rows.groupBy("month", "category").agg(F.sum("amount").cast("bigint").alias("total"))
-    ranked = top_k_with_ties(totals, ["month"], "total", k, salt_cols=["category"])
+    ranked = top_k_with_ties(totals, ["month"], "total", k)
     return ranked.select("month", "category", "total", "rank")
 
 
@@ -226,7 +226,7 @@ def top_accounts_by_postings(account_tx: DataFrame, k: int = 5) -> DataFrame:
         .groupBy(month_bucket("tx_date").alias("month"), "account_no")
         .agg(F.count(F.lit(1)).alias("postings"))
     )
-    ranked = top_k_with_ties(postings, ["month"], "postings", k, salt_cols=["account_no"])
+    ranked = top_k_with_ties(postings, ["month"], "postings", k)
     return ranked.select("month", "account_no", "postings", "rank")
 
 

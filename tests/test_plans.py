@@ -59,3 +59,16 @@ def test_usage_reads_only_the_columns_it_needs(spark, sf001):
 def test_lagged_month_is_an_equality_at_the_scan(spark, sf001):
     plan = _plan(operators.scan_lagged_month(spark, sf001))
     assert any("EqualTo(snapshot_month,2024-02-01)" in s for s in _scan_lines(plan, "own_debt"))
+
+
+@pytest.mark.parametrize("name", ["top_accounts_by_postings", "category_spend_ranking"])
+def test_top_k_limits_each_group_before_the_shuffle(spark, sf001, name):
+    df = JOBS[name](spark, sf001)
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    lines = plan.splitlines()
+    limits = [i for i, line in enumerate(lines) if "WindowGroupLimit" in line]
+    assert len(limits) >= 2, plan
+    # The first limit sits below (before) a shuffle: some exchange appears after it in the tree.
+    assert any(("Exchange" in line or "ShuffleQueryStage" in line) for line in lines[limits[0]:]), plan
+    assert "Window [" in plan and "rank(" in plan

@@ -21,7 +21,7 @@ def test_matches_brute_force_with_ties_and_a_hot_group(spark):
     rows += [(f"g{j}", f"i{j}-{i}", rnd.choice([1, 1, 2, 3, 5, 8])) for j in range(30) for i in range(rnd.randint(1, 12))]
     rows += [("hot", "nullvalue", None), ("tiny", "only", 3)]
     df = spark.createDataFrame(rows, "g string, item string, v int")
-    got = top_k_with_ties(df, ["g"], "v", 5, salt_cols=["item"], buckets=8)
+    got = top_k_with_ties(df, ["g"], "v", 5)
     got_rows = sorted(tuple(r) for r in got.select("g", "item", "v", "rank").collect())
     assert got_rows == _brute_force(rows, 5)
 
@@ -29,6 +29,6 @@ def test_matches_brute_force_with_ties_and_a_hot_group(spark):
 def test_without_groups(spark):
     rows = [(None, f"x{i}", i % 7) for i in range(100)]
     df = spark.createDataFrame(rows, "g string, item string, v int").drop("g")
-    got = sorted(tuple(r) for r in top_k_with_ties(df, [], "v", 2, salt_cols=["item"]).select("item", "v", "rank").collect())
+    got = sorted(tuple(r) for r in top_k_with_ties(df, [], "v", 2).select("item", "v", "rank").collect())
     want = [(item, v, r) for _, item, v, r in _brute_force([("all", i, v) for _, i, v in rows], 2)]
     assert got == sorted(want)
