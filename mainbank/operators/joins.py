@@ -14,18 +14,31 @@ from pyspark.sql import functions as F
 
 from mainbank.functions.scalars import NUMERIC, cast_safe, trim_ws
 
-# Largest lookup, in rows, that is sent whole to every task.
+# Largest lookup sent whole to every task: at most this many rows and about this many bytes.
 BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 
+# Bytes assumed per value when estimating a row's width; text counts as 20 bytes, as Spark assumes.
+_WIDTH = {"string": 20, "decimal": 16, "bigint": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8}
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """`df` marked for broadcast when it has at most `max_rows` rows, else unchanged.
 
-    The count stops after `max_rows + 1` rows, so checking a large table
-    costs at most that many rows read.
+def estimated_row_bytes(df: DataFrame) -> int:
+    """Rough width of one row from its schema (4 bytes for anything not listed)."""
+    return sum(_WIDTH.get(f.dataType.simpleString().split("(")[0], 4) for f in df.schema.fields) + 8
+
+
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
+    """`df` marked for broadcast when its size is proven small, else unchanged.
+
+    The count stops after the row bound plus one, so checking a large table
+    costs at most that many rows read; the byte bound applies the schema's
+    estimated row width to that count.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    limit = min(max_rows, max_bytes // estimated_row_bytes(df))
+    n = df.limit(limit + 1).count()
+    return F.broadcast(df) if n <= limit else df
 
 
 def join_numeric_key(

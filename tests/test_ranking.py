@@ -32,3 +32,4 @@ def test_without_groups(spark):
     got = sorted(tuple(r) for r in top_k_with_ties(df, [], "v", 2).select("item", "v", "rank").collect())
     want = [(item, v, r) for _, item, v, r in _brute_force([("all", i, v) for _, i, v in rows], 2)]
     assert got == sorted(want)
+
