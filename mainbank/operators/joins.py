@@ -27,16 +27,17 @@ def estimated_row_bytes(df: DataFrame) -> int:
     return sum(_WIDTH.get(f.dataType.simpleString().split("(")[0], 4) for f in df.schema.fields) + 8
 
 
-def broadcast_if_small(
-    df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS, max_bytes: int = BROADCAST_MAX_BYTES
-) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
     """`df` marked for broadcast when its size is proven small, else unchanged.
 
     The count stops after the row bound plus one, so checking a large table
     costs at most that many rows read; the byte bound applies the schema's
-    estimated row width to that count.
+    estimated row width to that count. Bounds default to the module's
+    `BROADCAST_MAX_ROWS` and `BROADCAST_MAX_BYTES`, read at call time.
     """
-    limit = min(max_rows, max_bytes // estimated_row_bytes(df))
+    rows_bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    bytes_bound = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
+    limit = min(rows_bound, bytes_bound // estimated_row_bytes(df))
     n = df.limit(limit + 1).count()
     return F.broadcast(df) if n <= limit else df
 
