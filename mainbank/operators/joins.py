@@ -42,6 +42,45 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None, max_bytes: in
     return F.broadcast(df) if n <= limit else df
 
 
+def fits_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> bool:
+    """Whether `df` is within the broadcast bounds (see `broadcast_if_small`)."""
+    rows_bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    bytes_bound = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
+    limit = min(rows_bound, bytes_bound // estimated_row_bytes(df))
+    return df.limit(limit + 1).count() <= limit
+
+
+def join_splitting_hot_keys(
+    left: DataFrame, right: DataFrame, key: str, how: str = "inner", hot_share: float = 0.01
+) -> DataFrame:
+    """Equi-join on `key` that stays balanced when a few keys carry much of `left`.
+
+    A small `right` is simply broadcast. Otherwise the keys holding at least
+    `hot_share` of the left rows (so at most 1 / hot_share of them) are
+    found with one aggregate of the key column; their left rows join a
+    broadcast of their own right rows, and only the remaining rows shuffle.
+    No partition then holds a hot key's rows, whatever adaptive execution
+    does. NULL keys never match and stay on the shuffled side.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("only inner and left joins can be split by key")
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), on=key, how=how)
+    counts = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    most = int(1 / hot_share)
+    # At most `most` rows reach the driver: the heaviest keys and the total.
+    top = counts.orderBy(F.col("_n").desc()).limit(most).collect()
+    total = counts.agg(F.sum("_n")).first()[0] or 0
+    hot = [r[key] for r in top if r["_n"] >= hot_share * total]
+    if not hot:
+        return left.join(right, on=key, how=how)
+    is_hot = F.col(key).isin(hot)
+    right_hot = right.where(is_hot)
+    hot_side = left.where(is_hot).join(broadcast_if_small(right_hot), on=key, how=how)
+    cold_side = left.where(~is_hot | F.col(key).isNull()).join(right.where(~is_hot), on=key, how=how)
+    return cold_side.unionByName(hot_side)
+
+
 def join_numeric_key(
     left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner"
 ) -> DataFrame:

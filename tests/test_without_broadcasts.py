@@ -49,7 +49,7 @@ def test_shuffled_joins_give_the_same_rows(spark, odd, no_broadcasts, name):
     assert_same_rows(df, odd, sql)
 
 
-def test_the_usage_join_is_a_sort_merge_join_without_broadcasts(spark, sf001, no_broadcasts):
+def test_postings_of_other_accounts_shuffle_when_owners_are_large(spark, sf001, no_broadcasts):
     df = operators.join_inner_numeric_key(spark, sf001)
     plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+    assert "SortMergeJoin" in plan and "Union" in plan
