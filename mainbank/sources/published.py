@@ -15,6 +15,10 @@ partition:
 
 Running the same period twice gives the same table. The staging folder is
 removed once the partition is in place; nothing else is ever deleted.
+
+`replace_periods` does the same for many periods at once: one staged write
+partitioned by period, one dynamic overwrite of the periods that have rows,
+and an emptied partition for each requested period without rows.
 """
 
 from __future__ import annotations
