@@ -72,3 +72,13 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, sf001, name):
     # The first limit sits below (before) a shuffle: some exchange appears after it in the tree.
     assert any(("Exchange" in line or "ShuffleQueryStage" in line) for line in lines[limits[0]:]), plan
     assert "Window [" in plan and "rank(" in plan
+
+
+@pytest.mark.parametrize("name, tables", [
+    ("usage_by_period", ("account_tx",)),
+    ("payments_by_period", ("debit_tx", "card_tx", "online_tx")),
+])
+def test_many_period_jobs_scan_each_event_table_once(spark, sf001, name, tables):
+    plan = _plan(JOBS[name](spark, sf001))
+    for table in tables:
+        assert len(_scan_lines(plan, table)) == 1, (table, plan)
