@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -237,8 +238,27 @@ def history_matrix(hf: HistoryFeatures, bounds: DataFrame) -> DataFrame:
 
 def scored_history(
     inputs: Inputs, first: dt.date, last: dt.date, cfg: PrimacyConfig = DEFAULT_CONFIG
-) -> DataFrame:
-    """Published rows of every period from `first` to `last`; raises on a zero range before scoring."""
+) -> tuple[DataFrame, HistoryFeatures]:
+    """Published rows of every period from `first` to `last`; raises on a zero range before scoring.
+
+    Usage and payments feed both the bounds and the matrix, so they are kept
+    (memory, then disk) and the events are read once; pass the returned
+    features to `release_history` once the rows are written.
+    """
     hf = history_features(inputs, first, last, cfg)
-    bounds = checked_bounds_by_period(hf.usage, hf.payments)
-    return sc.conform_published(sc.scored_matrix(history_matrix(hf, bounds), cfg.scorecard))
+    hf = HistoryFeatures(
+        hf.holdings, hf.system_debt, hf.own_debt,
+        hf.usage.persist(StorageLevel.MEMORY_AND_DISK), hf.payments.persist(StorageLevel.MEMORY_AND_DISK),
+        hf.income,
+    )
+    try:
+        bounds = checked_bounds_by_period(hf.usage, hf.payments)
+    except sc.DegenerateRangeError:
+        release_history(hf)
+        raise
+    return sc.conform_published(sc.scored_matrix(history_matrix(hf, bounds), cfg.scorecard)), hf
+
+
+def release_history(hf: HistoryFeatures) -> None:
+    hf.usage.unpersist()
+    hf.payments.unpersist()

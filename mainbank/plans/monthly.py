@@ -19,7 +19,7 @@ from pyspark.sql.utils import AnalysisException
 
 from mainbank.config import DEFAULT_CONFIG, PrimacyConfig
 from mainbank.functions.dates import as_date, month_range, reporting_period
-from mainbank.plans.history import scored_history
+from mainbank.plans.history import release_history, scored_history
 from mainbank.plans.scoring import published_rows, release_features
 from mainbank.schemas import EVENT_TABLES, INPUT_SCHEMAS, PUBLISHED_SCHEMA
 from mainbank.sources.published import (
@@ -146,8 +146,11 @@ def backfill_in_one_pass(
     })
     if pending:
         periods = [reporting_period(d) for d in pending]
-        rows = scored_history(inputs, min(periods), max(periods), cfg)
-        replace_periods(spark, table, rows, periods)
+        rows, hf = scored_history(inputs, min(periods), max(periods), cfg)
+        try:
+            replace_periods(spark, table, rows, periods)
+        finally:
+            release_history(hf)
         record_runs(spark, table, pending, digest)
     spark.catalog.refreshTable(table.name)
     return spark.table(table.name).select(*PUBLISHED_SCHEMA.fieldNames())
@@ -170,8 +173,11 @@ def publish_history(
     gives the same table. Returns the partitions from `first` to `last`.
     """
     first, last = as_date(first), as_date(last)
-    rows = scored_history(inputs, first, last, cfg)
-    replace_periods(spark, table, rows, month_range(first, last))
+    rows, hf = scored_history(inputs, first, last, cfg)
+    try:
+        replace_periods(spark, table, rows, month_range(first, last))
+    finally:
+        release_history(hf)
     return read_published_periods(spark, table, first, last)
 
 
