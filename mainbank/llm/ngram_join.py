@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from mainbank.llm import shingles
 from mainbank.llm.components import connected
-from mainbank.llm.tables import kept, runs_of
+from mainbank.llm.tables import kept, map_batches, runs_of
 
 SIMILARITY = (80, 100)
 #: Columns in fewer rows than this count as rare.
@@ -77,7 +77,7 @@ def incidence_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 )
 
     read = docs.select(F.col(id_col).cast("long"), F.col(text_col))
-    return kept(read.mapInArrow(rows, "doc_id long, n_shingles long, set_id long, columns binary"), "incidence")
+    return kept(map_batches(read, rows, "doc_id long, n_shingles long, set_id long, columns binary"), "incidence")
 
 
 def _unpacked(stored: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -102,7 +102,7 @@ def _common_columns(sets: DataFrame) -> np.ndarray:
             columns, _ = _unpacked(batch.column(0))
             yield pa.RecordBatch.from_arrays([pa.array(_short(columns[columns < COUNTED]))], ["key"])
 
-    counts = sets.select("columns").mapInArrow(keys, "key int").groupBy("key").count().filter(F.col("count") >= RARE_BELOW)
+    counts = map_batches(sets.select("columns"), keys, "key int").groupBy("key").count().filter(F.col("count") >= RARE_BELOW)
     counts = kept(counts.withColumn("level", F.floor(F.log2("count")).cast("int")), "column-counts")
     levels = {r.level: r.n for r in counts.groupBy("level").agg(F.count("*").alias("n")).collect()}
     least, total = 99, 0
@@ -140,7 +140,7 @@ def _leading_columns(sets: DataFrame, common: np.ndarray) -> DataFrame:
                 [pa.array(columns[chosen].astype(np.int64)), pa.array(ids[owner[chosen]])], ["column", "set_id"]
             )
 
-    return sets.select("set_id", "columns").mapInArrow(rows, "column long, set_id long")
+    return map_batches(sets.select("set_id", "columns"), rows, "column long, set_id long")
 
 
 def _linked(overlap: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -216,7 +216,7 @@ def linked_sets(incidence: DataFrame) -> DataFrame:
     wanted = tiles.select("set_id").distinct()
     texts = sets.select("set_id", "columns").join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.first("columns").alias("columns"))
     placed = tiles.join(texts, "set_id").repartition("tile").sortWithinPartitions("tile")
-    return placed.select("tile", "set_id", "columns").mapInArrow(_links, "a long, b long")
+    return map_batches(placed.select("tile", "set_id", "columns"), _links, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -237,3 +237,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     return incidence.select("doc_id", "n_shingles", "set_id").join(groups, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
     )
+
+
+def one_per_group(docs: DataFrame) -> DataFrame:
+    """The documents with the smallest id of their group, with all their columns.
+
+    Documents without words are kept, each being its own group, and so are rows without an id.
+    """
+    spare = near_duplicate_groups(docs).filter("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import shutil
+import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from pathlib import Path
 
 import pyarrow as pa
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from mainbank.sources.storage import work_path
@@ -27,6 +32,20 @@ def kept(table: DataFrame, purpose: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(folder)
 
 
+@lru_cache(maxsize=1)
+def _share_code(context: SparkContext) -> None:
+    """Sends this package to the executors, which may not have it installed."""
+    package = Path(__file__).parents[1]
+    archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name)
+    context.addPyFile(archive)
+
+
+def map_batches(table: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    """Runs a function of this package over the Arrow batches of each partition."""
+    _share_code(table.sparkSession.sparkContext)
+    return table.mapInArrow(function, schema)
+
+
 def runs_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Consecutive rows with an equal key, each run as one table, from batches sorted by the key."""
     open_run: list[pa.Table] = []
