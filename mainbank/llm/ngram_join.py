@@ -20,6 +20,7 @@ The result is exact up to hash collisions: no pair, column or hub is skipped or
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -31,11 +32,9 @@ from mainbank.llm.components import connected
 from mainbank.llm.tables import kept, map_batches, runs_of
 
 SIMILARITY = (80, 100)
-#: Columns in fewer rows than this count as rare.
-RARE_BELOW = 8
-#: Common columns that tasks are told of, at most (16 MB); the most frequent ones go first. This
-#: only orders the columns, so it changes the cost and never the result.
-KNOWN_COMMON = 1 << 22
+#: Columns in several rows that tasks are told of, at most (75 MB); the most frequent ones go first.
+#: This only orders the columns, so it changes the cost and never the result.
+KNOWN_COMMON = 1 << 23
 #: Columns whose frequency is counted: those with hashes in the lower two fifths. Rows have twice
 #: the columns there that step 2 needs; others come after them and before the common ones.
 COUNTED = int(0.4 * (1 << shingles.COLUMN_BITS))
@@ -89,58 +88,70 @@ def _unpacked(stored: pa.ChunkedArray | pa.Array) -> tuple[np.ndarray, np.ndarra
     return wide.view("<u8").ravel(), np.array([len(p) // 6 for p in parts], np.int64)
 
 
-def _short(columns: np.ndarray) -> np.ndarray:
-    """Columns as 32-bit keys for counting; the frequencies only order the columns."""
-    return (columns >> np.uint64(shingles.COLUMN_BITS - 32)).astype(np.uint32).view(np.int32)
+@dataclass(frozen=True)
+class _Common:
+    """Columns in several rows, sorted, with the binary logarithm of the number of their rows."""
 
+    columns: np.ndarray
+    levels: np.ndarray
+    complete: bool  # whether a counted column that is not listed is in one row only
 
-def _common_columns(sets: DataFrame) -> np.ndarray:
-    """Keys of columns that are in RARE_BELOW rows or more, sorted; KNOWN_COMMON at most."""
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _common_columns(sets: DataFrame) -> _Common:
+    """The most frequent columns of those in two rows or more; KNOWN_COMMON at most."""
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns, _ = _unpacked(batch.column(0))
-            yield pa.RecordBatch.from_arrays([pa.array(_short(columns[columns < COUNTED]))], ["key"])
+            yield pa.RecordBatch.from_arrays([pa.array(columns[columns < COUNTED].astype(np.int64))], ["column"])
 
-    counts = map_batches(sets.select("columns"), keys, "key int").groupBy("key").count().filter(F.col("count") >= RARE_BELOW)
-    counts = kept(counts.withColumn("level", F.floor(F.log2("count")).cast("int")), "column-counts")
+    counts = map_batches(sets.select("columns"), counted, "column long").groupBy("column").count().filter("count > 1")
+    counts = kept(counts.select("column", F.floor(F.log2("count")).cast("tinyint").alias("level")), "column-counts")
     levels = {r.level: r.n for r in counts.groupBy("level").agg(F.count("*").alias("n")).collect()}
-    least, total = 99, 0
+    least, total = 64, 0
     for level in sorted(levels, reverse=True):
         total += levels[level]
         if total > KNOWN_COMMON:
             break
         least = level
-    return np.sort(counts.filter(F.col("level") >= least).select("key").toPandas()["key"].to_numpy(np.int32))
+    known = counts.filter(F.col("level") >= least).toArrow().sort_by("column")
+    return _Common(known["column"].to_numpy().astype(np.uint64), known["level"].to_numpy(), total <= KNOWN_COMMON)
+
 
+def _leading_columns(sets: DataFrame, common: _Common) -> DataFrame:
+    """The columns of each row, rare ones first, among which it must meet a link.
 
-def _leading_columns(sets: DataFrame, common: np.ndarray) -> DataFrame:
-    """(column, set_id): the columns of each row, rare ones first, among which it must meet a link."""
+    Rows (set_id, column), and for each set with any of those one row (set_id, columns) besides.
+    Columns that are known to be in one row only are left out, since they meet nothing.
+    """
     share, of = SIMILARITY
-    known = sets.sparkSession.sparkContext.broadcast(common)
+    shared = sets.sparkSession.sparkContext.broadcast(common)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = shared.value
         for batch in batches:
             columns, sizes = _unpacked(batch.column(1))
             if not len(columns):
                 continue
             owner = np.repeat(np.arange(len(sizes)), sizes)
-            order = np.where(columns < COUNTED, 0, 1).astype(np.uint64)
-            if len(known.value):
-                keys = _short(columns)
-                found = np.minimum(np.searchsorted(known.value, keys), len(known.value) - 1)
-                order[(known.value[found] == keys) & (order == 0)] = 2
-            # A row's columns are sorted already; a stable sort by rank keeps that order within ranks.
-            sorted_by = np.argsort((owner.astype(np.uint64) << np.uint64(2)) | order, kind="stable")
-            rank = np.arange(len(columns)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            needed = sizes + (-share * sizes) // of + 1
-            chosen = sorted_by[rank < np.repeat(needed, sizes)]
-            ids = batch.column(0).to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[chosen].astype(np.int64)), pa.array(ids[owner[chosen]])], ["column", "set_id"]
-            )
-
-    return map_batches(sets.select("set_id", "columns"), rows, "column long, set_id long")
+            # Ranks: 0 in one row, 1 not counted, from 2 by frequency.
+            rank = np.where(columns < COUNTED, 0, 1).astype(np.uint64)
+            if len(known.columns):
+                counted = np.flatnonzero(rank == 0)
+                found = np.minimum(np.searchsorted(known.columns, columns[counted]), len(known.columns) - 1)
+                same = known.columns[found] == columns[counted]
+                rank[counted[same]] = 1 + known.levels[found[same]].astype(np.uint64)
+            # Columns are in order within their row, and a stable sort by rank keeps that.
+            order = np.argsort((owner.astype(np.uint64) << np.uint64(6)) | rank, kind="stable")
+            place = np.arange(len(columns)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            chosen = order[place < np.repeat(sizes + (-share * sizes) // of + 1, sizes)]
+            if known.complete:
+                chosen = chosen[rank[chosen] > 0]
+            ids, own = batch.column(0).to_numpy(), np.unique(owner[chosen])
+            yield from pa.table({"set_id": ids[owner[chosen]], "column": columns[chosen].astype(np.int64), "columns": pa.nulls(len(chosen), pa.binary())}).to_batches()
+            yield from pa.table({"set_id": ids[own], "column": pa.nulls(len(own), pa.int64()), "columns": batch.column(1).take(pa.array(own))}).to_batches()
+
+    return kept(map_batches(sets.select("set_id", "columns"), rows, "set_id long, column long, columns binary"), "leading-columns")
 
 
 def _linked(overlap: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -204,7 +215,7 @@ def linked_sets(incidence: DataFrame) -> DataFrame:
     sets = incidence.filter("columns is not null")
     leading = _leading_columns(sets, _common_columns(sets))
     hub = F.min("set_id").over(Window.partitionBy("column"))
-    members = leading.withColumn("hub", hub).filter("hub != set_id").select("hub", "set_id").distinct()
+    members = leading.filter("column is not null").select("set_id", "column").withColumn("hub", hub).filter("hub != set_id").select("hub", "set_id").distinct()
     members = kept(members, "hub-members")
     sizes = members.groupBy("hub").agg(F.ceil((F.count("*") + 1) / TILE_ROWS).alias("parts"))
     rows = members.unionAll(sizes.select("hub", F.col("hub").alias("set_id"))).join(sizes, "hub")
@@ -214,7 +225,7 @@ def linked_sets(incidence: DataFrame) -> DataFrame:
         "set_id", F.xxhash64("hub", F.least("part", "other"), F.greatest("part", "other")).alias("tile")
     )
     wanted = tiles.select("set_id").distinct()
-    texts = sets.select("set_id", "columns").join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.first("columns").alias("columns"))
+    texts = leading.filter("columns is not null").select("set_id", "columns").join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.first("columns").alias("columns"))
     placed = tiles.join(texts, "set_id").repartition("tile").sortWithinPartitions("tile")
     return map_batches(placed.select("tile", "set_id", "columns"), _links, "a long, b long")
 

@@ -5,8 +5,7 @@ that no Python object is made per word. A word is a run of bytes other than ASCI
 with A-Z lower-cased. A text with fewer than five words has its whole word sequence as its only
 n-gram; one without words has none.
 
-A column is a 44-bit hash. Two n-grams of one pair of texts share a column by chance about once
-in 10^13 comparisons.
+A column is a 48-bit hash, so two given n-grams share one by chance once in 10^14 times.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 
 WORDS_PER_SHINGLE = 5
-COLUMN_BITS = 44
+COLUMN_BITS = 48
 SLICE_BYTES = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
 
