@@ -45,13 +45,13 @@ _BLOCK_COLUMNS = 4096
 def incidence_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_shingles, set_id, columns) per document, written to the shared folder.
 
-    Texts without words have no set_id. Where an earlier row of the same batch has an equal set,
+    Texts without words have no set_id. Where an earlier row of the same task has an equal set,
     columns is null, so a text with many copies is stored few times.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            seen: set[int] = set()
             for at, columns, sizes in shingles.incidence(batch.column(1)):
                 starts = np.cumsum(sizes) - sizes
                 filled = sizes > 0

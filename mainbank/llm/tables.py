@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mainbank.sources.storage import work_path
 
+PORTION_ROWS = 512
+
 
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -41,9 +43,18 @@ def _share_code(context: SparkContext) -> None:
 
 
 def map_batches(table: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Runs a function of this package over the Arrow batches of each partition."""
+    """Runs a function of this package over each partition, in Arrow batches of PORTION_ROWS at most.
+
+    Short batches bound what a function holds at a time, whatever the session's batch size.
+    """
     _share_code(table.sparkSession.sparkContext)
-    return table.mapInArrow(function, schema)
+
+    def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, PORTION_ROWS):
+                yield batch.slice(start, PORTION_ROWS)
+
+    return table.mapInArrow(lambda batches: function(portions(batches)), schema)
 
 
 def runs_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

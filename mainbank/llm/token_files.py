@@ -46,9 +46,11 @@ HAS_CHECKSUMS = 0x80
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 _FOOTER = struct.Struct("<IBI")
 _HEADER = struct.Struct("<II")
-#: Words whose ids a Python worker remembers, and the length up to which it does (about 150 MB).
-KNOWN_WORDS = 1_000_000
+#: Words whose ids a Python worker remembers, and the length up to which it does (about 80 MB).
+KNOWN_WORDS = 500_000
 KNOWN_WORD_CHARS = 40
+#: Stands between words that are encoded together. Words that hold it are encoded alone.
+SEPARATOR = "\N{INVISIBLE SEPARATOR}"
 MANIFEST = "part int, file string, documents long, tokens long"
 
 
@@ -65,6 +67,24 @@ class WordEncoder:
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {"": b""}
+        self._between = self._ids(SEPARATOR)
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def _encoded(self, words: list[str]) -> dict[str, bytes]:
+        """The packed ids of each word, from one call for all words."""
+        alone = {word: self._ids(word).tobytes() for word in words if SEPARATOR in word}
+        joined = [word for word in words if word not in alone]
+        ids = self._ids(f" {SEPARATOR} ".join([*joined, ""]))
+        width = len(self._between)
+        found = np.ones(max(len(ids) - width + 1, 0), bool)
+        for k, expected in enumerate(self._between):
+            found &= ids[k : k + len(found)] == expected
+        ends = np.flatnonzero(found)
+        starts = np.concatenate(([0], ends[:-1] + width)) if len(ends) else ends
+        packed = ids.tobytes()
+        return alone | {word: packed[4 * a : 4 * b] for word, a, b in zip(joined, starts.tolist(), ends.tolist(), strict=True)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
@@ -72,8 +92,7 @@ class WordEncoder:
         if len(self._known) > KNOWN_WORDS:
             self._known = {"": b""}
         new = list(set().union(*split).difference(self._known))
-        ids = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {word: np.array(found.ids, "<u4").tobytes() for word, found in zip(new, ids)}
+        fresh = self._encoded(new)
         self._known.update((word, packed) for word, packed in fresh.items() if len(word) <= KNOWN_WORD_CHARS)
         known = self._known
         if all(len(word) <= KNOWN_WORD_CHARS for word in fresh):
