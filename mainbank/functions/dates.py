@@ -68,7 +68,3 @@ def month_range(first: dt.date | str, last: dt.date | str) -> list[dt.date]:
 def month_bucket(col: Column | str) -> Column:
     """First day of the date's month, as a date (not a timestamp)."""
     return F.trunc(F.col(col) if isinstance(col, str) else col, "month")
-
-
-def lit_date(day: dt.date) -> Column:
-    return F.lit(day)

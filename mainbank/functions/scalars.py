@@ -23,14 +23,15 @@ def col(c: Column | str) -> Column:
 
 
 def cast_strict(c: Column | str, dtype: str, what: str = "value") -> Column:
-    """Cast that fails the job on a non-NULL value that does not convert.
+    """Cast to a number type that fails the job on a non-NULL value that does not convert exactly.
 
-    The check is explicit, so it holds whether or not ANSI mode is on.
+    So '12.5' is no whole number. The check is explicit and holds whether or
+    not ANSI mode is on.
     """
     v = col(c)
     converted = v.try_cast(dtype)
     return F.when(
-        v.isNotNull() & converted.isNull(),
+        v.isNotNull() & F.coalesce(converted.try_cast(NUMERIC) != v.try_cast(NUMERIC), F.lit(True)),
         F.raise_error(F.concat(F.lit(f"cannot convert {what} to {dtype}: "), v.cast("string"))),
     ).otherwise(converted)
 

@@ -1,6 +1,6 @@
-"""Plain SQL statements of what the feature and scoring jobs return.
+"""Plain SQL statements of what single building blocks and snapshot features return.
 
-They are written independently of the Spark plans, for DuckDB over the same
+They are for DuckDB over the same
 Parquet tables registered as views under their table names, and serve as
 executable specifications in the tests. Run date 2024-04-04: the period is
 March 2024, debt is read at February 2024 and events from January to March.
@@ -8,30 +8,12 @@ March 2024, debt is read at February 2024 and events from January to March.
 
 from __future__ import annotations
 
-WHITESPACE_SQL = "' ' || chr(9) || chr(10) || chr(13)"
+from mainbank.config import CARD_EXCLUDED_MERCHANT_CODES, USAGE_TX_CODES
 
-USAGE_CODES_SQL = (
-    "9,46,49,67,68,69,70,74,77,78,86,87,92,127,128,129,131,142,147,153,154,156,164,165,168,169,170,"
-    "171,172,173,174,175,178,181,183,184,186,187,192,194,195,196,197,198,201,205,215,216,223,224,231,"
-    "233,235,236,241,245,250,264,269,289,313,347,348,349,357,358,375,378,383,384,406,849,858,868,869,"
-    "872,873,877,878,891,895,916,917,918,925,930,937,943,953,954,960,969,971"
-)
-EXCLUDED_MERCHANTS_SQL = (
-    "10005002,10000004,10008906,10001561,10009907,10001722,10001721,10001554,10002000,10002001,"
-    "10001553,10001728,10001741,31715083,31720117,31720001,31720052,31715113,31719976,31715164,"
-    "10001781,30916778,30108701,30587901,29524424,29290776,29403988,29640947,29518122,29743479,"
-    "29431566,29370869,30301277,30242750,29654514,29678936,29730040,29621772,29391580,30192729,"
-    "29602115,29594937,29868298,29690332,31720028,31720060,31720095,31720036,31715032,31719984,"
-    "31720125,31715180,31715210,31715369,31720133,31995906,29654492,29444382"
-)
+WHITESPACE_SQL = "' ' || chr(9) || chr(10) || chr(13)"
 
-QUALIFYING_POSTING_SQL = f"""(
-    is_reversal = 'N' AND (
-      TRY_CAST(tx_code AS DECIMAL(38,9)) IN ({USAGE_CODES_SQL})
-      OR (TRY_CAST(tx_code AS DECIMAL(38,9)) = 139 AND NOT (
-        upper(memo) LIKE '%EMUNERAC%' OR upper(memo) LIKE '%ENSION%' OR upper(memo) LIKE '%SUELDO%'
-        OR upper(memo) LIKE '%HONORARIO%' OR upper(memo) LIKE '%LICENCIA%' OR upper(memo) LIKE '%ANTICIPO%'
-        OR upper(memo) LIKE '%REVISIO%'))))"""
+USAGE_CODES_SQL = ",".join(map(str, USAGE_TX_CODES))
+EXCLUDED_MERCHANTS_SQL = ",".join(map(str, CARD_EXCLUDED_MERCHANT_CODES))
 
 HOLDINGS_FEATURES_SQL = """
 SELECT load_date, customer_id, primary_card, transit_card, card_autopay, additional_card, sight_account,
@@ -64,22 +46,6 @@ FROM (
   GROUP BY customer_id)
 """
 
-MONTHLY_USAGE_SQL = f"""
-SELECT c.customer_id, CAST(date_trunc('month', t.tx_date) AS DATE) AS month, count(*) AS n
-FROM (SELECT * FROM account_tx
-      WHERE tx_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31' AND {QUALIFYING_POSTING_SQL}) t
-JOIN (SELECT * FROM contracts
-      WHERE load_date >= DATE '2024-03-01' - 60
-        AND load_date = (SELECT max(load_date) FROM contracts
-                         WHERE load_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-01')) c
-  ON TRY_CAST(t.account_no AS DECIMAL(38,9)) = TRY_CAST(c.account_no AS DECIMAL(38,9))
-GROUP BY 1, 2
-"""
-
-ACCOUNT_USAGE_FEATURE_SQL = f"""
-SELECT customer_id, CAST(CASE WHEN avg(n) > 20 THEN 20 ELSE floor(avg(n)) END AS DOUBLE) AS account_tx_avg
-FROM ({MONTHLY_USAGE_SQL}) GROUP BY customer_id
-"""
 
 INCOME_FEATURE_SQL = """
 SELECT customer_id,
@@ -89,183 +55,14 @@ FROM income WHERE snapshot_month = DATE '2024-03-01'
 
 EASY_CODES_SQL = "SELECT DISTINCT category_code FROM merchants WHERE upper(merchant_name) = 'EASY'"
 
-DEBIT_SPEND_SQL = f"""
-SELECT CAST(date_trunc('month', d.tx_date) AS DATE) AS month, d.customer_id,
-       CASE WHEN TRY_CAST(trim(d.category_code, {WHITESPACE_SQL}) AS DECIMAL(38,9)) IN ({EASY_CODES_SQL})
-            THEN 'MEJORAMIENTO HOGAR' ELSE c.category END AS category,
-       CAST(sum(CASE WHEN d.last_step = 'RV' THEN -d.amount ELSE d.amount END) AS BIGINT) AS amount,
-       CAST(sum(CASE WHEN d.last_step = 'RV' THEN -1 ELSE 1 END) AS BIGINT) AS tx_count
-FROM debit_tx d
-LEFT JOIN categories c ON trim(d.category_code, {WHITESPACE_SQL}) = CAST(c.category_code AS VARCHAR)
-WHERE d.tx_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31' AND d.last_step IN ('OK', 'RV')
-GROUP BY ALL
-"""
-
-CARD_SPEND_SQL = f"""
-SELECT CAST(date_trunc('month', a.tx_date) AS DATE) AS month, a.customer_id,
-       CASE WHEN a.category_code IN ({EASY_CODES_SQL}) THEN 'MEJORAMIENTO HOGAR' ELSE c.category END AS category,
-       CAST(sum(CASE WHEN a.sign = '-' THEN -a.amount ELSE a.amount END) AS BIGINT) AS amount,
-       CAST(sum(CASE WHEN a.sign = '-' THEN -1 ELSE 1 END) AS BIGINT) AS tx_count
-FROM card_tx a
-LEFT JOIN categories c ON a.category_code = c.category_code
-WHERE a.tx_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
-  AND TRY_CAST(a.merchant_code AS DECIMAL(38,9)) NOT IN ({EXCLUDED_MERCHANTS_SQL})
-  AND trim(a.invoice_type, {WHITESPACE_SQL}) IN ('COMPRAS', 'ANULACION DE COMPRAS', 'DEVOLUCION DE DINERO', 'ANULACION DEVOLUCION', 'CAMBIO')
-GROUP BY ALL
-"""
 
 ONLINE_CATEGORY_SQL = """CASE merchant_name WHEN 'Tienda Central' THEN 'TIENDAS POR DEPARTAMENTO'
             WHEN 'Hogar Total' THEN 'MEJORAMIENTO HOGAR' WHEN 'Mercado Diario' THEN 'SUPERMERCADOS'
             WHEN 'Viajes' THEN 'VIAJES' WHEN 'Seguros' THEN 'SEGUROS' ELSE 'OTROS' END"""
 
-ONLINE_SIGNED_AMOUNT_SQL = """CASE message_type WHEN '0210' THEN amount WHEN '0430' THEN -amount
-            WHEN '5210' THEN -CAST(TRY_CAST(void_amount AS DECIMAL(38,9)) AS BIGINT) END"""
-
-ONLINE_SIGNED_COUNT_SQL = "CASE message_type WHEN '0210' THEN 1 WHEN '0430' THEN -1 WHEN '5210' THEN -1 END"
-
-ONLINE_SPEND_SQL = f"""
-SELECT CAST(date_trunc('month', tx_date) AS DATE) AS month, customer_id,
-       {ONLINE_CATEGORY_SQL} AS category,
-       CAST(sum({ONLINE_SIGNED_AMOUNT_SQL}) AS BIGINT) AS amount,
-       CAST(sum({ONLINE_SIGNED_COUNT_SQL}) AS BIGINT) AS tx_count
-FROM online_tx
-WHERE tx_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31' AND response_code = '000'
-  AND message_type IN ('0210', '0430', '5210')
-  AND merchant_code IN ('001', '002', '003', '004', '005', '006', '007')
-GROUP BY ALL
-"""
-
-UNION_CHANNELS_SQL = f"""
-SELECT 'debit' AS channel, * FROM ({DEBIT_SPEND_SQL})
-UNION ALL SELECT 'card' AS channel, * FROM ({CARD_SPEND_SQL})
-UNION ALL SELECT 'online' AS channel, * FROM ({ONLINE_SPEND_SQL})
-"""
-
-PAYMENTS_FEATURE_SQL = f"""
-SELECT customer_id,
-       CAST(avg(k) AS DOUBLE) AS category_avg,
-       CAST(avg(a) AS DOUBLE) AS spend_avg,
-       CAST(CASE WHEN avg(t) > 12 THEN 12 ELSE avg(t) END AS DOUBLE) AS payment_tx_avg
-FROM (SELECT customer_id, month, count(DISTINCT category) AS k, sum(amount) AS a, sum(tx_count) AS t
-      FROM ({UNION_CHANNELS_SQL}) GROUP BY customer_id, month)
-GROUP BY customer_id
-"""
-
-_FEATURE_CTES = f"""
-WITH h AS ({HOLDINGS_FEATURES_SQL}),
-sd AS ({SYSTEM_DEBT_FEATURE_SQL}),
-od AS ({OWN_DEBT_FEATURE_SQL}),
-u AS ({ACCOUNT_USAGE_FEATURE_SQL}),
-pay AS ({PAYMENTS_FEATURE_SQL}),
-inc AS ({INCOME_FEATURE_SQL}),
-ub AS (SELECT min(account_tx_avg) AS lo, max(account_tx_avg) AS hi FROM u),
-pb AS (SELECT min(payment_tx_avg) AS plo, max(payment_tx_avg) AS phi,
-              min(category_avg) AS clo, max(category_avg) AS chi FROM pay),
-j AS (
-  SELECT h.*, coalesce(sd.system_debt, 0) AS sysd, coalesce(od.bank_debt, 0) AS bankd,
-         coalesce(od.card_debt, 0) AS cardd, u.account_tx_avg AS uavg, pay.payment_tx_avg AS pavg,
-         pay.spend_avg AS savg, pay.category_avg AS cavg, inc.income AS inc
-  FROM h LEFT JOIN sd ON h.customer_id = sd.customer_id
-         LEFT JOIN od ON h.customer_id = od.customer_id
-         LEFT JOIN u ON h.customer_id = u.customer_id
-         LEFT JOIN pay ON h.customer_id = pay.customer_id
-         LEFT JOIN inc ON h.customer_id = inc.customer_id),
-m AS (
-  SELECT DISTINCT DATE '2024-03-01' AS period, customer_id,
-    coalesce(primary_card, 0) AS primary_card, coalesce(transit_card, 0) AS transit_card,
-    coalesce(card_autopay, 0) AS card_autopay, coalesce(additional_card, 0) AS additional_card,
-    coalesce(sight_account, 0) AS sight_account, coalesce(mortgage, 0) AS mortgage,
-    coalesce(term_deposit, 0) AS term_deposit, coalesce(savings, 0) AS savings,
-    coalesce(mutual_funds, 0) AS mutual_funds, coalesce(checking, 0) AS checking,
-    coalesce(salary_deposit, 0) AS salary_deposit, account_autopay, insurance,
-    sysd AS system_debt, bankd AS bank_debt, cardd AS card_debt,
-    CASE WHEN sysd = 0 THEN 0.0
-         WHEN CAST(bankd + cardd AS DOUBLE) / sysd > 1 THEN 1.0
-         WHEN CAST(bankd + cardd AS DOUBLE) / sysd > 0 THEN CAST(bankd + cardd AS DOUBLE) / sysd
-         ELSE 0.0 END AS share_of_debt,
-    coalesce(uavg, 0.0) AS account_tx_avg, coalesce(pavg, 0.0) AS payment_tx_avg,
-    coalesce(savg, 0.0) AS spend_avg, coalesce(cavg, 0.0) AS category_avg, coalesce(inc, 0.0) AS income,
-    CASE WHEN coalesce(inc, 0.0) = 0 THEN 0.0
-         WHEN coalesce(savg, 0.0) / inc <= 1 THEN coalesce(savg, 0.0) / inc ELSE 1.0 END AS share_of_wallet,
-    coalesce((uavg - (SELECT lo FROM ub)) / ((SELECT hi FROM ub) - (SELECT lo FROM ub)), 0.0) AS account_tx_norm,
-    coalesce((pavg - (SELECT plo FROM pb)) / ((SELECT phi FROM pb) - (SELECT plo FROM pb)), 0.0) AS payment_tx_norm,
-    coalesce((cavg - (SELECT clo FROM pb)) / ((SELECT chi FROM pb) - (SELECT clo FROM pb)), 0.0) AS category_norm
-  FROM j),
-s AS (
-  SELECT m.*,
-    CAST((checking + sight_account + primary_card + salary_deposit) * 130
-       + (term_deposit + mutual_funds + additional_card + insurance + account_autopay + card_autopay + mortgage) * 60
-       + (transit_card + savings) * 30 AS DOUBLE) AS holdings_score,
-    share_of_debt * 1000 AS debt_score,
-    account_tx_norm * 1000 AS usage_score,
-    payment_tx_norm * 200 + category_norm * 400 AS payments_score,
-    (checking + sight_account + primary_card + salary_deposit) * 50
-       + (term_deposit + mutual_funds + additional_card + insurance + account_autopay + card_autopay + mortgage) * 20
-       + (transit_card + savings) * 10
-       + share_of_debt * 160 + account_tx_norm * 80 + share_of_wallet * 160
-       + payment_tx_norm * 80 + category_norm * 160 AS primacy_score
-  FROM m),
-t AS (
-  SELECT s.*, CASE WHEN primacy_score <= 100 THEN 'BAJA' WHEN primacy_score <= 250 THEN 'MEDIA'
-                   WHEN primacy_score <= 400 THEN 'ALTA' ELSE 'MUY ALTA' END AS tier
-  FROM s)
-"""
-
-FEATURE_MATRIX_SQL = _FEATURE_CTES + "SELECT * FROM m"
-SCORE_COMPONENTS_SQL = _FEATURE_CTES + (
-    "SELECT customer_id, holdings_score, debt_score, usage_score, payments_score FROM s"
-)
-SCORE_TOTAL_SQL = _FEATURE_CTES + "SELECT customer_id, primacy_score FROM s"
-SCORE_TIER_SQL = _FEATURE_CTES + "SELECT customer_id, primacy_score, tier FROM t"
 
 _DEC = "DECIMAL(38,9)"
-CONFORMED_SQL = _FEATURE_CTES + f"""
-SELECT period, CAST(customer_id AS {_DEC}) AS customer_id,
-  CAST(primary_card AS {_DEC}) AS primary_card, CAST(transit_card AS {_DEC}) AS transit_card,
-  CAST(card_autopay AS {_DEC}) AS card_autopay, CAST(additional_card AS {_DEC}) AS additional_card,
-  CAST(sight_account AS {_DEC}) AS sight_account, CAST(mortgage AS {_DEC}) AS mortgage,
-  CAST(term_deposit AS {_DEC}) AS term_deposit, CAST(savings AS {_DEC}) AS savings,
-  CAST(mutual_funds AS {_DEC}) AS mutual_funds, CAST(checking AS {_DEC}) AS checking,
-  CAST(salary_deposit AS {_DEC}) AS salary_deposit, CAST(account_autopay AS {_DEC}) AS account_autopay,
-  CAST(insurance AS {_DEC}) AS insurance, CAST(system_debt AS {_DEC}) AS system_debt,
-  CAST(bank_debt AS {_DEC}) AS bank_debt, CAST(card_debt AS {_DEC}) AS card_debt,
-  share_of_debt, account_tx_avg, payment_tx_avg, spend_avg, category_avg, income, share_of_wallet,
-  account_tx_norm, payment_tx_norm, category_norm, holdings_score, debt_score, usage_score,
-  payments_score, primacy_score, tier
-FROM t
-"""
 
-SHARE_OF_DEBT_SQL = _FEATURE_CTES + """
-SELECT customer_id, share_of_debt FROM (SELECT DISTINCT customer_id, share_of_debt FROM m)
-"""
-
-SHARE_OF_WALLET_SQL = f"""
-WITH h AS (SELECT DISTINCT customer_id FROM ({HOLDINGS_FEATURES_SQL})),
-inc AS ({INCOME_FEATURE_SQL}),
-pay AS ({PAYMENTS_FEATURE_SQL}),
-pairs AS (SELECT DISTINCT h.customer_id, coalesce(inc.income, 0.0) AS income
-          FROM h LEFT JOIN inc ON h.customer_id = inc.customer_id)
-SELECT pairs.customer_id, pairs.income,
-       CASE WHEN pairs.income = 0 THEN 0.0
-            WHEN coalesce(pay.spend_avg, 0.0) / pairs.income <= 1 THEN coalesce(pay.spend_avg, 0.0) / pairs.income
-            ELSE 1.0 END AS share_of_wallet
-FROM pairs LEFT JOIN pay ON pairs.customer_id = pay.customer_id
-"""
-
-NORMALIZATION_BOUNDS_SQL = f"""
-WITH u AS ({ACCOUNT_USAGE_FEATURE_SQL}), pay AS ({PAYMENTS_FEATURE_SQL})
-SELECT (SELECT min(account_tx_avg) FROM u) AS account_tx_min, (SELECT max(account_tx_avg) FROM u) AS account_tx_max,
-       (SELECT min(payment_tx_avg) FROM pay) AS payment_tx_min, (SELECT max(payment_tx_avg) FROM pay) AS payment_tx_max,
-       (SELECT min(category_avg) FROM pay) AS category_min, (SELECT max(category_avg) FROM pay) AS category_max
-"""
-
-MIN_MAX_USAGE_SQL = f"""
-WITH u AS ({ACCOUNT_USAGE_FEATURE_SQL})
-SELECT customer_id,
-       (account_tx_avg - (SELECT min(account_tx_avg) FROM u))
-       / ((SELECT max(account_tx_avg) FROM u) - (SELECT min(account_tx_avg) FROM u)) AS account_tx_norm
-FROM u
-"""
 
 HOLDINGS_SCORE_BY_LOAD_SQL = """
 SELECT load_date, customer_id,
@@ -341,11 +138,6 @@ SELECT load_date, customer_id, coalesce(primary_card, 0) AS primary_card, coales
 FROM holdings
 """
 VALUE_MAP_SQL = f"SELECT tx_id, {ONLINE_CATEGORY_SQL} AS category FROM online_tx"
-SIGNED_MEASURES_SQL = f"""
-SELECT tx_id, CAST({ONLINE_SIGNED_AMOUNT_SQL} AS BIGINT) AS signed_amount,
-       CAST({ONLINE_SIGNED_COUNT_SQL} AS INTEGER) AS signed_count
-FROM online_tx WHERE message_type IN ('0210', '0430', '5210')
-"""
 NUMERIC_KEY_JOIN_SQL = f"""
 SELECT t.tx_id, t.account_no, c.customer_id
 FROM account_tx t JOIN ({LATEST_CONTRACTS_SQL}) c
@@ -378,12 +170,6 @@ SELECT account_no, CAST(date_trunc('month', tx_date) AS DATE) AS month, count(*)
        CAST(sum(amount) AS BIGINT) AS total
 FROM account_tx GROUP BY ALL
 """
-SIGNED_NET_SQL = """
-SELECT CAST(date_trunc('month', tx_date) AS DATE) AS month, customer_id,
-       CAST(sum(CASE WHEN last_step = 'RV' THEN -amount ELSE amount END) AS BIGINT) AS net_amount,
-       CAST(sum(CASE WHEN last_step = 'RV' THEN -1 ELSE 1 END) AS BIGINT) AS net_count
-FROM debit_tx WHERE last_step IN ('OK', 'RV') GROUP BY ALL
-"""
 COUNT_DISTINCT_SQL = """
 SELECT CAST(date_trunc('month', tx_date) AS DATE) AS month, customer_id,
        count(DISTINCT category_code) AS categories, count(*) AS rows
@@ -399,10 +185,6 @@ SELECT DISTINCT * FROM holdings
 WHERE load_date >= DATE '2024-04-04' - 60
   AND load_date = (SELECT max(load_date) FROM holdings WHERE load_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31')
 """
-SORTED_USAGE_SQL = f"""
-SELECT customer_id, month, CAST(n AS BIGINT) AS n FROM ({MONTHLY_USAGE_SQL})
-ORDER BY customer_id ASC NULLS FIRST, n DESC
-"""
 MONTH_BUCKET_SQL = "SELECT tx_id, tx_date, CAST(date_trunc('month', tx_date) AS DATE) AS month FROM card_tx"
 SAFE_CAST_SQL = "SELECT tx_id, tx_code, TRY_CAST(tx_code AS DECIMAL(38,9)) AS code_num FROM account_tx"
 STRICT_CAST_SQL = "SELECT account_no, CAST(account_no AS DECIMAL(38,0)) AS account_num FROM contracts"

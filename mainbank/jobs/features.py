@@ -19,6 +19,7 @@ from mainbank.plans import features as fx
 from mainbank.plans import history
 from mainbank.plans import scoring as sc
 from mainbank.schemas import FLAG_COLUMNS
+from mainbank.sources.storage import kept
 from mainbank.sources.tables import Inputs, read_table
 
 # Reporting periods covered by the event data: October 2023 to June 2024.
@@ -123,7 +124,7 @@ def normalization_bounds(spark: SparkSession, data_dir: str, run_date: dt.date =
 
 def math_min_max_normalize(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Average account usage min-max normalised over its own population; a zero range fails."""
-    usage = feature_account_usage(spark, data_dir, run_date)
+    usage = kept(feature_account_usage(spark, data_dir, run_date), "usage")
     row = usage.agg(F.min("account_tx_avg").alias("lo"), F.max("account_tx_avg").alias("hi")).first()
     if row["lo"] is not None and row["lo"] == row["hi"]:
         raise sc.DegenerateRangeError(f"account_tx_avg has a zero normalisation range ({row['lo']})")
@@ -134,8 +135,7 @@ def feature_matrix(
     spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE, cfg: PrimacyConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """All features joined onto the scored population, zero-filled, with shares and normalised features."""
-    matrix, _ = sc.matrix_for(Inputs.read(spark, data_dir), run_date, cfg)
-    return matrix
+    return sc.matrix_for(Inputs.read(spark, data_dir), run_date, cfg)
 
 
 def score_components(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
@@ -157,8 +157,7 @@ def score_tier(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_R
 
 def conform_published_schema(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Scored rows in the published 34-column layout and types, not written anywhere."""
-    rows, _ = sc.published_rows(Inputs.read(spark, data_dir), run_date)
-    return rows
+    return sc.published_rows(Inputs.read(spark, data_dir), run_date)
 
 
 def holdings_score_by_load(spark: SparkSession, data_dir: str) -> DataFrame:

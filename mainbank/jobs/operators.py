@@ -16,7 +16,7 @@ from mainbank.config import DEFAULT_CONFIG
 from mainbank.functions.dates import DEFAULT_RUN_DATE, month_bucket, reporting_period
 from mainbank.functions.scalars import NUMERIC, cast_safe, cast_strict, contains_any_upper, trim_ws, zero_if_null
 from mainbank.operators import aggregates as agg
-from mainbank.operators.joins import join_lookup, join_splitting_hot_keys, join_text_key, membership_flag
+from mainbank.operators.joins import join_lookup, join_salted, join_text_key, membership_flag
 from mainbank.operators.snapshots import lagged_month, trailing_months
 from mainbank.plans import features as fx
 from mainbank.schemas import FLAG_COLUMNS
@@ -111,9 +111,8 @@ def project_signed_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_inner_numeric_key(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Owner of every account posting through the chosen contract load, by numeric account number.
 
-    The owners are broadcast when their size allows. Otherwise accounts that
-    carry a large share of the postings (a clearing account) join a
-    broadcast of their own owners and only the other postings shuffle.
+    The postings of one account, such as a clearing account, are dealt over
+    several tasks.
     """
     tx = read_table(spark, data_dir, "account_tx").select(
         "tx_id", "account_no", cast_safe("account_no", NUMERIC).alias("_acct")
@@ -121,7 +120,7 @@ def join_inner_numeric_key(spark: SparkSession, data_dir: str, run_date: dt.date
     owners = scan_latest_snapshot(spark, data_dir, run_date).select(
         cast_safe("account_no", NUMERIC).alias("_acct"), "customer_id"
     ).where(F.col("_acct").isNotNull())
-    return join_splitting_hot_keys(tx, owners, "_acct").select("tx_id", "account_no", "customer_id")
+    return join_salted(tx, owners, "_acct", spread="tx_id").select("tx_id", "account_no", "customer_id")
 
 
 def join_left_text_key(spark: SparkSession, data_dir: str) -> DataFrame:

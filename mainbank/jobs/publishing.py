@@ -9,8 +9,6 @@ backfill, finds every period finished over the same inputs and skips it.
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +17,7 @@ from mainbank.functions.dates import DEFAULT_RUN_DATE, as_date, month_range, rep
 from mainbank.jobs.features import FIRST_PERIOD, LAST_PERIOD
 from mainbank.plans import monthly
 from mainbank.plans import reports as rp
-from mainbank.plans.scoring import published_rows, release_features
+from mainbank.plans.scoring import published_rows
 from mainbank.schemas import PUBLISHED_NAMES
 from mainbank.sources.published import PublishedTable, copy_published, read_published_periods as read_periods, replace_period
 from mainbank.sources.storage import work_path
@@ -33,11 +31,6 @@ def _fresh_table(spark: SparkSession, kind: str) -> PublishedTable:
     return PublishedTable.at(work_path(spark, kind, uuid.uuid4().hex))
 
 
-def _history_table(spark: SparkSession, data_dir: str) -> PublishedTable:
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:16]
-    return PublishedTable.at(work_path(spark, "history", key), prefix="history")
-
-
 def monthly_primacy_run(
     spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE, table: PublishedTable | None = None
 ) -> DataFrame:
@@ -46,14 +39,20 @@ def monthly_primacy_run(
     return monthly.monthly_run(spark, Inputs.read(spark, data_dir), run_date, target)
 
 
-def published_history(spark: SparkSession, data_dir: str) -> PublishedTable:
+def published_history(
+    spark: SparkSession, data_dir: str, table: PublishedTable | None = None, input_version: str | None = None
+) -> PublishedTable:
     """The published table holding every period of the data span, built or resumed.
 
     All periods are scored in one plan and published in one write; each
-    partition equals what the monthly run of its period publishes.
+    partition equals what the monthly run of its period publishes. Give the
+    same table and `input_version` again to go on where a stopped run ended;
+    by default a new table is built.
     """
-    table = _history_table(spark, data_dir)
-    monthly.backfill_in_one_pass(spark, Inputs.read(spark, data_dir), list(BACKFILL_RUN_DATES), table)
+    table = table or _fresh_table(spark, "history")
+    monthly.backfill_in_one_pass(
+        spark, Inputs.read(spark, data_dir), list(BACKFILL_RUN_DATES), table, input_version=input_version
+    )
     return table
 
 
@@ -79,11 +78,7 @@ def read_published_periods(
 def replace_period_partition(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Replaces one period of a copy of the published history with freshly scored rows; returns the whole copy."""
     target = copy_published(spark, published_history(spark, data_dir), _fresh_table(spark, "replaced"))
-    rows, fs = published_rows(Inputs.read(spark, data_dir), run_date)
-    try:
-        replace_period(spark, target, rows, reporting_period(run_date))
-    finally:
-        release_features(fs)
+    replace_period(spark, target, published_rows(Inputs.read(spark, data_dir), run_date), reporting_period(run_date))
     return read_periods(spark, target, HISTORY_FIRST, HISTORY_LAST)
 
 

@@ -7,13 +7,7 @@ Run date 2024-04-04 where a report has one.
 
 from __future__ import annotations
 
-from mainbank.jobs.expected_sql import (
-    EASY_CODES_SQL,
-    EXCLUDED_MERCHANTS_SQL,
-    QUALIFYING_POSTING_SQL,
-    UNION_CHANNELS_SQL,
-    WHITESPACE_SQL,
-)
+from mainbank.jobs.expected_sql import EXCLUDED_MERCHANTS_SQL, WHITESPACE_SQL
 
 _EVENT_TABLES = ("account_tx", "debit_tx", "card_tx", "online_tx")
 _FLAGS = (
@@ -44,23 +38,6 @@ FROM ({_events("tx_id")})
 GROUP BY table_name, month
 """
 
-CHANNEL_MIX_SQL = f"""
-SELECT customer_id,
-       CAST(coalesce(sum(CASE WHEN channel = 'debit' THEN amount END), 0) AS BIGINT) AS debit_amount,
-       CAST(coalesce(sum(CASE WHEN channel = 'card' THEN amount END), 0) AS BIGINT) AS card_amount,
-       CAST(coalesce(sum(CASE WHEN channel = 'online' THEN amount END), 0) AS BIGINT) AS online_amount,
-       CAST(count(DISTINCT channel) AS INTEGER) AS channels
-FROM ({UNION_CHANNELS_SQL})
-GROUP BY customer_id
-"""
-
-TOP_CATEGORIES_SQL = f"""
-SELECT month, category, total, CAST(rnk AS INTEGER) AS rank FROM (
-  SELECT month, category, total, rank() OVER (PARTITION BY month ORDER BY total DESC) AS rnk
-  FROM (SELECT month, category, CAST(sum(amount) AS BIGINT) AS total
-        FROM ({UNION_CHANNELS_SQL}) WHERE category IS NOT NULL GROUP BY month, category))
-WHERE rnk <= 10
-"""
 
 TOP_ACCOUNTS_SQL = """
 SELECT month, account_no, postings, CAST(rnk AS INTEGER) AS rank FROM (
@@ -102,41 +79,6 @@ UNION ALL SELECT 'income', 'conflicting',
                                             GROUP BY snapshot_month, customer_id))
 """
 
-OVERRIDE_AUDIT_SQL = f"""
-SELECT month, channel, original_category, CAST(sum(amount) AS BIGINT) AS amount, CAST(sum(tx_count) AS BIGINT) AS tx_count
-FROM (
-  SELECT CAST(date_trunc('month', d.tx_date) AS DATE) AS month, 'debit' AS channel, c.category AS original_category,
-         CASE WHEN d.last_step = 'RV' THEN -d.amount ELSE d.amount END AS amount,
-         CASE WHEN d.last_step = 'RV' THEN -1 ELSE 1 END AS tx_count
-  FROM debit_tx d
-  LEFT JOIN categories c ON trim(d.category_code, {WHITESPACE_SQL}) = CAST(c.category_code AS VARCHAR)
-  WHERE d.tx_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31' AND d.last_step IN ('OK', 'RV')
-    AND TRY_CAST(trim(d.category_code, {WHITESPACE_SQL}) AS DECIMAL(38,9)) IN ({EASY_CODES_SQL})
-  UNION ALL
-  SELECT CAST(date_trunc('month', a.tx_date) AS DATE), 'card', c.category,
-         CASE WHEN a.sign = '-' THEN -a.amount ELSE a.amount END,
-         CASE WHEN a.sign = '-' THEN -1 ELSE 1 END
-  FROM card_tx a
-  LEFT JOIN categories c ON a.category_code = c.category_code
-  WHERE a.tx_date BETWEEN DATE '2024-01-01' AND DATE '2024-03-31'
-    AND TRY_CAST(a.merchant_code AS DECIMAL(38,9)) NOT IN ({EXCLUDED_MERCHANTS_SQL})
-    AND trim(a.invoice_type, {WHITESPACE_SQL}) IN ('COMPRAS', 'ANULACION DE COMPRAS', 'DEVOLUCION DE DINERO', 'ANULACION DEVOLUCION', 'CAMBIO')
-    AND a.category_code IN ({EASY_CODES_SQL})
-) s
-GROUP BY ALL
-"""
-
-USAGE_CODE_MIX_SQL = f"""
-SELECT CAST(date_trunc('month', tx_date) AS DATE) AS month, TRY_CAST(tx_code AS DECIMAL(38,9)) AS code,
-       count(*) AS postings,
-       count(*) FILTER (WHERE {QUALIFYING_POSTING_SQL}) AS qualifying,
-       count(*) FILTER (WHERE TRY_CAST(tx_code AS DECIMAL(38,9)) = 139 AND (memo IS NULL
-         OR upper(memo) LIKE '%EMUNERAC%' OR upper(memo) LIKE '%ENSION%' OR upper(memo) LIKE '%SUELDO%'
-         OR upper(memo) LIKE '%HONORARIO%' OR upper(memo) LIKE '%LICENCIA%' OR upper(memo) LIKE '%ANTICIPO%'
-         OR upper(memo) LIKE '%REVISIO%')) AS keyword_dropped
-FROM account_tx WHERE is_reversal = 'N'
-GROUP BY ALL
-"""
 
 DEBT_CONCENTRATION_SQL = """
 SELECT snapshot_month, company, rows, debtors, amount,

@@ -14,11 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sum_by_key(t: DataFrame, keys: Sequence[str], value: str, out: str) -> DataFrame:
-    """Sum per key; an all-NULL group gives 0."""
-    return t.groupBy(*keys).agg(F.coalesce(F.sum(value), F.lit(0)).alias(out))
-
-
 def conditional_sums(
     t: DataFrame, keys: Sequence[str], by: str, value: str, pivots: Sequence[tuple[str, str]]
 ) -> DataFrame:
@@ -38,16 +33,3 @@ def signed_net(
     return t.groupBy(*keys).agg(
         F.sum(amount).cast("bigint").alias(amount_out), F.sum(count).cast("bigint").alias(count_out)
     )
-
-
-def active_month_mean(monthly: DataFrame, key: str, cols: Sequence[tuple[str, str]]) -> DataFrame:
-    """Mean of monthly totals over the months a key has rows (not over the whole span)."""
-    return monthly.groupBy(key).agg(*[F.avg(c).alias(out) for c, out in cols])
-
-
-def global_min_max(t: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row: the minimum and maximum of each column over the whole table."""
-    aggs = []
-    for c in cols:
-        aggs += [F.min(c).alias(f"{c}_min"), F.max(c).alias(f"{c}_max")]
-    return t.agg(*aggs)

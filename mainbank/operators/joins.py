@@ -1,97 +1,31 @@
 """Joins of the scoring job.
 
-Lookups are broadcast only after their size has been checked against a row
-bound; a lookup above the bound falls back to a shuffle join, where adaptive
-execution splits skewed partitions of the large side.
+No join here carries a size hint: Spark chooses between a broadcast and a
+shuffle from its own statistics, and adaptive execution corrects the choice
+at run time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mainbank.functions.scalars import NUMERIC, cast_safe, trim_ws
-
-# Largest lookup sent whole to every task: at most this many rows and about this many bytes.
-BROADCAST_MAX_ROWS = 1_000_000
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
-# Bytes assumed per value when estimating a row's width; text counts as 20 bytes, as Spark assumes.
-_WIDTH = {"string": 20, "decimal": 16, "bigint": 8, "double": 8, "timestamp": 8, "timestamp_ntz": 8}
-
-
-def estimated_row_bytes(df: DataFrame) -> int:
-    """Rough width of one row from its schema (4 bytes for anything not listed)."""
-    return sum(_WIDTH.get(f.dataType.simpleString().split("(")[0], 4) for f in df.schema.fields) + 8
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> DataFrame:
-    """`df` marked for broadcast when its size is proven small, else unchanged.
-
-    The count stops after the row bound plus one, so checking a large table
-    costs at most that many rows read; the byte bound applies the schema's
-    estimated row width to that count. Bounds default to the module's
-    `BROADCAST_MAX_ROWS` and `BROADCAST_MAX_BYTES`, read at call time.
-    """
-    rows_bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    bytes_bound = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
-    limit = min(rows_bound, bytes_bound // estimated_row_bytes(df))
-    n = df.limit(limit + 1).count()
-    return F.broadcast(df) if n <= limit else df
-
+from mainbank.functions.scalars import trim_ws
 
-def fits_broadcast(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> bool:
-    """Whether `df` is within the broadcast bounds (see `broadcast_if_small`)."""
-    rows_bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    bytes_bound = BROADCAST_MAX_BYTES if max_bytes is None else max_bytes
-    limit = min(rows_bound, bytes_bound // estimated_row_bytes(df))
-    return df.limit(limit + 1).count() <= limit
+# Shares into which the rows of one key are dealt by `join_salted`.
+SALTS = 16
 
 
-def join_splitting_hot_keys(
-    left: DataFrame, right: DataFrame, key: str, how: str = "inner", hot_share: float = 0.01
-) -> DataFrame:
-    """Equi-join on `key` that stays balanced when a few keys carry much of `left`.
-
-    A small `right` is simply broadcast. Otherwise the keys holding at least
-    `hot_share` of the left rows (so at most 1 / hot_share of them) are
-    found with one aggregate of the key column; their left rows join a
-    broadcast of their own right rows, and only the remaining rows shuffle.
-    No partition then holds a hot key's rows, whatever adaptive execution
-    does. NULL keys never match and stay on the shuffled side.
-    """
-    if how not in ("inner", "left"):
-        raise ValueError("only inner and left joins can be split by key")
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right), on=key, how=how)
-    counts = left.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    most = int(1 / hot_share)
-    # At most `most` rows reach the driver: the heaviest keys and the total.
-    top = counts.orderBy(F.col("_n").desc()).limit(most).collect()
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    hot = [r[key] for r in top if r["_n"] >= hot_share * total]
-    if not hot:
-        return left.join(right, on=key, how=how)
-    is_hot = F.col(key).isin(hot)
-    right_hot = right.where(is_hot)
-    hot_side = left.where(is_hot).join(broadcast_if_small(right_hot), on=key, how=how)
-    cold_side = left.where(~is_hot | F.col(key).isNull()).join(right.where(~is_hot), on=key, how=how)
-    return cold_side.unionByName(hot_side)
-
-
-def join_numeric_key(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, how: str = "inner"
-) -> DataFrame:
-    """Join on the numeric value of two text keys, so '007' matches '7'.
+def join_salted(left: DataFrame, right: DataFrame, key: str, spread: str) -> DataFrame:
+    """Inner join on `key` in which no task gets all `left` rows of a key.
 
-    Text that is not a number has no value and matches nothing.
+    The left rows of a key are dealt over `SALTS` shares by the hash of
+    their `spread` value, and every right row is repeated once per share.
+    Meant for a right side with few rows per key. NULL keys match nothing.
     """
-    lk, rk = "_lkey_num", "_rkey_num"
-    l2 = left.withColumn(lk, cast_safe(left_key, NUMERIC))
-    r2 = right.withColumn(rk, cast_safe(right_key, NUMERIC))
-    return l2.join(r2, l2[lk] == r2[rk], how).drop(lk, rk)
+    dealt = left.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int"))
+    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    return dealt.join(repeated, [key, "_salt"]).drop("_salt")
 
 
 def join_text_key(
@@ -103,13 +37,13 @@ def join_text_key(
     """
     fk, dk = "_fkey_text", "_dkey_text"
     f2 = fact.withColumn(fk, trim_ws(fact_key))
-    d2 = broadcast_if_small(dim.withColumn(dk, F.col(dim_key).cast("string")).drop(dim_key))
+    d2 = dim.withColumn(dk, F.col(dim_key).cast("string")).drop(dim_key)
     return f2.join(d2, f2[fk] == d2[dk], how).drop(fk, dk)
 
 
 def join_lookup(fact: DataFrame, dim: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Left lookup on a plain key; a miss gives NULL dimension columns."""
-    return fact.join(broadcast_if_small(dim), on=key, how=how)
+    return fact.join(dim, on=key, how=how)
 
 
 def membership_flag(
@@ -120,18 +54,7 @@ def membership_flag(
     A left join to the distinct members, so rows are neither added nor dropped.
     """
     m = members.select(F.col(member_key).alias("_member")).where(F.col("_member").isNotNull()).distinct()
-    m = broadcast_if_small(m.withColumn(flag, F.lit(True)))
+    m = m.withColumn(flag, F.lit(True))
     joined = t.join(m, key == m["_member"], "left").drop("_member")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
-
-def left_join_all(spine: DataFrame, features: Sequence[DataFrame], key: str) -> DataFrame:
-    """Left-joins each feature table onto the spine in turn.
-
-    All joins share the key, so the spine is shuffled once and every later
-    join reuses its partitioning.
-    """
-    out = spine
-    for f in features:
-        out = out.join(f, on=key, how="left")
-    return out

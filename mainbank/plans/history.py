@@ -15,9 +15,8 @@ is bounded by the length of the span, not by the data.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from mainbank.functions.scalars import NUMERIC, cast_safe
 from mainbank.plans import features as fx
 from mainbank.plans import scoring as sc
 from mainbank.schemas import FLAG_COLUMNS
+from mainbank.sources.storage import kept
 from mainbank.sources.tables import Inputs
 
 KEYS = ("period", "customer_id")
@@ -60,6 +60,7 @@ def holdings_loads_by_period(
 
 def holdings_by_period(holdings: DataFrame, first: dt.date, last: dt.date, cfg: PrimacyConfig = DEFAULT_CONFIG) -> DataFrame:
     """The scored population of every period, with its derived flags."""
+    holdings = holdings.where(F.col("load_date").between(F.lit(first), F.lit(month_end(last))))
     loads = holdings_loads_by_period(holdings, first, last, cfg.run_day, cfg.holdings_max_age_days)
     # One row per period: bounded by the span, so it is always broadcast.
     rows = holdings.join(F.broadcast(loads), on="load_date", how="inner")
@@ -118,6 +119,7 @@ def account_usage_by_period(
     per_period = per_account.where(F.col("_acct").isNotNull()).select(
         "_acct", "month", "postings", periods_of_month(F.col("month"), rules.months).alias("period")
     ).where(F.col("period").between(F.lit(first), F.lit(last)))
+    contracts = contracts.where(F.col("load_date").between(F.lit(add_months(first, 1 - rules.months)), F.lit(last)))
     loads = contract_loads_by_period(contracts, first, last, rules)
     owners = (
         contracts.join(F.broadcast(loads), on="load_date", how="inner")
@@ -200,17 +202,17 @@ def bounds_by_period(usage: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def checked_bounds_by_period(usage: DataFrame, payments: DataFrame) -> DataFrame:
-    """The bounds of every period (one row each), after failing on any zero range."""
-    bounds = bounds_by_period(usage, payments)
-    for row in bounds.collect():
-        for feature in ("account_tx", "payment_tx", "category"):
-            lo, hi = row[f"{feature}_min"], row[f"{feature}_max"]
-            if lo is not None and lo == hi:
-                raise sc.DegenerateRangeError(
-                    f"{feature} has a zero normalisation range in {row['period']} (min = max = {lo}); refusing to score"
-                )
-    return bounds
+def zero_ranges(bounds: DataFrame) -> dict[dt.date, str]:
+    """The periods that cannot be normalised, with the feature whose minimum is its maximum.
+
+    bounds has one row per period.
+    """
+    return {
+        row["period"]: feature
+        for row in bounds.collect()
+        for feature in ("account_tx", "payment_tx", "category")
+        if row[f"{feature}_min"] is not None and row[f"{feature}_min"] == row[f"{feature}_max"]
+    }
 
 
 def _normalized(x: str, lo: str, hi: str) -> Column:
@@ -238,27 +240,15 @@ def history_matrix(hf: HistoryFeatures, bounds: DataFrame) -> DataFrame:
 
 def scored_history(
     inputs: Inputs, first: dt.date, last: dt.date, cfg: PrimacyConfig = DEFAULT_CONFIG
-) -> tuple[DataFrame, HistoryFeatures]:
-    """Published rows of every period from `first` to `last`; raises on a zero range before scoring.
+) -> tuple[DataFrame, dict[dt.date, str]]:
+    """Published rows of every period from `first` to `last` that can be scored, and those that cannot.
 
-    Usage and payments feed both the bounds and the matrix, so they are kept
-    (memory, then disk) and the events are read once; pass the returned
-    features to `release_history` once the rows are written.
+    Usage and payments feed both the bounds and the matrix, so they are
+    written once and the events are read once.
     """
     hf = history_features(inputs, first, last, cfg)
-    hf = HistoryFeatures(
-        hf.holdings, hf.system_debt, hf.own_debt,
-        hf.usage.persist(StorageLevel.MEMORY_AND_DISK), hf.payments.persist(StorageLevel.MEMORY_AND_DISK),
-        hf.income,
-    )
-    try:
-        bounds = checked_bounds_by_period(hf.usage, hf.payments)
-    except sc.DegenerateRangeError:
-        release_history(hf)
-        raise
-    return sc.conform_published(sc.scored_matrix(history_matrix(hf, bounds), cfg.scorecard)), hf
-
-
-def release_history(hf: HistoryFeatures) -> None:
-    hf.usage.unpersist()
-    hf.payments.unpersist()
+    hf = replace(hf, usage=kept(hf.usage, "usage"), payments=kept(hf.payments, "payments"))
+    bounds = kept(bounds_by_period(hf.usage, hf.payments), "bounds")
+    failed = zero_ranges(bounds)
+    rows = sc.conform_published(sc.scored_matrix(history_matrix(hf, bounds), cfg.scorecard))
+    return (rows.where(~F.col("period").isin(list(failed))) if failed else rows), failed

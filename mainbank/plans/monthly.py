@@ -19,9 +19,9 @@ from pyspark.sql.utils import AnalysisException
 
 from mainbank.config import DEFAULT_CONFIG, PrimacyConfig
 from mainbank.functions.dates import as_date, month_range, reporting_period
-from mainbank.plans.history import release_history, scored_history
-from mainbank.plans.scoring import published_rows, release_features
-from mainbank.schemas import EVENT_TABLES, INPUT_SCHEMAS, PUBLISHED_SCHEMA
+from mainbank.plans.history import scored_history
+from mainbank.plans.scoring import DegenerateRangeError, published_rows
+from mainbank.schemas import EVENT_TABLES, PUBLISHED_SCHEMA
 from mainbank.sources.published import (
     PublishedTable,
     create_published_table,
@@ -58,20 +58,13 @@ def monthly_run(
         if not table_exists(spark, table):
             return spark.createDataFrame([], PUBLISHED_SCHEMA)
         return read_published_periods(spark, table, period, period)
-    rows, fs = published_rows(inputs, run_date, cfg)
-    try:
-        replace_period(spark, table, rows, period)
-    finally:
-        release_features(fs)
+    replace_period(spark, table, published_rows(inputs, run_date, cfg), period)
     return read_published_periods(spark, table, period, period)
 
 
-def inputs_fingerprint(inputs: Inputs) -> str:
-    """Digest of the files behind every input, to tell whether a finished run is still current."""
-    files = []
-    for name in INPUT_SCHEMAS:
-        files += sorted(getattr(inputs, name).inputFiles())
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()
+def run_version(input_version: str | None, cfg: PrimacyConfig) -> str | None:
+    """Identifies what a run depends on: the caller's version of the inputs, and the configuration."""
+    return input_version and hashlib.sha256(f"{input_version}\n{cfg!r}".encode()).hexdigest()
 
 
 def _runs_path(table: PublishedTable) -> str:
@@ -87,41 +80,17 @@ def finished_runs(spark: SparkSession, table: PublishedTable) -> set[tuple[dt.da
     return {(r["run_date"], r["inputs"]) for r in rows}
 
 
-def record_run(spark: SparkSession, table: PublishedTable, run_date: dt.date, digest: str) -> None:
-    record_runs(spark, table, [run_date], digest)
-
-
 def record_runs(spark: SparkSession, table: PublishedTable, run_dates: list[dt.date], digest: str) -> None:
     """Marks runs as finished on `table` (one small row per run, written together)."""
     marker = spark.createDataFrame([(d, reporting_period(d), digest) for d in run_dates], _RUN_SCHEMA)
     marker.coalesce(1).write.mode("append").json(_runs_path(table))
 
 
-def backfill(
-    spark: SparkSession,
-    inputs: Inputs,
-    run_dates: list[dt.date],
-    table: PublishedTable,
-    cfg: PrimacyConfig = DEFAULT_CONFIG,
-    resume: bool = True,
-) -> DataFrame:
-    """Runs the monthly job for each run date in turn; returns every partition.
-
-    Each run replaces only its own partition, so the order of the runs does
-    not matter and a rerun never duplicates a period. Each finished run is
-    recorded on the table with a digest of its input files; a restarted
-    backfill skips the runs already finished over the same inputs.
-    """
-    create_published_table(spark, table)
-    digest = inputs_fingerprint(inputs)
-    done = finished_runs(spark, table) if resume else set()
-    for run_date in map(as_date, run_dates):
-        if (run_date, digest) in done:
-            continue
-        monthly_run(spark, inputs, run_date, table, cfg)
-        record_run(spark, table, run_date, digest)
-    spark.catalog.refreshTable(table.name)
-    return spark.table(table.name).select(*PUBLISHED_SCHEMA.fieldNames())
+def _fail_on(failed: dict[dt.date, str], periods: list[dt.date]) -> None:
+    """Raises for the periods that were asked for but could not be scored."""
+    named = [f"{period} ({failed[period]})" for period in periods if period in failed]
+    if named:
+        raise DegenerateRangeError("zero normalisation range, not published: " + ", ".join(named))
 
 
 def backfill_in_one_pass(
@@ -130,28 +99,30 @@ def backfill_in_one_pass(
     run_dates: list[dt.date],
     table: PublishedTable,
     cfg: PrimacyConfig = DEFAULT_CONFIG,
-    resume: bool = True,
+    input_version: str | None = None,
 ) -> DataFrame:
-    """The same table as `backfill`, with every pending period scored in one plan and published in one write.
-
-    Run dates off the run day do nothing, as in the monthly run. Finished
-    runs are recorded together after the write; a restart skips them and a
-    run that stopped before recording simply redoes its periods.
+    """Publishes the period of every run date as its monthly run would, in one plan and one write.
+
+    `input_version` names the state of the inputs, such as a snapshot id or
+    a load number. Runs that finished with the same version and
+    configuration are skipped, so a restart goes on where it stopped;
+    without a version every run is done anew. Run dates off the run day do
+    nothing. A period with a zero normalisation range keeps what the table
+    held and is named in the error raised after the others are published.
     """
     create_published_table(spark, table)
-    digest = inputs_fingerprint(inputs)
-    done = finished_runs(spark, table) if resume else set()
+    digest = run_version(input_version, cfg)
+    done = finished_runs(spark, table) if digest else set()
     pending = sorted({
         d for d in map(as_date, run_dates) if d.day == cfg.run_day and (d, digest) not in done
     })
     if pending:
         periods = [reporting_period(d) for d in pending]
-        rows, hf = scored_history(inputs, min(periods), max(periods), cfg)
-        try:
-            replace_periods(spark, table, rows, periods)
-        finally:
-            release_history(hf)
-        record_runs(spark, table, pending, digest)
+        rows, failed = scored_history(inputs, min(periods), max(periods), cfg)
+        replace_periods(spark, table, rows, [p for p in periods if p not in failed])
+        if digest:
+            record_runs(spark, table, [d for d in pending if reporting_period(d) not in failed], digest)
+        _fail_on(failed, periods)
     spark.catalog.refreshTable(table.name)
     return spark.table(table.name).select(*PUBLISHED_SCHEMA.fieldNames())
 
@@ -168,16 +139,15 @@ def publish_history(
 
     Each partition ends as the monthly run for that period would leave it
     (a period without a holdings load ends empty). The whole result is
-    staged before the table changes, so a failure, for example a zero
-    normalisation range in any period, leaves the table as it was; a rerun
-    gives the same table. Returns the partitions from `first` to `last`.
+    staged before the table changes. A period with a zero normalisation
+    range keeps what the table held and fails the call after the others are
+    published; a rerun gives the same table. Returns the partitions from `first` to `last`.
     """
     first, last = as_date(first), as_date(last)
-    rows, hf = scored_history(inputs, first, last, cfg)
-    try:
-        replace_periods(spark, table, rows, month_range(first, last))
-    finally:
-        release_history(hf)
+    periods = month_range(first, last)
+    rows, failed = scored_history(inputs, first, last, cfg)
+    replace_periods(spark, table, rows, [p for p in periods if p not in failed])
+    _fail_on(failed, periods)
     return read_published_periods(spark, table, first, last)
 
 

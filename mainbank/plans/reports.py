@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from mainbank.config import DEFAULT_CONFIG, DebtRules, Scorecard, SegmentRules, SpendRules, UsageRules
 from mainbank.functions.dates import month_bucket, reporting_period
 from mainbank.functions.scalars import NUMERIC, bucket_by_thresholds, cast_safe, contains_any_upper, trim_ws
-from mainbank.operators.joins import broadcast_if_small
 from mainbank.operators.ranking import top_k_with_ties
 from mainbank.operators.snapshots import trailing_months
 from mainbank.plans import features as fx
@@ -100,14 +99,14 @@ def source_validation_report(inputs: Inputs, rules: SpendRules = DEFAULT_CONFIG.
     )
 
     codes = inputs.categories.select("category_code").distinct()
-    text_codes = broadcast_if_small(codes.select(F.col("category_code").cast("string").alias("_code_text")))
+    text_codes = codes.select(F.col("category_code").cast("string").alias("_code_text"))
     per_text = inputs.debit_tx.groupBy(trim_ws("category_code").alias("_text")).agg(F.count(F.lit(1)).alias("_n"))
     debit_unmatched = per_text.join(text_codes, F.col("_text") == F.col("_code_text"), "left").agg(
         F.coalesce(F.sum(F.when(F.col("_code_text").isNull(), F.col("_n"))), F.lit(0)).alias("unmatched_category")
     )
     debit_own = inputs.debit_tx.agg(repeated.alias("repeated_delivery"))
 
-    num_codes = broadcast_if_small(codes.select(F.col("category_code").alias("_code")))
+    num_codes = codes.select(F.col("category_code").alias("_code"))
     per_code = inputs.card_tx.groupBy("category_code").agg(F.count(F.lit(1)).alias("_n"))
     card_unmatched = per_code.join(num_codes, F.col("category_code") == F.col("_code"), "left").agg(
         F.coalesce(F.sum(F.when(F.col("_code").isNull(), F.col("_n"))), F.lit(0)).alias("unmatched_category")

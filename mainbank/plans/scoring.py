@@ -10,9 +10,8 @@ row is scored: a zero range fails the job before anything is written.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from mainbank.functions.dates import reporting_period
 from mainbank.functions.scalars import bucket_by_thresholds, sum_of, weighted_sum, zero_if_null
 from mainbank.plans import features as fx
 from mainbank.schemas import FLAG_COLUMNS, PUBLISHED_COLUMNS
+from mainbank.sources.storage import kept
 from mainbank.sources.tables import Inputs
 
 MATRIX_COLUMNS: tuple[str, ...] = (
@@ -158,25 +158,15 @@ def feature_matrix(
     })
 
 
-def persist_features(fs: FeatureSet) -> FeatureSet:
-    """Keeps the two features that feed both the bounds and the join (recomputable if lost)."""
-    return FeatureSet(
-        fs.holdings, fs.system_debt, fs.own_debt,
-        fs.usage.persist(StorageLevel.MEMORY_AND_DISK), fs.payments.persist(StorageLevel.MEMORY_AND_DISK),
-        fs.income,
-    )
-
+def matrix_for(inputs: Inputs, run_date: dt.date, cfg: PrimacyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Feature matrix of a run date; raises DegenerateRangeError before any row is scored.
 
-def release_features(fs: FeatureSet) -> None:
-    fs.usage.unpersist()
-    fs.payments.unpersist()
-
-
-def matrix_for(inputs: Inputs, run_date: dt.date, cfg: PrimacyConfig = DEFAULT_CONFIG) -> tuple[DataFrame, FeatureSet]:
-    """Feature matrix of a run date; raises DegenerateRangeError before any row is scored."""
-    fs = persist_features(build_features(inputs, run_date, cfg))
-    bounds = checked_bounds(fs.usage, fs.payments)
-    return feature_matrix(fs, run_date, bounds, cfg), fs
+    Usage and payments feed both the bounds and the matrix, so they are
+    written once and read twice.
+    """
+    fs = build_features(inputs, run_date, cfg)
+    fs = replace(fs, usage=kept(fs.usage, "usage"), payments=kept(fs.payments, "payments"))
+    return feature_matrix(fs, run_date, checked_bounds(fs.usage, fs.payments), cfg)
 
 
 # ---------------------------------------------------------------- scorecard
@@ -239,6 +229,5 @@ def conform_published(scored: DataFrame) -> DataFrame:
     return scored.select(*[F.col(n).cast(t).alias(n) for n, t, _ in PUBLISHED_COLUMNS])
 
 
-def published_rows(inputs: Inputs, run_date: dt.date, cfg: PrimacyConfig = DEFAULT_CONFIG) -> tuple[DataFrame, FeatureSet]:
-    matrix, fs = matrix_for(inputs, run_date, cfg)
-    return conform_published(scored_matrix(matrix, cfg.scorecard)), fs
+def published_rows(inputs: Inputs, run_date: dt.date, cfg: PrimacyConfig = DEFAULT_CONFIG) -> DataFrame:
+    return conform_published(scored_matrix(matrix_for(inputs, run_date, cfg), cfg.scorecard))

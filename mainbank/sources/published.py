@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 
 from mainbank.functions.dates import as_date
 from mainbank.schemas import PUBLISHED_COLUMNS, PUBLISHED_NAMES, PUBLISHED_TABLE_COMMENT
-from mainbank.sources.storage import remove_own_folder
+from mainbank.sources.storage import folder_exists, remove_own_folder
 
 PARTITION_COLUMN = "period"
 DATA_COLUMNS = tuple(n for n in PUBLISHED_NAMES if n != PARTITION_COLUMN)
@@ -63,7 +63,13 @@ def _sql_text(s: str) -> str:
 
 
 def create_published_table(spark: SparkSession, table: PublishedTable) -> None:
-    """Creates the table if absent: declared columns with descriptions, partitioned by period."""
+    """Creates the table if absent: declared columns with descriptions, partitioned by period.
+
+    Periods that already lie in its folder are registered, so a new session
+    with an empty catalog sees all that earlier ones published.
+    """
+    if table_exists(spark, table):
+        return
     cols = ",\n  ".join(
         f"`{n}` {t.simpleString()} COMMENT '{_sql_text(c)}'" for n, t, c in PUBLISHED_COLUMNS
     )
@@ -72,6 +78,8 @@ def create_published_table(spark: SparkSession, table: PublishedTable) -> None:
         f"PARTITIONED BY ({PARTITION_COLUMN}) LOCATION '{_sql_text(table.location)}' "
         f"COMMENT '{_sql_text(PUBLISHED_TABLE_COMMENT)}'"
     )
+    if folder_exists(spark, table.location):
+        spark.catalog.recoverPartitions(table.name)
 
 
 def table_exists(spark: SparkSession, table: PublishedTable) -> bool:

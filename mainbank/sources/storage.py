@@ -9,8 +9,9 @@ session without that setting gets a fresh temporary folder of its own.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_ROOTS: dict[str, str] = {}
 
@@ -34,6 +35,22 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), *parts])
 
 
+def kept(table: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, written once under the shared work folder.
+
+    Reading them again needs no recomputation, survives lost executors and
+    leaves nothing in the session's cache.
+    """
+    folder = work_path(table.sparkSession, "kept", f"{purpose}-{uuid.uuid4().hex}")
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Deletes a folder this process created earlier in the same run (e.g. a staging copy)."""
     jvm = spark.sparkContext._jvm

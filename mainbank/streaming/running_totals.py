@@ -10,10 +10,9 @@ the highest batch. `compact` writes the current totals as a snapshot, so
 later reads start there and skip the batches it covers. A row is therefore counted once however often the query
 stops and restarts, and a late row simply updates its own month.
 
-No watermark is set by default: the keys are (channel, month, customer) and
+No watermark is set: the keys are (channel, month, customer) and
 (month, account), so the state is as large as the result and a row that
-arrives months late still updates its month. A caller that accepts dropping
-rows older than a bound can pass `late_bound`.
+arrives months late still updates its month.
 
 Streaming aggregation combines rows inside each task before the state
 shuffle, so a hot key (the clearing account) reaches the state store as one
@@ -232,13 +231,10 @@ def compact(spark: SparkSession, output: str, schema: T.StructType, keys: Sequen
 
 
 def run_to_completion(
-    totals: DataFrame, output: str, checkpoint: str, available_now: bool = True,
-    late_bound: tuple[str, str] | None = None,
+    totals: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Starts the aggregation in update mode into a changelog sink; with `available_now` it
     processes every file present and stops (the caller awaits it)."""
-    if late_bound is not None:
-        totals = totals.withWatermark(*late_bound)
     writer = (
         totals.writeStream.outputMode("update")
         .foreachBatch(ChangelogSink(output))

@@ -11,7 +11,7 @@ import datetime as dt
 import pytest
 
 from builders import TxIds, collect_by, inputs
-from mainbank.plans.scoring import published_rows, release_features
+from mainbank.plans.scoring import published_rows
 from mainbank.schemas import FLAG_COLUMNS, POLICY_COLUMNS
 
 RUN_DATE = dt.date(2024, 4, 4)
@@ -93,9 +93,8 @@ def scored(spark):
             {"snapshot_month": "2024-03-01", "customer_id": 4, "income": 20_000_000},
         ],
     )
-    rows, fs = published_rows(data, RUN_DATE)
+    rows = published_rows(data, RUN_DATE)
     out = {int(k): v for k, v in collect_by(rows, "customer_id").items()}
-    release_features(fs)
     return out
 
 

@@ -1,39 +1,17 @@
-"""Broadcasts happen only below a proven size."""
+"""Joins give the same rows however the rows of a key are spread."""
 
 from __future__ import annotations
 
-import pytest
+from mainbank.operators.joins import SALTS, join_salted
 
-from mainbank.operators.joins import broadcast_if_small, estimated_row_bytes
 
-
-def test_broadcast_only_below_the_bounds(spark):
-    df = spark.range(100).selectExpr("id", "CAST(id AS STRING) AS s")
-    assert estimated_row_bytes(df) == 8 + 20 + 8
-
-    def hinted(d):
-        return "broadcast" in d._jdf.queryExecution().analyzed().toString().lower()
-
-    assert hinted(broadcast_if_small(df))
-    assert not hinted(broadcast_if_small(df, max_rows=99))
-    assert not hinted(broadcast_if_small(df, max_bytes=36 * 99))
-    assert hinted(broadcast_if_small(df, max_bytes=36 * 100))
-
-
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_hot_keys_join_a_broadcast_of_their_own_rows(spark, monkeypatch, how):
-    from mainbank.operators import joins
-
-    # The right side is too big to broadcast; the hot key's two owner rows are not.
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 5)
+def test_rows_of_a_hot_key_are_dealt_over_several_tasks(spark):
     left_rows = [(1, i) for i in range(300)] + [(k, 1000 + k) for k in range(2, 60)] + [(None, 9), (999, 10)]
     right_rows = [(1, "a"), (1, "b")] + [(k, f"o{k}") for k in range(2, 60)] + [(None, "z")]
     left = spark.createDataFrame(left_rows, "k int, tx int")
     right = spark.createDataFrame(right_rows, "k int, owner string")
-    got = joins.join_splitting_hot_keys(left, right, "k", how=how)
-    plain = left.join(right, on="k", how=how)
-    assert sorted(map(tuple, got.select("k", "tx", "owner").collect()), key=str) == sorted(
-        map(tuple, plain.select("k", "tx", "owner").collect()), key=str
-    )
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan and "Union" in plan
+    got = join_salted(left, right, "k", spread="tx")
+    plain = left.join(right, on="k")
+    assert sorted(map(tuple, got.select("k", "tx", "owner").collect())) == sorted(map(tuple, plain.select("k", "tx", "owner").collect()))
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert "_salt" in plan and SALTS > 1

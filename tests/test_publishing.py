@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 import pytest
 
 from builders import TxIds, frame, inputs
+from mainbank.config import DEFAULT_CONFIG
 from mainbank.plans import monthly
 from mainbank.plans.scoring import DegenerateRangeError
 from mainbank.schemas import PUBLISHED_NAMES
@@ -110,17 +112,32 @@ def test_reads_need_both_bounds(spark, table):
         read_published_periods(spark, table, dt.date(2024, 3, 1), None)
 
 
-def test_backfill_order_does_not_matter_and_a_restart_skips_finished_runs(spark, tmp_path):
-    data = _inputs(spark, FEB_MAR)
+def test_a_restart_skips_only_runs_over_the_same_inputs_and_configuration(spark, table):
     runs = [dt.date(2024, 3, 4), dt.date(2024, 4, 4)]
-    forward = PublishedTable.at(str(tmp_path / "forward"))
-    backward = PublishedTable.at(str(tmp_path / "backward"))
-    a = sorted(tuple(r) for r in monthly.backfill(spark, data, runs, forward).collect())
-    b = sorted(tuple(r) for r in monthly.backfill(spark, data, runs[::-1], backward).collect())
-    assert a == b and len(a) == 5
-    assert len(monthly.finished_runs(spark, forward)) == 2
-    again = sorted(tuple(r) for r in monthly.backfill(spark, data, runs, forward).collect())
-    assert again == a
+    backfill = monthly.backfill_in_one_pass
+    first = sorted(map(tuple, backfill(spark, _inputs(spark, FEB_MAR), runs, table, input_version="load 1").collect()))
+    assert len(first) == 5 and len(monthly.finished_runs(spark, table)) == 2
+    # The inputs now say something else, as after a rewritten file; with the same version nothing is redone.
+    other = _inputs(spark, {"2024-02": {1: (3, 2), 2: (6, 4)}, "2024-03": {7: (2, 1), 8: (8, 5)}})
+    assert sorted(map(tuple, backfill(spark, other, runs, table, input_version="load 1").collect())) == first
+    again = backfill(spark, other, runs, table, input_version="load 2").collect()
+    assert {r["customer_id"] for r in again if r["period"] == dt.date(2024, 3, 1)} == {7, 8}
+    changed = replace(DEFAULT_CONFIG, scorecard=replace(DEFAULT_CONFIG.scorecard, debt_weight=1))
+    assert monthly.run_version("load 2", changed) != monthly.run_version("load 2", DEFAULT_CONFIG)
+    backfill(spark, other, runs, table, changed, input_version="load 2")
+    assert len(monthly.finished_runs(spark, table)) == 6
+
+
+def test_a_new_session_sees_the_periods_in_the_tables_folder(spark, table):
+    monthly.monthly_run(spark, _inputs(spark, FEB_MAR), dt.date(2024, 3, 4), table)
+    feb = _period(spark, table, dt.date(2024, 2, 1))
+    # A catalog in memory forgets the table when its application ends; the files stay.
+    spark.sql(f"DROP TABLE `{table.name}`")
+    assert _period(spark, table, dt.date(2024, 2, 1)) == feb and feb
+    spark.sql(f"DROP TABLE `{table.name}`")
+    monthly.monthly_run(spark, _inputs(spark, FEB_MAR), dt.date(2024, 4, 4), table)
+    assert _period(spark, table, dt.date(2024, 2, 1)) == feb
+    assert _period(spark, table, dt.date(2024, 3, 1))
 
 
 def test_restatement_sees_late_rows_only_in_the_rerun(spark, tmp_path):
@@ -146,11 +163,12 @@ def test_one_pass_backfill_equals_one_run_per_period(spark, tmp_path):
     runs = [dt.date(2024, 3, 4), dt.date(2024, 4, 4), dt.date(2024, 5, 4), dt.date(2024, 5, 5)]
     one_by_one = PublishedTable.at(str(tmp_path / "one_by_one"))
     together = PublishedTable.at(str(tmp_path / "together"))
-    a = sorted(tuple(r) for r in monthly.backfill(spark, data, runs, one_by_one).collect())
-    b = sorted(tuple(r) for r in monthly.backfill_in_one_pass(spark, data, runs, together).collect())
+    for run in runs:
+        monthly.monthly_run(spark, data, run, one_by_one)
+    first, last = dt.date(2024, 2, 1), dt.date(2024, 4, 1)
+    a = sorted(map(tuple, read_published_periods(spark, one_by_one, first, last).collect()))
+    b = sorted(map(tuple, monthly.backfill_in_one_pass(spark, data, runs, together).collect()))
     assert a == b and len(a) == 8
-    assert len(monthly.finished_runs(spark, together)) == 3
-    assert sorted(tuple(r) for r in monthly.backfill_in_one_pass(spark, data, runs, together).collect()) == b
 
 
 def test_one_pass_history_empties_periods_without_a_load_and_keeps_others(spark, table):
@@ -165,11 +183,12 @@ def test_one_pass_history_empties_periods_without_a_load_and_keeps_others(spark,
     assert _period(spark, table, dt.date(2024, 2, 1)) == feb
 
 
-def test_one_pass_history_fails_whole_on_a_zero_range(spark, table):
-    data = _inputs(spark, FEB_MAR)
-    monthly.publish_history(spark, data, dt.date(2024, 2, 1), dt.date(2024, 3, 1), table)
-    before = _period(spark, table, dt.date(2024, 2, 1)) + _period(spark, table, dt.date(2024, 3, 1))
-    flat = _inputs(spark, {"2024-02": {1: (5, 2), 2: (5, 4)}, "2024-03": {1: (5, 2), 2: (5, 4)}})
-    with pytest.raises(DegenerateRangeError):
-        monthly.publish_history(spark, flat, dt.date(2024, 2, 1), dt.date(2024, 3, 1), table)
-    assert _period(spark, table, dt.date(2024, 2, 1)) + _period(spark, table, dt.date(2024, 3, 1)) == before
+def test_a_period_with_a_zero_range_fails_alone(spark, table):
+    monthly.publish_history(spark, _inputs(spark, FEB_MAR), dt.date(2024, 2, 1), dt.date(2024, 3, 1), table)
+    before = _period(spark, table, dt.date(2024, 2, 1))
+    # In February every customer has the same usage; over both months they differ.
+    mixed = _inputs(spark, {"2024-02": {1: (5, 2), 2: (5, 4)}, "2024-03": {1: (5, 2), 2: (9, 4), 3: (7, 1)}})
+    with pytest.raises(DegenerateRangeError, match="2024-02-01"):
+        monthly.publish_history(spark, mixed, dt.date(2024, 2, 1), dt.date(2024, 3, 1), table)
+    assert _period(spark, table, dt.date(2024, 2, 1)) == before
+    assert len(_period(spark, table, dt.date(2024, 3, 1))) == 3

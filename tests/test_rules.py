@@ -297,9 +297,8 @@ def test_missing_features_are_zero_not_normalised(spark):
         contracts=contracts,
         account_tx=[_posting(tx) for _ in range(10)] + [_posting(tx, account="2") for _ in range(4)],
     )
-    matrix, fs = sc.matrix_for(data, RUN)
+    matrix = sc.matrix_for(data, RUN)
     got = {r["customer_id"]: r["account_tx_norm"] for r in matrix.collect()}
-    sc.release_features(fs)
     assert got == {7: 1.0, 8: 0.0, 9: 0.0}
 
 
@@ -322,9 +321,8 @@ def test_conflicting_rows_give_several_rows_and_copies_collapse(spark):
                    {"account_no": "2", "load_date": "2024-03-01", "customer_id": 2}],
         account_tx=[_posting(tx) for _ in range(5)] + [_posting(tx, account="2")],
     )
-    matrix, fs = sc.matrix_for(data, RUN)
+    matrix = sc.matrix_for(data, RUN)
     got = sorted((r["checking"], r["income"]) for r in matrix.collect())
-    sc.release_features(fs)
     assert got == [(0, 200_000.0), (0, 300_000.0), (1, 200_000.0), (1, 300_000.0)]
 
 
@@ -365,9 +363,8 @@ def test_unknown_online_payer_is_not_scored_but_sets_the_bounds(spark):
         account_tx=[_posting(tx) for _ in range(6)] + [_posting(tx, account="2") for _ in range(2)],
         online_tx=online,
     )
-    matrix, fs = sc.matrix_for(data, RUN)
+    matrix = sc.matrix_for(data, RUN)
     got = {r["customer_id"]: r["payment_tx_norm"] for r in matrix.collect()}
-    sc.release_features(fs)
     # Bounds 1..5 come from the unknown payer (1) and customer 7 (5).
     assert got == {7: 1.0, 8: 0.0}
 

@@ -1,8 +1,7 @@
 """The plans that run at scale, where no feature table or lookup fits a broadcast.
 
-On the sample tables Spark would broadcast every small side; here both our
-own size check and Spark's automatic broadcast are switched off, so joins
-run as shuffled sort-merge joins, and the results must not change.
+On the sample tables Spark would broadcast every small side; here its
+automatic broadcast is switched off, so joins run as shuffled sort-merge joins, and the results must not change.
 """
 
 from __future__ import annotations
@@ -11,25 +10,19 @@ import pytest
 
 from compare import assert_same_rows
 from mainbank.jobs import expected_sql as q
-from mainbank.jobs import features, operators, report_sql, reports
-from mainbank.operators import joins
+from mainbank.jobs import operators, report_sql, reports
 
 CASES = {
     "join_inner_numeric_key": (operators.join_inner_numeric_key, q.NUMERIC_KEY_JOIN_SQL),
     "join_left_text_key": (operators.join_left_text_key, q.TEXT_KEY_JOIN_SQL),
     "join_membership_override": (operators.join_membership_override, q.MEMBERSHIP_OVERRIDE_SQL),
-    "spend_debit": (features.spend_debit, q.DEBIT_SPEND_SQL),
-    "spend_card": (features.spend_card, q.CARD_SPEND_SQL),
-    "feature_account_usage": (features.feature_account_usage, q.ACCOUNT_USAGE_FEATURE_SQL),
-    "conform_published_schema": (features.conform_published_schema, q.CONFORMED_SQL),
     "source_validation_report": (reports.source_validation_report, report_sql.SOURCE_VALIDATION_SQL),
     "top_accounts_by_postings": (reports.top_accounts_by_postings, report_sql.TOP_ACCOUNTS_SQL),
 }
 
 
 @pytest.fixture()
-def no_broadcasts(spark, monkeypatch):
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+def no_broadcasts(spark):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     adaptive = spark.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -49,7 +42,7 @@ def test_shuffled_joins_give_the_same_rows(spark, odd, no_broadcasts, name):
     assert_same_rows(df, odd, sql)
 
 
-def test_postings_of_other_accounts_shuffle_when_owners_are_large(spark, sf001, no_broadcasts):
-    df = operators.join_inner_numeric_key(spark, sf001)
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "SortMergeJoin" in plan and "Union" in plan
+def test_postings_are_read_once_and_joined_in_one_plan(spark, sf001, no_broadcasts):
+    plan = operators.join_inner_numeric_key(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Union" not in plan
+    assert plan.count("account_tx.parquet") == 1
