@@ -85,10 +85,10 @@ def _posterior(groups: DataFrame, level: str, prior: Column) -> DataFrame:
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """(host, bad_share, lower_bound) of each host in outcomes (url, bad): the posterior mean and bound.
 
-    bad is 0 or 1; rows without it are left out.
+    bad is 0 or 1; rows without it or without a host are left out.
     """
     add = (F.count("*").alias("pages"), F.sum("bad").cast("double").alias("bad"))
-    hosts = kept(with_parts(outcomes.filter("bad is not null")).groupBy("suffix", "domain", "host").agg(*add), "host-outcomes")
+    hosts = kept(with_parts(outcomes.filter("bad is not null")).filter("host != ''").groupBy("suffix", "domain", "host").agg(*add), "host-outcomes")
     add = (F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
     domains, suffixes = hosts.groupBy("suffix", "domain").agg(*add), hosts.groupBy("suffix").agg(*add)
     total = hosts.agg(*add).first()
