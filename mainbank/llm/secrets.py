@@ -14,8 +14,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: A word before the candidate, an assignment, the candidate, and a word after it.
-CANDIDATE = r"""(?:([^\s"'=:]+)\s*([=:]*)\s*)?["']?\b((?=[A-Za-z_\-/+]*[0-9])[A-Za-z0-9_\-/+@.]{16,})(=*["']?)(?:\s+(\S+))?"""
+from mainbank.llm.tables import kept
+
+#: Characters that keys are made of, and the fewest of them in a candidate.
+KEY_CHARS = r"[A-Za-z0-9_\-/+@.]"
+MIN_LENGTH = 16
 #: Parts of words that random strings rarely hold.
 WORD_PARTS = (
     "about after again also and are but com example file for from has have http image index info into its local mail name net not one org other page "
@@ -36,12 +39,35 @@ def _one_of(word: Column, words: tuple[str, ...]) -> Column:
 def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
     """(doc_id, finding, path, before, after and the features) per candidate in every whole text.
 
-    A string that occurs several times gives several rows. path_col names the column that says where
+    The table is written to the shared folder, since training and judging both read it. A string that
+    occurs several times gives several rows. path_col names the column that says where
     a text lies; null paths count as harmful as any.
     """
-    found = docs.select("doc_id", F.col(path_col).cast("string").alias("path"), F.explode(F.regexp_extract_all("text", F.lit(CANDIDATE), F.lit(0))).alias("place"))
-    part = lambda group: F.regexp_extract("place", CANDIDATE, group)
-    found = found.select("doc_id", "path", part(1).alias("before"), part(2).alias("sign"), part(3).alias("finding"), part(4).alias("quote"), part(5).alias("after"))
+    words = F.split("text", r"\s+")
+    # Most words are short, so only a few are looked at closely and keep their neighbours.
+    near = lambda place: F.coalesce(F.get("words", place), F.lit(""))
+    long_words = F.filter(
+        F.transform(
+            "words",
+            lambda word, i: F.when(
+                (F.length(word) >= MIN_LENGTH) & word.rlike("[0-9]"),
+                F.struct(F.concat_ws(" ", near(i - 2), near(i - 1), F.lit("")).alias("lead"), word.alias("word"), near(i + 1).alias("after")),
+            ),
+        ),
+        lambda place: place.isNotNull(),
+    )
+    found = docs.select("doc_id", F.col(path_col).cast("string").alias("path"), words.alias("words"))
+    found = found.select("doc_id", "path", F.explode(long_words).alias("place")).select("doc_id", "path", "place.*")
+    runs = F.regexp_extract_all("word", F.lit(f"{KEY_CHARS}{{{MIN_LENGTH},}}"), F.lit(0))
+    found = found.withColumn("finding", F.explode(runs)).filter(F.col("finding").rlike("[0-9]"))
+    found = found.withColumn("lead", F.expr("concat(lead, substring_index(word, finding, 1))"))
+    found = found.withColumns(
+        {
+            "before": F.regexp_extract("lead", r"""([^\s"'=:]+)[\s=:]*["']?$""", 1),
+            "sign": F.regexp_extract("lead", r"""([=:])\s*["']?$""", 1),
+            "quote": F.regexp_extract("lead", r"""(["'])$""", 1),
+        }
+    )
     text = F.lower("finding")
     length = F.length("finding")
     changes = F.regexp_count("finding", F.lit(r"(?<=[a-z])[^a-z]|(?<=[A-Z])[^A-Z]|(?<=[0-9])[^0-9]|(?<=[^A-Za-z0-9])[A-Za-z0-9]"))
@@ -53,28 +79,29 @@ def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
         "mail": text.contains("@"),
         "harmless_path": F.coalesce(_one_of(F.col("path"), HARMLESS_PATHS), F.lit(False)),
         "assigned": F.col("sign") != "",
-        "quoted": F.col("quote").rlike("[\"']"),
+        "quoted": F.col("quote") != "",
         "secret_before": _one_of(F.col("before"), SECRET_WORDS),
         "harmless_before": _one_of(F.col("before"), HARMLESS_WORDS),
         "harmless_after": _one_of(F.col("after"), HARMLESS_WORDS),
     }
-    return found.select("doc_id", "finding", "path", "before", "after", *(value.cast("double").alias(name) for name, value in number.items()))
+    features = (value.cast("double").alias(name) for name, value in number.items())
+    return kept(found.select("doc_id", "finding", "path", "before", "after", *features), "secret-candidates")
 
 
 def _assembled(findings: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(findings)
 
 
-def fit(labelled: DataFrame, trees: int = 40, seed: int = 7) -> RandomForestClassificationModel | None:
+def fit(labelled: DataFrame, trees: int = 20, seed: int = 7) -> RandomForestClassificationModel | None:
     """Learns from candidates with a column real (1 secret, 0 false positive); FIT_ROWS at most.
 
     None without labelled findings of both kinds.
     """
     known = labelled.filter("real is not null").withColumn("real", F.col("real").cast("double"))
-    sample = known.orderBy(F.xxhash64("doc_id", "finding"), "doc_id", "finding").limit(FIT_ROWS)
+    sample = kept(known.orderBy(F.xxhash64("doc_id", "finding"), "doc_id", "finding").limit(FIT_ROWS), "labelled-findings")
     if sample.select("real").distinct().count() < 2:
         return None
-    forest = RandomForestClassifier(labelCol="real", featuresCol="features", numTrees=trees, maxDepth=8, seed=seed)
+    forest = RandomForestClassifier(labelCol="real", featuresCol="features", numTrees=trees, maxDepth=6, seed=seed)
     return forest.fit(_assembled(sample).select("features", "real"))
 
 
