@@ -9,8 +9,10 @@ hold a link are computed:
 2. Rows of sizes a and b that link differ so little that they share a column among the first
    a - ceil(0.8 a) + 1 of each, whatever the common order of columns (`_leading_columns`). The
    order puts rare columns first, so that boilerplate in many documents brings few together.
-3. Each such column names its smallest row as hub. Every pair that shares the column is then
-   found among the rows of that hub, so the number of rows grows with the columns, not the pairs.
+3. The rows of such a column are put in order of size and cut wherever two neighbours differ too
+   much to link. Each run between cuts names its first row as hub. Every pair of the run is then
+   found among the rows of that hub, so the number of rows grows with the columns, not the pairs;
+   rows without a neighbour of like size drop out.
 4. `_product` multiplies the rows of a hub, a block of columns at a time. It adds up overlaps and
    discards a pair once its sizes rule out a link. Hubs with many rows are cut into square tiles.
 
@@ -119,9 +121,8 @@ def _common_columns(sets: DataFrame) -> _Common:
 
 
 def _leading_columns(sets: DataFrame, common: _Common) -> DataFrame:
-    """The columns of each row, rare ones first, among which it must meet a link.
+    """(set_id, size, column): the columns of each row, rare ones first, among which it must meet a link.
 
-    Rows (set_id, column), and for each set with any of those one row (set_id, columns) besides.
     Columns that are known to be in one row only are left out, since they meet nothing.
     """
     share, of = SIMILARITY
@@ -147,11 +148,20 @@ def _leading_columns(sets: DataFrame, common: _Common) -> DataFrame:
             chosen = order[place < np.repeat(sizes + (-share * sizes) // of + 1, sizes)]
             if known.complete:
                 chosen = chosen[rank[chosen] > 0]
-            ids, own = batch.column(0).to_numpy(), np.unique(owner[chosen])
-            yield from pa.table({"set_id": ids[owner[chosen]], "column": columns[chosen].astype(np.int64), "columns": pa.nulls(len(chosen), pa.binary())}).to_batches()
-            yield from pa.table({"set_id": ids[own], "column": pa.nulls(len(own), pa.int64()), "columns": batch.column(1).take(pa.array(own))}).to_batches()
+            of_row = owner[chosen]
+            yield from pa.table({"set_id": batch.column(0).to_numpy()[of_row], "size": sizes[of_row], "column": columns[chosen].astype(np.int64)}).to_batches()
 
-    return kept(map_batches(sets.select("set_id", "columns"), rows, "set_id long, column long, columns binary"), "leading-columns")
+    return kept(map_batches(sets.select("set_id", "columns"), rows, "set_id long, size long, column long"), "leading-columns")
+
+
+def _hub_members(leading: DataFrame) -> DataFrame:
+    """(hub, set_id): which rows meet under which hub, the hub itself left out."""
+    share, of = SIMILARITY
+    order = Window.partitionBy("column").orderBy("size", "set_id")
+    placed = leading.withColumn("before", F.lag("size").over(order))
+    first = F.when(F.col("before").isNull() | (of * F.col("before") < share * F.col("size")), F.col("set_id"))
+    placed = placed.withColumn("hub", F.last(first, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return placed.filter("hub != set_id").select("hub", "set_id").distinct()
 
 
 def _linked(overlap: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -213,10 +223,7 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def linked_sets(incidence: DataFrame) -> DataFrame:
     """(a, b): links between different sets, enough of them to reach all that any link joins."""
     sets = incidence.filter("columns is not null")
-    leading = _leading_columns(sets, _common_columns(sets))
-    hub = F.min("set_id").over(Window.partitionBy("column"))
-    members = leading.filter("column is not null").select("set_id", "column").withColumn("hub", hub).filter("hub != set_id").select("hub", "set_id").distinct()
-    members = kept(members, "hub-members")
+    members = kept(_hub_members(_leading_columns(sets, _common_columns(sets))), "hub-members")
     sizes = members.groupBy("hub").agg(F.ceil((F.count("*") + 1) / TILE_ROWS).alias("parts"))
     rows = members.unionAll(sizes.select("hub", F.col("hub").alias("set_id"))).join(sizes, "hub")
     part = F.pmod(F.xxhash64("set_id"), "parts")
@@ -225,7 +232,7 @@ def linked_sets(incidence: DataFrame) -> DataFrame:
         "set_id", F.xxhash64("hub", F.least("part", "other"), F.greatest("part", "other")).alias("tile")
     )
     wanted = tiles.select("set_id").distinct()
-    texts = leading.filter("columns is not null").select("set_id", "columns").join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.first("columns").alias("columns"))
+    texts = sets.select("set_id", "columns").join(wanted, "set_id", "left_semi").groupBy("set_id").agg(F.first("columns").alias("columns"))
     placed = tiles.join(texts, "set_id").repartition("tile").sortWithinPartitions("tile")
     return map_batches(placed.select("tile", "set_id", "columns"), _links, "a long, b long")
 
