@@ -67,6 +67,7 @@ class UsageRules:
     tx_codes: tuple[int, ...] = USAGE_TX_CODES
     keyword_code: int = 139
     excluded_keywords: tuple[str, ...] = USAGE_EXCLUDED_MEMO_KEYWORDS
+    salary_keywords: tuple[str, ...] = ("EMUNERAC", "SUELDO")
     not_reversal: str = "N"
     monthly_cap: float = 20.0
     months: int = 3

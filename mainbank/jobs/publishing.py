@@ -12,12 +12,14 @@ import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mainbank.functions.dates import DEFAULT_RUN_DATE, as_date, month_range, reporting_period, run_date_for
 from mainbank.jobs.features import FIRST_PERIOD, LAST_PERIOD
-from mainbank.plans import monthly
+from mainbank.plans import monthly, tiers
 from mainbank.plans import reports as rp
-from mainbank.plans.scoring import published_rows
+from mainbank.plans.history import scored_history
+from mainbank.plans.scoring import matrix_for, published_rows, score_total
 from mainbank.schemas import PUBLISHED_NAMES
 from mainbank.sources.published import PublishedTable, copy_published, read_published_periods as read_periods, replace_period
 from mainbank.sources.storage import work_path
@@ -114,7 +116,44 @@ def primacy_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return rp.primacy_by_segment(_history_rows(spark, data_dir))
 
 
+def customer_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per unbroken spell of a customer in a tier, for lookups by date."""
+    return tiers.tier_spells(_history_rows(spark, data_dir))
+
+
+def tier_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each score term gave before and after every change of tier."""
+    return tiers.tier_change_drivers(_history_rows(spark, data_dir), dt.date(2023, 11, 1), HISTORY_LAST)
+
+
+def score_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who would change tier if one weight moved by ten percent, per period and term."""
+    return tiers.score_sensitivity(_history_rows(spark, data_dir))
+
+
+def tier_drop_forecast(spark: SparkSession, data_dir: str, period: dt.date = dt.date(2024, 5, 1)) -> DataFrame:
+    """The chance that each customer falls to a lower tier in the month after `period`."""
+    return tiers.drop_forecast(_history_rows(spark, data_dir), period)
+
+
+def tier_upgrade_offers(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """The single products that would lift each customer to a higher tier."""
+    return tiers.upgrade_offers(score_total(matrix_for(Inputs.read(spark, data_dir), run_date)))
+
+
+def late_rows_score_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per period, customers whose tier changes once event rows loaded after the period's run are counted.
+
+    A period that cannot be scored with the late rows keeps its first result, so nothing changes.
+    """
+    inputs = Inputs.read(spark, data_dir)
+    first, _ = scored_history(inputs, HISTORY_FIRST, HISTORY_LAST, as_first_run=True)
+    final, failed = scored_history(inputs, HISTORY_FIRST, HISTORY_LAST)
+    return tiers.late_rows_impact(first.where(~F.col("period").isin(list(failed))) if failed else first, final)
+
+
 __all__ = [
+    "customer_tier_history", "late_rows_score_impact", "score_sensitivity", "tier_change_drivers", "tier_drop_forecast", "tier_upgrade_offers",
     "BACKFILL_RUN_DATES", "PUBLISHED_NAMES", "feature_drift_by_period", "monthly_primacy_run", "primacy_by_segment", "primacy_backfill", "primacy_restatement",
     "published_history", "read_published_periods", "replace_period_partition", "score_percentiles_approx",
     "tier_distribution", "tier_migration",

@@ -64,3 +64,8 @@ def usage_code_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def debt_concentration_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per month and reported company: direct consumer debt, debtors and share of the month's total."""
     return rp.debt_concentration_by_company(read_table(spark, data_dir, "own_debt"))
+
+
+def unrecorded_salary_accounts(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Customers who are paid a salary every month although the holdings record no salary deposit."""
+    return rp.unrecorded_salary_accounts(Inputs.read(spark, data_dir), run_date)

@@ -133,9 +133,9 @@ def contract_snapshot(contracts: DataFrame, run_date: dt.date, rules: UsageRules
     )
 
 
-def postings_per_account_month(account_tx: DataFrame) -> DataFrame:
+def postings_per_account_month(account_tx: DataFrame, *more_keys: str) -> DataFrame:
     """Posting count per stored account number and month (combined map-side)."""
-    return account_tx.groupBy("account_no", month_bucket("tx_date").alias("month")).agg(
+    return account_tx.groupBy("account_no", month_bucket("tx_date").alias("month"), *more_keys).agg(
         F.count(F.lit(1)).alias("postings")
     )
 
@@ -210,12 +210,13 @@ def _category_with_override(rules: SpendRules) -> F.Column:
 
 def debit_spend_rows(
     debit_tx: DataFrame, categories: DataFrame, merchants: DataFrame, rules: SpendRules = SpendRules(),
-    with_lookup: bool = False,
+    with_lookup: bool = False, carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Signed debit rows (month, customer_id, category, amount, tx_count), no date window.
 
     `with_lookup` adds the category found by the lookup before the override
     (`lookup_category`) and whether the override applied (`overridden`).
+    `carry` names columns of the source rows to keep.
     """
     rows = debit_tx.where(F.col("last_step").isin(*rules.debit_steps))
     rows = join_text_key(rows, categories.select("category_code", "category"), "category_code", "category_code")
@@ -229,6 +230,7 @@ def debit_spend_rows(
         F.when(rev, -F.col("amount")).otherwise(F.col("amount")).alias("amount"),
         F.when(rev, F.lit(-1)).otherwise(F.lit(1)).alias("tx_count"),
         *_lookup_columns(with_lookup),
+        *carry,
     )
 
 
@@ -241,7 +243,7 @@ def card_purchase_filter(rules: SpendRules = SpendRules()) -> F.Column:
 
 def card_spend_rows(
     card_tx: DataFrame, categories: DataFrame, merchants: DataFrame, rules: SpendRules = SpendRules(),
-    with_lookup: bool = False,
+    with_lookup: bool = False, carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Signed credit-card rows credited to the primary cardholder, no date window (see `debit_spend_rows`)."""
     rows = card_tx.where(card_purchase_filter(rules))
@@ -255,6 +257,7 @@ def card_spend_rows(
         F.when(neg, -F.col("amount")).otherwise(F.col("amount")).alias("amount"),
         F.when(neg, F.lit(-1)).otherwise(F.lit(1)).alias("tx_count"),
         *_lookup_columns(with_lookup),
+        *carry,
     )
 
 
@@ -285,7 +288,7 @@ def online_merchant_category(rules: SpendRules = SpendRules()) -> F.Column:
     return value_map("merchant_name", rules.online_categories, rules.online_default_category)
 
 
-def online_spend_rows(online_tx: DataFrame, rules: SpendRules = SpendRules()) -> DataFrame:
+def online_spend_rows(online_tx: DataFrame, rules: SpendRules = SpendRules(), carry: tuple[str, ...] = ()) -> DataFrame:
     """Signed online payment-button rows; the payer's document number is the customer id."""
     rows = online_tx.where(
         (F.col("response_code") == F.lit(rules.online_approved))
@@ -298,6 +301,7 @@ def online_spend_rows(online_tx: DataFrame, rules: SpendRules = SpendRules()) ->
         online_merchant_category(rules).alias("category"),
         online_signed_amount(rules).alias("amount"),
         online_signed_count(rules).alias("tx_count"),
+        *carry,
     )
 
 

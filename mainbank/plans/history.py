@@ -42,6 +42,12 @@ def run_date_of(period: Column, run_day: int) -> Column:
     return F.date_add(F.add_months(period, 1), run_day - 1)
 
 
+def first_seen(run_day: int) -> Column:
+    """The first period whose run sees an event row: the row's own month, or a later one if it was loaded late."""
+    loaded = F.date_sub(F.col("loaded_at").cast("date"), run_day - 1)
+    return F.when(F.col("loaded_at").isNotNull(), F.greatest(month_bucket("tx_date"), F.trunc(loaded, "month")))
+
+
 # ----------------------------------------------------------- snapshots
 
 def holdings_loads_by_period(
@@ -105,20 +111,24 @@ def income_by_period(income: DataFrame, first: dt.date, last: dt.date, rules: In
 # -------------------------------------------------------------- events
 
 def account_usage_by_period(
-    account_tx: DataFrame, contracts: DataFrame, first: dt.date, last: dt.date, rules: UsageRules = UsageRules()
+    account_tx: DataFrame, contracts: DataFrame, first: dt.date, last: dt.date, rules: UsageRules = UsageRules(),
+    run_day: int | None = None,
 ) -> DataFrame:
     """Average monthly account usage per period and customer, one pass over the postings.
 
     Postings are counted per account and month, each month's counts feed the
     periods whose window holds it, and each period pairs them with the
-    owners of its own contract load (with their number of copies).
+    owners of its own contract load (with their number of copies). With a
+    `run_day`, a period counts only the rows loaded before its run.
     """
     lo, hi = add_months(first, 1 - rules.months), month_end(last)
     tx = account_tx.where(F.col("tx_date").between(F.lit(lo), F.lit(hi)) & fx.qualifies_as_usage(rules))
-    per_account = fx.postings_per_account_month(tx).withColumn("_acct", cast_safe("account_no", NUMERIC))
+    seen = F.col("month") if run_day is None else F.col("seen")
+    per_account = fx.postings_per_account_month(tx) if run_day is None else fx.postings_per_account_month(tx.withColumn("seen", first_seen(run_day)), "seen")
+    per_account = per_account.withColumn("_acct", cast_safe("account_no", NUMERIC))
     per_period = per_account.where(F.col("_acct").isNotNull()).select(
-        "_acct", "month", "postings", periods_of_month(F.col("month"), rules.months).alias("period")
-    ).where(F.col("period").between(F.lit(first), F.lit(last)))
+        "_acct", "month", "postings", seen.alias("seen"), periods_of_month(F.col("month"), rules.months).alias("period")
+    ).where(F.col("period").between(F.lit(first), F.lit(last)) & (F.col("period") >= F.col("seen")))
     contracts = contracts.where(F.col("load_date").between(F.lit(add_months(first, 1 - rules.months)), F.lit(last)))
     loads = contract_loads_by_period(contracts, first, last, rules)
     owners = (
@@ -137,28 +147,38 @@ def account_usage_by_period(
 
 
 def payments_by_period(
-    src: fx.SpendSources, first: dt.date, last: dt.date, rules: SpendRules = SpendRules()
+    src: fx.SpendSources, first: dt.date, last: dt.date, rules: SpendRules = SpendRules(), run_day: int | None = None
 ) -> DataFrame:
     """Payment breadth, spend and count per period and customer.
 
     Each signed row is read once and reduced to its customer and month; only
     those monthly totals fan out to the periods whose window holds the
-    month, since a month's totals are the same in every such period.
+    month, since a month's totals are the same in every such period. With a
+    `run_day`, a period counts only the rows loaded before its run, so
+    totals per category and first period that sees them fan out instead.
     """
     lo, hi = add_months(first, 1 - rules.months), month_end(last)
 
     def window(t: DataFrame) -> DataFrame:
-        return t.where(F.col("tx_date").between(F.lit(lo), F.lit(hi)))
+        rows = t.where(F.col("tx_date").between(F.lit(lo), F.lit(hi)))
+        return rows if run_day is None else rows.withColumn("seen", first_seen(run_day))
 
+    def fanned_out(t: DataFrame) -> DataFrame:
+        return t.withColumn("period", periods_of_month(F.col("month"), rules.months)).where(
+            F.col("period").between(F.lit(first), F.lit(last))
+        )
+
+    carry = () if run_day is None else ("seen",)
     stacked = (
-        fx.debit_spend_rows(window(src.debit_tx), src.categories, src.merchants, rules)
-        .unionByName(fx.card_spend_rows(window(src.card_tx), src.categories, src.merchants, rules))
-        .unionByName(fx.online_spend_rows(window(src.online_tx), rules))
-    )
-    monthly = fx.monthly_payments(stacked)
-    per_period = monthly.withColumn("period", periods_of_month(F.col("month"), rules.months)).where(
-        F.col("period").between(F.lit(first), F.lit(last))
+        fx.debit_spend_rows(window(src.debit_tx), src.categories, src.merchants, rules, carry=carry)
+        .unionByName(fx.card_spend_rows(window(src.card_tx), src.categories, src.merchants, rules, carry=carry))
+        .unionByName(fx.online_spend_rows(window(src.online_tx), rules, carry))
     )
+    if run_day is None:
+        per_period = fanned_out(fx.monthly_payments(stacked))
+    else:
+        totals = stacked.groupBy("month", "customer_id", "category", "seen").agg(F.sum("amount").alias("amount"), F.sum("tx_count").alias("tx_count"))
+        per_period = fx.monthly_payments(fanned_out(totals).where("period >= seen"), keys=KEYS)
     out = fx.payments_average(per_period, rules, keys=KEYS)
     return out.select("period", "customer_id", "category_avg", "spend_avg", "payment_tx_avg")
 
@@ -175,14 +195,17 @@ class HistoryFeatures:
     income: DataFrame
 
 
-def history_features(inputs: Inputs, first: dt.date, last: dt.date, cfg: PrimacyConfig = DEFAULT_CONFIG) -> HistoryFeatures:
+def history_features(
+    inputs: Inputs, first: dt.date, last: dt.date, cfg: PrimacyConfig = DEFAULT_CONFIG, as_first_run: bool = False
+) -> HistoryFeatures:
+    run_day = cfg.run_day if as_first_run else None
     src = fx.SpendSources(inputs.debit_tx, inputs.card_tx, inputs.online_tx, inputs.categories, inputs.merchants)
     return HistoryFeatures(
         holdings=holdings_by_period(inputs.holdings, first, last, cfg),
         system_debt=system_debt_by_period(inputs.system_debt, first, last, cfg.debt),
         own_debt=own_debt_by_period(inputs.own_debt, first, last, cfg.debt),
-        usage=account_usage_by_period(inputs.account_tx, inputs.contracts, first, last, cfg.usage),
-        payments=payments_by_period(src, first, last, cfg.spend),
+        usage=account_usage_by_period(inputs.account_tx, inputs.contracts, first, last, cfg.usage, run_day),
+        payments=payments_by_period(src, first, last, cfg.spend, run_day),
         income=income_by_period(inputs.income, first, last, cfg.income),
     )
 
@@ -239,14 +262,15 @@ def history_matrix(hf: HistoryFeatures, bounds: DataFrame) -> DataFrame:
 
 
 def scored_history(
-    inputs: Inputs, first: dt.date, last: dt.date, cfg: PrimacyConfig = DEFAULT_CONFIG
+    inputs: Inputs, first: dt.date, last: dt.date, cfg: PrimacyConfig = DEFAULT_CONFIG, as_first_run: bool = False
 ) -> tuple[DataFrame, dict[dt.date, str]]:
     """Published rows of every period from `first` to `last` that can be scored, and those that cannot.
 
     Usage and payments feed both the bounds and the matrix, so they are
-    written once and the events are read once.
+    written once and the events are read once. With `as_first_run`, each
+    period is scored from the event rows loaded before its run date.
     """
-    hf = history_features(inputs, first, last, cfg)
+    hf = history_features(inputs, first, last, cfg, as_first_run)
     hf = replace(hf, usage=kept(hf.usage, "usage"), payments=kept(hf.payments, "payments"))
     bounds = kept(bounds_by_period(hf.usage, hf.payments), "bounds")
     failed = zero_ranges(bounds)

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainbank.config import DEFAULT_CONFIG, DebtRules, Scorecard, SegmentRules, SpendRules, UsageRules
+from mainbank.config import DEFAULT_CONFIG, DebtRules, PrimacyConfig, Scorecard, SegmentRules, SpendRules, UsageRules
 from mainbank.functions.dates import month_bucket, reporting_period
 from mainbank.functions.scalars import NUMERIC, bucket_by_thresholds, cast_safe, contains_any_upper, trim_ws
 from mainbank.operators.ranking import top_k_with_ties
@@ -254,6 +254,32 @@ def approx_monthly_active_payers(inputs: Inputs, relative_sd: float = 0.005) ->
     )
 
 
+def unrecorded_salary_accounts(inputs: Inputs, run_date: dt.date, cfg: PrimacyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Customers with a salary posting in every month of the window whose holdings record no salary deposit.
+
+    Postings are counted once however often they were delivered, and reduced to one row per account
+    and month before they meet the owners.
+    """
+    rules = cfg.usage
+    salary = (
+        (F.col("is_reversal") == F.lit(rules.not_reversal))
+        & (cast_safe("tx_code", NUMERIC) == F.lit(rules.keyword_code))
+        & contains_any_upper("memo", rules.salary_keywords)
+    )
+    postings = trailing_months(inputs.account_tx, "tx_date", reporting_period(run_date), rules.months).where(salary)
+    account = cast_safe("account_no", NUMERIC).alias("account")
+    monthly = postings.select("tx_id", account, "tx_date", "amount").dropDuplicates(["tx_id"]).groupBy("account", month_bucket("tx_date").alias("month")).agg(
+        F.count("*").alias("postings"), F.sum("amount").alias("amount"), F.max("tx_date").alias("last_date")
+    )
+    owners = fx.contract_snapshot(inputs.contracts, run_date, rules).where("customer_id is not null").select(account, "customer_id").distinct()
+    paid = monthly.join(owners, "account").groupBy("customer_id").agg(
+        F.sum("postings").alias("postings"), F.sum("amount").alias("amount"), F.max("last_date").alias("last_date"), F.count_distinct("month").alias("months")
+    )
+    recorded = fx.holdings_features(inputs.holdings, run_date, cfg).groupBy("customer_id").agg(F.max("salary_deposit").alias("recorded"))
+    unrecorded = recorded.where(F.coalesce("recorded", F.lit(0)) == 0).select("customer_id")
+    return paid.where(F.col("months") == rules.months).join(unrecorded, "customer_id").drop("months")
+
+
 # ------------------------------------------------------- published table
 
 def tier_distribution(published: DataFrame) -> DataFrame:
@@ -270,30 +296,26 @@ def customer_tiers(published: DataFrame) -> DataFrame:
     return published.groupBy("period", "customer_id").agg(F.max_by("tier", "primacy_score").alias("tier"))
 
 
-def tier_migration(published: DataFrame, first: dt.date, last: dt.date, absent: str = "NONE") -> DataFrame:
-    """Customers moving from each tier in P - 1 month to each tier in P, for P in [first, last].
+def tier_pairs(before: DataFrame, now: DataFrame, absent: str = "NONE") -> DataFrame:
+    """(period, customer_id, from_tier, to_tier) of customers in either table (period, customer_id, tier).
 
-    Each customer's tier in a month is stacked against the same customer's
-    tier shifted one month later, and one aggregation pairs them up; no
-    outer join is needed.
+    Both are stacked and one aggregation pairs them up; no outer join is needed.
     """
-    tiers = customer_tiers(published)
     null = F.lit(None).cast("string")
-    now = tiers.select("period", "customer_id", null.alias("from_tier"), F.col("tier").alias("to_tier"))
-    before = tiers.select(
-        F.add_months("period", 1).alias("period"), "customer_id", F.col("tier").alias("from_tier"), null.alias("to_tier")
+    stacked = before.select("period", "customer_id", F.col("tier").alias("from_tier"), null.alias("to_tier")).unionByName(
+        now.select("period", "customer_id", null.alias("from_tier"), F.col("tier").alias("to_tier"))
     )
-    pairs = (
-        now.unionByName(before)
-        .where(F.col("period").between(F.lit(first), F.lit(last)))
-        .groupBy("period", "customer_id")
-        .agg(F.max("from_tier").alias("from_tier"), F.max("to_tier").alias("to_tier"))
+    return stacked.groupBy("period", "customer_id").agg(
+        F.coalesce(F.max("from_tier"), F.lit(absent)).alias("from_tier"), F.coalesce(F.max("to_tier"), F.lit(absent)).alias("to_tier")
     )
-    return pairs.groupBy(
-        "period",
-        F.coalesce("from_tier", F.lit(absent)).alias("from_tier"),
-        F.coalesce("to_tier", F.lit(absent)).alias("to_tier"),
-    ).agg(F.count(F.lit(1)).alias("customers"))
+
+
+def tier_migration(published: DataFrame, first: dt.date, last: dt.date, absent: str = "NONE") -> DataFrame:
+    """Customers moving from each tier in P - 1 month to each tier in P, for P in [first, last]."""
+    tiers = customer_tiers(published)
+    pairs = tier_pairs(tiers.withColumn("period", F.add_months("period", 1)), tiers, absent)
+    pairs = pairs.where(F.col("period").between(F.lit(first), F.lit(last)))
+    return pairs.groupBy("period", "from_tier", "to_tier").agg(F.count(F.lit(1)).alias("customers"))
 
 
 def primacy_by_segment(

@@ -193,18 +193,29 @@ def score_components(matrix: DataFrame, sc: Scorecard = Scorecard()) -> DataFram
     })
 
 
-def primacy_score(sc: Scorecard = Scorecard()) -> F.Column:
-    """The overall score; terms are added in this order so results agree at tier boundaries."""
+def score_terms(sc: Scorecard = Scorecard()) -> list[tuple[str, F.Column, float]]:
+    """Name, value and weight of each term of the overall score, in the order they are added."""
     core, sec, minor = _groups(sc)
     w = sc.total_product_weights
-    return weighted_sum([
-        (core, w[0]), (sec, w[1]), (minor, w[2]),
-        ("share_of_debt", sc.total_share_of_debt),
-        ("account_tx_norm", sc.total_account_use),
-        ("share_of_wallet", sc.total_share_of_wallet),
-        ("payment_tx_norm", sc.total_payment_count),
-        ("category_norm", sc.total_category_breadth),
-    ]).cast("double")
+    return [
+        ("core_products", core, w[0]), ("secondary_products", sec, w[1]), ("minor_products", minor, w[2]),
+        ("share_of_debt", F.col("share_of_debt"), sc.total_share_of_debt),
+        ("account_tx_norm", F.col("account_tx_norm"), sc.total_account_use),
+        ("share_of_wallet", F.col("share_of_wallet"), sc.total_share_of_wallet),
+        ("payment_tx_norm", F.col("payment_tx_norm"), sc.total_payment_count),
+        ("category_norm", F.col("category_norm"), sc.total_category_breadth),
+    ]
+
+
+def product_weights(sc: Scorecard = Scorecard()) -> dict[str, int]:
+    """What each product flag adds to the overall score."""
+    groups = (sc.core_products, sc.secondary_products, sc.minor_products)
+    return {product: weight for group, weight in zip(groups, sc.total_product_weights) for product in group}
+
+
+def primacy_score(sc: Scorecard = Scorecard()) -> F.Column:
+    """The overall score; terms are added in a fixed order so results agree at tier boundaries."""
+    return weighted_sum([(value, weight) for _, value, weight in score_terms(sc)]).cast("double")
 
 
 def score_total(matrix: DataFrame, sc: Scorecard = Scorecard()) -> DataFrame:
