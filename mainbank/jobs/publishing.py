@@ -1,9 +1,8 @@
 """Publishing jobs: the monthly run, the history backfill, restatement and reads.
 
 Tables these jobs write live under the session's shared work folder (see
-`mainbank.sources.storage`). The published history of an input folder is
-built once per application and reused: a second request resumes the
-backfill, finds every period finished over the same inputs and skips it.
+`mainbank.sources.storage`) unless a table is given. A backfill into the
+same table, over the same version of the inputs, skips finished periods.
 """
 
 from __future__ import annotations

@@ -1,9 +1,10 @@
 """Where jobs keep the tables they write.
 
 Everything a job writes goes under the shared folder the cluster names in
-`spark.checkpoint.dir`, in a sub-folder of the running application, so
-every executor and a restarted driver see the same files. Only a local
-session without that setting gets a fresh temporary folder of its own.
+`spark.checkpoint.dir`, so every executor sees the same files. Each
+application has a sub-folder of its own: to go on after a restart, give a
+job its own table or folder. Only a local session without that setting
+gets a fresh temporary folder.
 """
 
 from __future__ import annotations
