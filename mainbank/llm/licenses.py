@@ -1,7 +1,8 @@
 """Licence scan by sentences: known sentences get identifiers, sequences of them name licences.
 
-A text is cut into sentences, each is compared in lower case with one space between its letters and
-digits, and the identifiers of the known ones are read in order. A rule names a licence and the
+Texts are compared in lower case, by their letters and digits. A known sentence is found wherever it
+stands alone between sentence ends or line ends, however its own lines are wrapped, and the
+identifiers of those found are read in order. A rule names a licence and the
 identifiers that must follow one another; unknown sentences in between don't matter. Rules are
 tried in their order, and a sentence that one rule has used is not used again, so a full licence
 text is not reported a second time by its shorter notice.
@@ -68,8 +69,10 @@ RULES = (
     ("CC-BY-SA-4.0", ("cc-by-sa-notice",)),
     ("CC-BY-4.0", ("cc-by-notice",)),
 )
-#: Ends of sentences and of numbered list items; line ends count only where a line is empty or ends a sentence.
-_ENDS = r"[.;:!?]+(?=\s|$)|\n"
+#: Ends of sentences and of numbered list items.
+_ENDS = r"[.;:!?]+(?=\s|$)"
+#: Each known sentence has one of these words.
+_HINT = "licens|permi|redistribut|software|copyright"
 
 
 def _plain(sentence: str) -> str:
@@ -83,17 +86,20 @@ def licences(docs: DataFrame) -> DataFrame:
     known sentences, in the order of the text. Both are empty for a null text and for most others.
     Repeated rows stay repeated; other columns are not read.
     """
-    known = F.create_map(*(F.lit(x) for name, text in SENTENCES.items() for x in (_plain(text), name)))
-    plain = lambda sentence: F.trim(F.regexp_replace(sentence, "[^a-z0-9]+", " "))
-    sentences = F.split(F.lower(F.coalesce("text", F.lit(""))), _ENDS)
-    # Only sentences with a word that all known ones share are compared.
-    hint = "licens|permi|redistribut|free software|copyright"
-    named = F.transform(F.filter(sentences, lambda s: s.rlike(hint)), lambda s: F.try_element_at(known, plain(s)))
-    found = docs.select("doc_id", F.filter(named, lambda name: name.isNotNull()).alias("sentences"))
+    names = {_plain(text): name for name, text in SENTENCES.items()}
+    known = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
+    # One line end may stand for a space within a sentence; two of them, an empty line or a sentence end, may not.
+    text = F.regexp_replace(F.lower("text"), _ENDS, "\n\n")
+    text = F.regexp_replace(F.trim(F.regexp_replace(text, r"[^a-z0-9\n]+", " ")), " ?\n ?", "\n")
+    longest = sorted(names, key=len, reverse=True)
+    pattern = r"(?<![^\n])(?:" + "|".join(sentence.replace(" ", r"[ \n]") for sentence in longest) + r")(?![^\n])"
+    stated = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda s: F.element_at(known, F.translate(s, "\n", " ")))
+    none = F.array().cast("array<string>")
+    found = docs.select("doc_id", F.when(F.lower("text").rlike(_HINT), stated).otherwise(none).alias("sentences"))
 
     rules = F.array(*(F.struct(F.lit(licence).alias("licence"), F.lit("".join(f"<{s}>" for s in order)).alias("order")) for licence, order in RULES))
     sequence = F.concat_ws("", F.transform("sentences", lambda name: F.concat(F.lit("<"), name, F.lit(">"))))
-    start = F.struct(sequence.alias("left"), F.array().cast("array<string>").alias("names"))
+    start = F.struct(sequence.alias("left"), none.alias("names"))
 
     def applied(state, rule):
         fits = F.contains(state["left"], rule["order"])
@@ -102,5 +108,5 @@ def licences(docs: DataFrame) -> DataFrame:
             F.when(fits, F.array_append(state["names"], rule["licence"])).otherwise(state["names"]).alias("names"),
         )
 
-    names = F.array_distinct(F.aggregate(rules, start, applied, lambda state: state["names"]))
-    return found.select("doc_id", F.when(F.size("sentences") > 0, names).otherwise(F.array().cast("array<string>")).alias("licences"), "sentences")
+    stated = F.array_distinct(F.aggregate(rules, start, applied, lambda state: state["names"]))
+    return found.select("doc_id", F.when(F.size("sentences") > 0, stated).otherwise(none).alias("licences"), "sentences")

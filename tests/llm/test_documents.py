@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import textwrap
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -102,6 +104,20 @@ def test_licences_follow_from_sentences_in_order(documents):
     assert got == {1: ["MIT"], 2: ["BSD-2-Clause"], 3: ["BSD-3-Clause"], 4: [], 5: ["GPL-3.0-or-later", "MIT"], 6: [], 7: [], 8: []}
 
 
+def test_licences_are_found_in_wrapped_texts(documents):
+    s = licenses.SENTENCES
+    mit = ["MIT License", "Copyright (c) 2020 A. Writer", f"{s['mit-grant']}:", f"{s['mit-condition']}."]
+    bsd = [f"{s['bsd-grant']}:", f"1. {s['bsd-source']}.", f"2. {s['bsd-binary']}.", f"3. {s['bsd-names']}."]
+    gpl = ["A program. Copyright (C) 2020 A. Writer", f"{s['gpl-free']}: {s['gpl-3-terms']}.", "It comes WITHOUT ANY WARRANTY."]
+    wrapped = lambda parts, width, between, mark="": between.join(textwrap.fill(part, width, initial_indent=mark, subsequent_indent=mark) for part in parts)
+    texts = {"MIT": mit, "BSD-3-Clause": bsd, "GPL-3.0-or-later": gpl}
+    rows = [(name, wrapped(parts, width, *how)) for name, parts in texts.items() for width in (70, 76, 80) for how in (("\n\n",), ("\n",), ("\r\n",), ("\n *\n", " * "))]
+    apart = s["mit-notice"].replace("under", "under\n\n")
+    docs = documents([*((k, text, "a") for k, (_, text) in enumerate(rows)), (900, apart, "a"), (901, s["mit-notice"].replace(" ", ". "), "a")])
+    got = {r.doc_id: r.licences for r in licenses.licences(docs).collect()}
+    assert got == {k: [name] for k, (name, _) in enumerate(rows)} | {900: [], 901: []}
+
+
 def test_the_forest_tells_secrets_from_hashes(documents):
     # All credentials here are made up for the test.
     def text(k: int) -> str:
