@@ -1,7 +1,8 @@
 """Main text of web pages by tree scoring.
 
-Elements that never hold the article (navigation, adverts, forms, comments and the like) are left
-out while the page is read. Each remaining paragraph then gives points for its length and its
+Elements that are navigation, adverts, forms, comments and the like by their tag or name are left
+out, unless the article turns out to be in them: names often tell of a page's layout ("layout
+with-sidebar") and not of what an element holds. Each remaining paragraph then gives points for its length and its
 commas to the element around it and half of them to the next one, less its share of link text.
 The element with most points is the article's container; siblings that read like it are kept too.
 """
@@ -30,15 +31,21 @@ INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
 )
 PARAGRAPHS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre td th blockquote figcaption".split())
-#: Elements, and words in their classes, ids and roles, that never hold the article.
-LEFT_OUT = frozenset("head nav footer aside form button select option svg canvas menu dialog object".split())
-LEFT_OUT_WORDS = frozenset(
+ARTICLES = frozenset(("article", "main"))
+#: Elements that never hold the article.
+LEFT_OUT = frozenset("head nav footer aside button select option svg canvas menu dialog object".split())
+#: Words in classes, ids and roles of elements that rarely hold the article; a form may be around a whole page.
+DOUBTFUL_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies dialog disqus
     footer menu modal nav navbar navigation newsletter notice notices pagination popup promo promotion related replies reply respond share
     sharing sidebar social sponsor sponsored subscribe toolbar widget""".split()
 )
-#: Left out only outside an article, where they head the page and not the text.
+#: Doubtful only outside an article, where they head the page and not the text.
 PAGE_HEADS = frozenset("header masthead".split())
+#: Names with one of these words tell what goes with an element, as in "no-comments" and "has-sidebar".
+STATES = frozenset("no not non without with has free open closed enabled disabled".split())
+#: Text under these names is often longer than the article beside it.
+OFTEN_LONG = frozenset("comment comments consent cookie cookies disqus replies reply respond".split())
 
 
 @dataclass
@@ -48,6 +55,7 @@ class _Element:
     points: float = 0.0
     chars: int = 0
     links: int = 0
+    doubt: str = ""  # the word that speaks against it
 
 
 @dataclass
@@ -64,16 +72,22 @@ class _Page:
             element = self.elements[element].parent
 
 
-def _left_out(tag: str, attributes: str, in_article: bool) -> bool:
+def _left_out(tag: str, attributes: str) -> bool:
+    return tag in LEFT_OUT or bool(attributes and _HIDDEN.search(attributes) and tag not in ("html", "body"))
+
+
+def _doubt(tag: str, attributes: str, in_article: bool) -> str:
+    """The word in an element's tag or names by which it rarely holds the article, or an empty text."""
+    if tag in {"html", "body", *ARTICLES}:
+        return ""
     words = {tag}
-    if attributes:
-        if _HIDDEN.search(attributes):
-            return True
-        for match in _NAMES.finditer(attributes):
-            words.update(re.split(r"[^a-z0-9]+", (match[1] or match[2] or match[3] or "").lower()))
-    if tag in ("html", "body", "article", "main"):
-        return False
-    return tag in LEFT_OUT or not words.isdisjoint(LEFT_OUT_WORDS) or not in_article and not words.isdisjoint(PAGE_HEADS)
+    for match in _NAMES.finditer(attributes or ""):
+        for name in (match[1] or match[2] or match[3] or "").lower().split():
+            parts = re.split(r"[^a-z0-9]+", name)
+            if STATES.isdisjoint(parts):
+                words.update(parts)
+    found = words & DOUBTFUL_WORDS or not in_article and words & PAGE_HEADS or words & {"form"}
+    return min(found, key=lambda word: (word not in OFTEN_LONG, word)) if found else ""
 
 
 def _read(source: str) -> _Page:
@@ -125,7 +139,8 @@ def _read(source: str) -> _Page:
                     link_depth = 0
                 del stack[depth:]
             continue
-        left_out = stack[-1][2] or _left_out(tag, match[3], any(page.elements[e].tag in ("article", "main") for e in page.within(stack[-1][1])))
+        doubt = _doubt(tag, match[3], any(page.elements[e].tag in ARTICLES for e in page.within(stack[-1][1])))
+        left_out = stack[-1][2] or _left_out(tag, match[3]) or inline and doubt != ""
         if inline and (not left_out or stack[-1][2]):
             link_depth += tag == "a"
             continue
@@ -133,19 +148,53 @@ def _read(source: str) -> _Page:
             flush()
             if tag in PARAGRAPHS and tag != "blockquote" and stack[-1][0] in PARAGRAPHS and (stack[-1][0] == "p" or stack[-1][0] == tag):
                 stack.pop()
-                left_out = stack[-1][2] or _left_out(tag, match[3], True)
+                doubt = _doubt(tag, match[3], True)
+                left_out = stack[-1][2] or _left_out(tag, match[3])
         if left_out:
             stack.append((tag, stack[-1][1], True))
         else:
-            page.elements.append(_Element(tag, stack[-1][1]))
+            page.elements.append(_Element(tag, stack[-1][1], doubt=doubt))
             stack.append((tag, len(page.elements) - 1, False))
     flush()
     return page
 
 
+def _leave_out_doubtful(page: _Page) -> None:
+    """Drops the text of doubtful elements, but for those that hold the article.
+
+    These hold an article element while no other has text, or most of the page's text outside links
+    while no article element beside them has text. Names in OFTEN_LONG need more for the latter: that
+    no text is outside doubtful elements.
+    """
+    elements = page.elements
+    around = [[e for e in page.within(element) if elements[e].doubt or elements[e].tag in ARTICLES] for element, _, _ in page.blocks]
+    sizes = [len(text) - links for _, text, links in page.blocks]
+    while True:
+        held: dict[int, int] = {}  # text in each outermost doubtful element
+        with_article: set[int] = set()
+        clear, articles = 0, set()  # text outside doubtful elements, and the article elements with such text
+        for outer, size in zip(around, sizes):
+            place = next((k for k in range(len(outer) - 1, -1, -1) if elements[outer[k]].doubt), None)
+            if place is None:
+                clear += size
+                articles.update(outer[:1] if size else ())
+                continue
+            held[outer[place]] = held.get(outer[place], 0) + size
+            if size and any(elements[e].tag in ARTICLES for e in outer[:place]):
+                with_article.add(outer[place])
+        total = clear + sum(held.values())
+        most = [e for e, size in held.items() if 2 * size > total and articles.issubset(page.within(e)) and not (clear and elements[e].doubt in OFTEN_LONG)]
+        holders = most or ([] if articles else list(with_article))
+        if not holders:
+            break
+        elements[max(holders, key=lambda e: (held[e], -e))].doubt = ""
+    page.blocks = [block for block, outer in zip(page.blocks, around) if not any(elements[e].doubt for e in outer)]
+
+
 def main_text(source: str) -> str:
     """The article of a page as blocks of text with an empty line between them; empty if there is none."""
     page = _read(source)
+    _leave_out_doubtful(page)
     if not page.blocks:
         return ""
     elements = page.elements
@@ -161,9 +210,9 @@ def main_text(source: str) -> str:
     score = [e.points * (1 - e.links / e.chars) if e.chars else 0.0 for e in elements]
     best = max(range(len(elements)), key=score.__getitem__)
     # An article element holds all of its article, however it is divided.
-    best = next((e for e in reversed(list(page.within(best))) if elements[e].tag in ("article", "main")), best)
+    best = next((e for e in reversed(list(page.within(best))) if elements[e].tag in ARTICLES), best)
     kept = {best}
-    if elements[best].tag not in ("article", "main"):
+    if elements[best].tag not in ARTICLES:
         for number, element in enumerate(elements):
             if number and element.parent == elements[best].parent and element.chars:
                 few_links = element.links < element.chars / 4

@@ -29,6 +29,24 @@ def test_main_text(source, text):
     assert html_text.main_text(source) == text
 
 
+@pytest.mark.parametrize("names", ["layout with-sidebar", "no-comments", "sticky-header", "page-sidebar", "sidebar", "comments"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_names_of_a_wrapper_do_not_hide_the_article(names, tag):
+    article = f"<{tag}><h2>T</h2><p>One, two, three.</p><p>Four, five.</p></{tag}>"
+    rest = '<div class="site-footer"><p>a, b</p></div><ul class="nav-menu"><li><a href=x>Home</a></ul>'
+    want = "T\n\nOne, two, three.\n\nFour, five."
+    assert html_text.main_text(f'<body><div class="{names}">{article}{rest}</div></body>') == want
+    assert html_text.main_text(f'<form id=f><div id="{names}">{article}</div>{rest}</form>') == want
+
+
+def test_long_comments_and_other_articles_stay_out():
+    comments = "<p>I, too, have a lot to say, and more.</p>" * 9
+    assert html_text.main_text(f'<div class="post"><p>One, two.</p></div><div id="comments">{comments}</div>') == "One, two."
+    assert html_text.main_text('<div class="ad"><p>Buy this, and that.</p></div><article><p>Short.</p></article>') == "Short."
+    related = '<div class="related-posts"><article><p>Read this</p></article></div>'
+    assert html_text.main_text(f"<main><p>One, two, three, four.</p>{related}</main>") == "One, two, three, four."
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a</p>", 1), (1, "u", "<p>a</p>", 1), (2, None, None, 2)], "page_id long, url string, html string, text int")
     assert sorted(map(str, map(tuple, html_text.extracted(pages).collect()))) == ["(1, 'u', 'a', 1)", "(1, 'u', 'a', 1)", "(2, None, '', 0)"]
