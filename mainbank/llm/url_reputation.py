@@ -3,13 +3,15 @@
 A host's share of bad pages is estimated from labelled pages. Few pages say little, so the estimate
 is shrunk: a host's towards its registered domain's, that towards its suffix's, that towards the
 share over all pages. Each level is a beta-binomial model, whose prior strength follows from how
-much groups of that level differ beyond chance (empirical Bayes). A page is blocked if even the
-lower bound of its host's posterior share is too high.
+much groups of that level differ beyond chance (empirical Bayes). A host without labelled pages
+has the share of its registered domain, else of its suffix, else of all pages. A page is blocked if
+even the lower bound of its host's posterior share is too high.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -75,41 +77,70 @@ def _strength(groups: DataFrame) -> float:
     return min(max(chance / between - 1, least), most) if between > 0 else most
 
 
-def _posterior(groups: DataFrame, level: str, prior: Column) -> DataFrame:
+def _posterior(groups: DataFrame, level: str, prior: Column, strength: float) -> DataFrame:
     """(level, prior, weight): the posterior share of bad pages of each group, and the pages it rests on."""
-    strength = F.lit(_strength(groups))
-    weight = strength + F.col("pages")
-    return groups.select(level, ((strength * prior + F.col("bad")) / weight).alias("prior"), weight.alias("weight"))
+    weight = F.lit(strength) + F.col("pages")
+    return groups.select(level, ((F.lit(strength) * prior + F.col("bad")) / weight).alias("prior"), weight.alias("weight"))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
-    """(host, bad_share, lower_bound) of each host in outcomes (url, bad): the posterior mean and bound.
+def _lower_bound(share: Column, weight: Column) -> Column:
+    return F.greatest(share - DEVIATIONS * F.sqrt(share * (1 - share) / (weight + 1)), F.lit(0.0))
 
-    bad is 0 or 1; rows without it or without a host are left out.
-    """
+
+class _Reputation(NamedTuple):
+    """Posterior shares of each level, and the pages that a share weighs for a host without outcomes."""
+
+    hosts: DataFrame
+    domains: DataFrame
+    suffixes: DataFrame
+    overall: float
+    weight: float
+
+
+def _learned(outcomes: DataFrame) -> _Reputation:
     add = (F.count("*").alias("pages"), F.sum("bad").cast("double").alias("bad"))
     hosts = kept(with_parts(outcomes.filter("bad is not null")).filter("host != ''").groupBy("suffix", "domain", "host").agg(*add), "host-outcomes")
     add = (F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
     domains, suffixes = hosts.groupBy("suffix", "domain").agg(*add), hosts.groupBy("suffix").agg(*add)
     total = hosts.agg(*add).first()
-    overall = ((total.bad or 0) + 1) / ((total.pages or 0) + 2)
-    by_suffix = _posterior(suffixes, "suffix", F.lit(overall)).drop("weight")
-    by_domain = _posterior(domains.join(by_suffix, "suffix"), "domain", F.col("prior")).drop("weight")
-    share, weight = F.col("prior"), F.col("weight")
-    bound = share - DEVIATIONS * F.sqrt(share * (1 - share) / (weight + 1))
-    by_host = _posterior(hosts.join(by_domain, "domain"), "host", F.col("prior"))
-    return by_host.select("host", share.alias("bad_share"), F.greatest(bound, F.lit(0.0)).alias("lower_bound"))
+    pages = (total.pages or 0) + 2
+    overall, strength = ((total.bad or 0) + 1) / pages, _strength(hosts)
+    by_suffix = _posterior(suffixes, "suffix", F.lit(overall), _strength(suffixes)).drop("weight")
+    by_domain = _posterior(domains.join(by_suffix, "suffix"), "domain", F.col("prior"), _strength(domains)).drop("weight")
+    by_host = _posterior(hosts.join(by_domain, "domain"), "host", F.col("prior"), strength)
+    # A prior can't weigh more than all the pages that it was learned from.
+    return _Reputation(by_host, by_domain, by_suffix, overall, min(strength, float(pages)))
+
+
+def host_reputation(outcomes: DataFrame) -> DataFrame:
+    """(host, bad_share, lower_bound) of each host in outcomes (url, bad): the posterior mean and bound.
+
+    bad is 0 or 1; rows without it or without a host are left out.
+    """
+    share = F.col("prior")
+    return _learned(outcomes).hosts.select("host", share.alias("bad_share"), _lower_bound(share, F.col("weight")).alias("lower_bound"))
+
+
+def with_reputation(urls: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Adds bad_share and lower_bound of each row's host to urls with parts; both are null without a host."""
+    learned = _learned(outcomes)
+    known = urls.join(learned.hosts.withColumnRenamed("prior", "host_share"), "host", "left")
+    known = known.join(learned.domains.withColumnRenamed("prior", "domain_share"), "domain", "left")
+    known = known.join(F.broadcast(learned.suffixes.withColumnRenamed("prior", "suffix_share")), "suffix", "left")
+    share = F.when(F.col("host") != "", F.coalesce("host_share", "domain_share", "suffix_share", F.lit(learned.overall)))
+    bound = _lower_bound(F.col("bad_share"), F.coalesce("weight", F.lit(learned.weight)))
+    return known.withColumn("bad_share", share).withColumn("lower_bound", F.when(F.col("host") != "", bound))
 
 
 def judged(pages: DataFrame, outcomes: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """(page_id, host, path, rule, verdict, bad_share, lower_bound) for every page, by its url.
 
-    The longest rule that fits decides; without one, the host's reputation does. Hosts without
-    labelled pages are allowed, and so are pages without a url. Repeated pages stay repeated.
+    The longest rule that fits decides; without one, the host's reputation does. Pages without a host
+    are allowed. Repeated pages stay repeated.
     """
     parts = with_parts(pages.select("page_id", "url"))
     longest = sorted(rules, key=lambda rule: (-len(str(rule)), str(rule)))
     first = lambda value: F.coalesce(*(F.when(rule.fits(), F.lit(value(rule))) for rule in longest), F.lit(None).cast("string"))
-    known = parts.withColumns({"rule": first(str), "ruled": first(lambda rule: rule.verdict)}).join(host_reputation(outcomes), "host", "left")
+    known = with_reputation(parts.withColumns({"rule": first(str), "ruled": first(lambda rule: rule.verdict)}), outcomes)
     earned = F.when(F.col("lower_bound") > MAX_BAD_SHARE, "block").otherwise("allow")
     return known.select("page_id", "host", "path", "rule", F.coalesce("ruled", earned).alias("verdict"), "bad_share", "lower_bound")

@@ -70,6 +70,19 @@ def test_rules_come_before_reputation(spark):
     assert len(url_reputation.judged(pages, outcomes.limit(0)).collect()) == len(urls)
 
 
+def test_hosts_without_outcomes_have_the_reputation_of_their_domain_or_suffix(spark):
+    shares = {"a.spam.com": 1, "b.spam.com": 1, "a.fine.com": 0, "b.fine.com": 0, "x.bad": 1, "y.bad": 1, "z.bad": 1, **{f"h{k}.org": 0 for k in range(9)}}
+    outcomes = spark.createDataFrame([(f"http://{host}/{k}", bad) for host, bad in shares.items() for k in range(60)], "url string, bad int")
+    hosts = ["new.spam.com", "new.fine.com", "new.bad", "new.org", "new.else", ""]
+    pages = spark.createDataFrame([(k, f"http://{host}/") for k, host in enumerate(hosts)], "page_id long, url string")
+    rows = {r.host: r for r in url_reputation.judged(pages, outcomes, rules=()).collect()}
+    assert {host for host, r in rows.items() if r.verdict == "block"} == {"new.spam.com", "new.bad"}
+    assert rows["new.else"].bad_share == pytest.approx((5 * 60 + 1) / (16 * 60 + 2)) and rows[""].bad_share is None
+    one_bad = spark.createDataFrame([("http://one.org/", 1)], "url string, bad int")
+    for few in (one_bad, one_bad.limit(0)):
+        assert {r.verdict for r in url_reputation.judged(pages, few, rules=()).collect()} == {"allow"}
+
+
 def test_an_audit_finds_exactly_the_damaged_records(spark):
     rows = [(a, 5000 * k, f"record {a} {k}".encode()) for a in ("x", "y") for k in range(400)] + [("z", 0, b"whole"), (None, 1, b"?"), ("x", None, b"?")]
     schema = "archive string, offset long, record binary"
