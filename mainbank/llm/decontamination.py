@@ -25,13 +25,14 @@ from pyspark.sql import functions as F
 from mainbank.llm.tables import map_batches
 
 Q = 12
-PIECE = 120
-STEP = 60
+#: A quote of PIECE + STEP - 1 characters holds a whole piece, wherever it starts.
+PIECE = 80
+STEP = 20
 #: Edits allowed per character of a piece.
 EDITS = 0.06
 #: Items with fewer letters, digits and single spaces are too common to tell a leak; they are left out.
 MIN_CHARS = 40
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 4_000_000
 SLICE_CHARS = 1 << 19
 _FILTER_BITS = 22
 _SPACE, _BREAK = 32, 0

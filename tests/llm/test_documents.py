@@ -55,6 +55,14 @@ def test_passages_are_found_with_small_edits_and_nothing_else(spark, documents,
     assert decontamination.find_leaks(docs, benchmark.limit(0)).collect() == []
 
 
+def test_quotes_of_a_sentence_or_two_are_found_at_every_start(prose):
+    item = prose(1, 60)
+    pieces = decontamination.Pieces.of([(1, item)])
+    for size in (100, 113, 140, 170):
+        quotes = [f"{prose(2, 20)} {item[start : start + size]} {prose(3, 20)}" for start in range(len(item) - size + 1)]
+        assert {text for text, *_ in decontamination.leaks(quotes, pieces)} == set(range(len(quotes)))
+
+
 def test_alignment_equals_the_edit_distance_to_the_best_passage(prose):
     text, piece = prose(3, 60), prose(3, 60)[40:140]
     for cut in (piece, piece[:30] + piece[33:], piece[:50] + "xy" + piece[50:], piece.replace("e", "i", 3)):
