@@ -1,7 +1,7 @@
 """Secret scan: patterns propose strings, a random forest removes the false positives.
 
-A candidate is a long run of the characters that keys are made of, with a digit in it. Patterns alone
-also match mail addresses, card numbers, versions and file names. So each candidate is described by
+A candidate is a long run of the characters that keys are made of, with a digit in it, or a shorter
+value that is assigned to a name or follows a secret word, such as a password. Patterns alone also match mail addresses, card numbers, versions and file names. So each candidate is described by
 its length, how often the kind of character changes, how much of it common word parts cover, the
 path it lies in and the words around it, and a forest trained on labelled findings decides.
 """
@@ -19,6 +19,10 @@ from mainbank.llm.tables import kept
 #: Characters that keys are made of, and the fewest of them in a candidate.
 KEY_CHARS = r"[A-Za-z0-9_\-/+@.]"
 MIN_LENGTH = 16
+#: A name with a value in quotes or after a sign, and the word after it. It takes up no text, so a value may hold the next name.
+_VALUE = r"""(?:"[^"\n]{6,}"|'[^'\n]{6,}')"""
+_NAMED = rf"""(?<![\w.\-])(?=([\w.\-]++["'\])]?\s*+(?:[:=]+>?\s*+(?:{_VALUE}|[^\s"',;]{{6,}})|{_VALUE})\S*+(?:\s++\S++)?))"""
+_LEAD = r"""^[\w.\-]+["'\])]?\s*(?:[:=]+>?\s*)?["']?"""
 #: Parts of words that random strings rarely hold.
 WORD_PARTS = (
     "about after again also and are but com example file for from has have http image index info into its local mail name net not one org other page "
@@ -36,6 +40,29 @@ def _one_of(word: Column, words: tuple[str, ...]) -> Column:
     return F.lower(word).rlike(r"(^|[^a-z0-9])(" + "|".join(words) + r")([^a-z0-9]|$)")
 
 
+def _named_values(docs: DataFrame) -> DataFrame:
+    """(doc_id, path, lead, finding, after) per value of 6 characters or more that is quoted or assigned.
+
+    A value without quotes counts after "=" or a secret word, one without a sign only after a secret
+    word. Values with a long run that is a candidate of its own are left to it.
+    """
+    found = docs.select("doc_id", "path", F.explode(F.regexp_extract_all("text", F.lit(_NAMED), F.lit(1))).alias("match"))
+    found = found.withColumn("lead", F.regexp_extract("match", _LEAD, 0))
+    found = found.withColumn("rest", F.expr("substring(match, length(lead) + 1)"))
+    quote = F.regexp_extract("lead", r"""["']$""", 0)
+    value = F.when(quote != "", F.expr("substring_index(rest, right(lead, 1), 1)")).otherwise(F.regexp_extract("rest", r"""^[^\s"',;]+""", 0))
+    found = found.withColumn("finding", value)
+    signed = F.col("lead").rlike(r"[:=]")
+    secret = _one_of(F.regexp_extract("lead", r"^[\w.\-]+", 0), SECRET_WORDS)
+    found = found.filter(secret | signed & ((quote != "") | F.col("lead").contains("=")))
+    long_runs = F.regexp_extract_all("finding", F.lit(f"{KEY_CHARS}{{{MIN_LENGTH},}}"), F.lit(0))
+    found = found.filter(~F.exists(long_runs, lambda run: run.rlike("[0-9]")))
+    after = F.regexp_extract(F.expr("substring(rest, length(finding) + 1)"), r"^\S*\s+(\S+)", 1)
+    # The name's own closing quote or bracket, and the tip of an arrow, tell nothing.
+    lead = F.regexp_replace(F.translate("lead", ">", ""), r"""^([\w.\-]+)["'\])](?=\s*[:=])""", "$1")
+    return found.select("doc_id", "path", lead.alias("lead"), "finding", after.alias("after"))
+
+
 def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
     """(doc_id, finding, path, before, after and the features) per candidate in every whole text.
 
@@ -56,11 +83,12 @@ def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
         ),
         lambda place: place.isNotNull(),
     )
-    found = docs.select("doc_id", F.col(path_col).cast("string").alias("path"), words.alias("words"))
-    found = found.select("doc_id", "path", F.explode(long_words).alias("place")).select("doc_id", "path", "place.*")
+    texts = docs.select("doc_id", F.col(path_col).cast("string").alias("path"), "text")
+    found = texts.select("doc_id", "path", words.alias("words")).select("doc_id", "path", F.explode(long_words).alias("place")).select("doc_id", "path", "place.*")
     runs = F.regexp_extract_all("word", F.lit(f"{KEY_CHARS}{{{MIN_LENGTH},}}"), F.lit(0))
     found = found.withColumn("finding", F.explode(runs)).filter(F.col("finding").rlike("[0-9]"))
     found = found.withColumn("lead", F.expr("concat(lead, substring_index(word, finding, 1))"))
+    found = found.select("doc_id", "path", "lead", "finding", "after").unionByName(_named_values(texts))
     found = found.withColumns(
         {
             "before": F.regexp_extract("lead", r"""([^\s"'=:]+)[\s=:]*["']?$""", 1),

@@ -139,3 +139,26 @@ def test_the_forest_tells_secrets_from_hashes(documents):
     assert len({r.doc_id for r in judged}) == 100
     assert np.mean([r.secret == bool(r.doc_id % 2) for r in judged]) > 0.95
     assert secrets.fit(known.limit(0)) is None and all(r.secret for r in secrets.secrets(found, None).collect())
+
+
+def test_short_values_after_an_assignment_or_a_secret_word_are_candidates(documents):
+    # All credentials here are made up for the test.
+    texts = {
+        'password = "Sommer2024!"': ["Sommer2024!"],
+        "passwd=geheim next": ["geheim"],
+        '{"user": "hansel", "password": "correct horse battery"}': ["hansel", "correct horse battery"],
+        "the password 'sesame' works": ["sesame"],
+        "db.password: opensesame": ["opensesame"],
+        ":token => 'abcdef'": ["abcdef"],
+        'token = "0123456789abcdef0123"': ["0123456789abcdef0123"],
+        'They said "hello there" to us. Note: nothing else, password too short: "abc"': [],
+    }
+    found = secrets.candidates(documents([(k, text, "a") for k, text in enumerate(texts)])).collect()
+    assert {k: sorted(r.finding for r in found if r.doc_id == k) for k in range(len(texts))} == {k: sorted(v) for k, v in enumerate(texts.values())}
+    first = next(r for r in found if r.finding == "correct horse battery")
+    assert (first.before, first.assigned, first.quoted, first.secret_before) == ("password", 1, 1, 1)
+    # The forest weighs the length and what stands before: short passwords are told from other short values.
+    many = documents([(k, f'password = "Sommer{k}!" end' if k % 2 else f'colour = "shade{k}" end', "a") for k in range(200)])
+    found = secrets.candidates(many)
+    judged = secrets.secrets(found, secrets.fit(found.filter("doc_id < 100").withColumn("real", (F.col("doc_id") % 2).cast("int")))).collect()
+    assert len(judged) == 200 and all(r.secret == bool(r.doc_id % 2) for r in judged)
