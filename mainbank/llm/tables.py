@@ -35,7 +35,7 @@ def kept(table: DataFrame, purpose: str) -> DataFrame:
 
 
 @lru_cache(maxsize=1)
-def _share_code(context: SparkContext) -> None:
+def share_code(context: SparkContext) -> None:
     """Sends this package to the executors, which may not have it installed."""
     package = Path(__file__).parents[1]
     archive = shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name)
@@ -47,7 +47,7 @@ def map_batches(table: DataFrame, function: Callable[[Iterator[pa.RecordBatch]],
 
     Short batches bound what a function holds at a time, whatever the session's batch size.
     """
-    _share_code(table.sparkSession.sparkContext)
+    share_code(table.sparkSession.sparkContext)
 
     def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
