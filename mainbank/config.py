@@ -58,6 +58,8 @@ ONLINE_MERCHANT_CODES: tuple[str, ...] = ("001", "002", "003", "004", "005", "00
 
 # Characters stripped around codes before they are matched: spaces, tabs and line breaks.
 WHITESPACE = " \t\n\r"
+# What is stripped from a category code before it is looked up as text.
+BLANKS = " \t"
 
 
 @dataclass(frozen=True)

@@ -23,15 +23,17 @@ def col(c: Column | str) -> Column:
 
 
 def cast_strict(c: Column | str, dtype: str, what: str = "value") -> Column:
-    """Cast to a number type that fails the job on a non-NULL value that does not convert exactly.
+    """Cast to a whole-number type that fails the job on a non-NULL value that is no whole number or too large.
 
-    So '12.5' is no whole number. The check is explicit and holds whether or
-    not ANSI mode is on.
+    The text is checked, so '12.5' and '12.0000000001' fail whatever the type would round them to, whether
+    or not ANSI mode is on.
     """
     v = col(c)
-    converted = v.try_cast(dtype)
+    # Zeros in front are no digits of the number; a type of 38 digits would overflow on them.
+    text = F.regexp_replace(F.btrim(v.cast("string")), r"^([+-]?)0+(?=\d)", "$1")
+    converted = F.when(text.rlike(r"^[+-]?\d+(\.0*)?$"), F.substring_index(text, ".", 1)).try_cast(dtype)
     return F.when(
-        v.isNotNull() & F.coalesce(converted.try_cast(NUMERIC) != v.try_cast(NUMERIC), F.lit(True)),
+        v.isNotNull() & converted.isNull(),
         F.raise_error(F.concat(F.lit(f"cannot convert {what} to {dtype}: "), v.cast("string"))),
     ).otherwise(converted)
 

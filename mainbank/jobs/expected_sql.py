@@ -15,37 +15,6 @@ WHITESPACE_SQL = "' ' || chr(9) || chr(10) || chr(13)"
 USAGE_CODES_SQL = ",".join(map(str, USAGE_TX_CODES))
 EXCLUDED_MERCHANTS_SQL = ",".join(map(str, CARD_EXCLUDED_MERCHANT_CODES))
 
-HOLDINGS_FEATURES_SQL = """
-SELECT load_date, customer_id, primary_card, transit_card, card_autopay, additional_card, sight_account,
-       mortgage, term_deposit, savings, mutual_funds, checking, salary_deposit,
-       CASE WHEN full_protection + unemployment_cover + credit_life_cover >= 1 THEN 1 ELSE 0 END AS insurance,
-       CASE WHEN active_autopays >= 1 THEN 1 ELSE 0 END AS account_autopay
-FROM holdings
-WHERE load_date >= DATE '2024-04-04' - 60
-  AND load_date = (SELECT max(load_date) FROM holdings
-                   WHERE load_date BETWEEN DATE '2024-03-01' AND DATE '2024-03-31')
-"""
-
-SYSTEM_DEBT_FEATURE_SQL = """
-SELECT customer_id,
-       CAST(CASE WHEN coalesce(sum(consumer_debt), 0) < 10 THEN 0 ELSE coalesce(sum(consumer_debt), 0) END * 1000 AS BIGINT) AS system_debt
-FROM system_debt WHERE snapshot_month = DATE '2024-02-01'
-GROUP BY customer_id
-"""
-
-OWN_DEBT_FEATURE_SQL = """
-SELECT customer_id,
-       CAST(CASE WHEN b < 10 THEN 0 ELSE b END AS BIGINT) AS bank_debt,
-       CAST(CASE WHEN c < 10 THEN 0 ELSE c END AS BIGINT) AS card_debt
-FROM (
-  SELECT customer_id,
-         coalesce(sum(CASE WHEN company = 'BANCO' THEN amount ELSE 0 END), 0) AS b,
-         coalesce(sum(CASE WHEN company = 'CMR' THEN amount ELSE 0 END), 0) AS c
-  FROM own_debt
-  WHERE snapshot_month = DATE '2024-02-01' AND debtor_type = 1 AND credit_type = 2
-  GROUP BY customer_id)
-"""
-
 
 INCOME_FEATURE_SQL = """
 SELECT customer_id,
@@ -64,41 +33,6 @@ ONLINE_CATEGORY_SQL = """CASE merchant_name WHEN 'Tienda Central' THEN 'TIENDAS
 _DEC = "DECIMAL(38,9)"
 
 
-HOLDINGS_SCORE_BY_LOAD_SQL = """
-SELECT load_date, customer_id,
-  CAST((coalesce(checking, 0) + coalesce(sight_account, 0) + coalesce(primary_card, 0) + coalesce(salary_deposit, 0)) * 130
-     + (coalesce(term_deposit, 0) + coalesce(mutual_funds, 0) + coalesce(additional_card, 0)
-        + CASE WHEN full_protection + unemployment_cover + credit_life_cover >= 1 THEN 1 ELSE 0 END
-        + CASE WHEN active_autopays >= 1 THEN 1 ELSE 0 END
-        + coalesce(card_autopay, 0) + coalesce(mortgage, 0)) * 60
-     + (coalesce(transit_card, 0) + coalesce(savings, 0)) * 30 AS DOUBLE) AS holdings_score
-FROM holdings
-"""
-
-SHARE_OF_DEBT_BY_MONTH_SQL = """
-WITH s AS (
-  SELECT snapshot_month, customer_id,
-         CASE WHEN coalesce(sum(consumer_debt), 0) < 10 THEN 0 ELSE coalesce(sum(consumer_debt), 0) * 1000 END AS s
-  FROM system_debt GROUP BY ALL),
-b AS (
-  SELECT snapshot_month, customer_id,
-         CASE WHEN coalesce(sum(CASE WHEN company = 'BANCO' THEN amount ELSE 0 END), 0) < 10 THEN 0
-              ELSE coalesce(sum(CASE WHEN company = 'BANCO' THEN amount ELSE 0 END), 0) END
-       + CASE WHEN coalesce(sum(CASE WHEN company = 'CMR' THEN amount ELSE 0 END), 0) < 10 THEN 0
-              ELSE coalesce(sum(CASE WHEN company = 'CMR' THEN amount ELSE 0 END), 0) END AS b
-  FROM own_debt WHERE debtor_type = 1 AND credit_type = 2 GROUP BY ALL),
-k AS (SELECT snapshot_month, customer_id FROM s UNION SELECT snapshot_month, customer_id FROM b)
-SELECT k.snapshot_month, k.customer_id, CAST(coalesce(s.s, 0) AS BIGINT) AS system_debt,
-       CAST(coalesce(b.b, 0) AS BIGINT) AS group_debt,
-       CASE WHEN coalesce(s.s, 0) = 0 THEN 0.0
-            WHEN CAST(coalesce(b.b, 0) AS DOUBLE) / s.s > 1 THEN 1.0
-            WHEN CAST(coalesce(b.b, 0) AS DOUBLE) / s.s > 0 THEN CAST(coalesce(b.b, 0) AS DOUBLE) / s.s
-            ELSE 0.0 END AS share_of_debt
-FROM k
-LEFT JOIN s ON k.snapshot_month = s.snapshot_month AND k.customer_id IS NOT DISTINCT FROM s.customer_id
-LEFT JOIN b ON k.snapshot_month = b.snapshot_month AND k.customer_id IS NOT DISTINCT FROM b.customer_id
-"""
-
 # ------------------------------------------------------ single operators
 
 LATEST_CONTRACTS_SQL = """
@@ -115,19 +49,6 @@ ALLOWLISTED_POSTINGS_SQL = f"SELECT * FROM account_tx WHERE TRY_CAST(tx_code AS
 DENYLIST_CARD_SQL = (
     f"SELECT * FROM card_tx WHERE TRY_CAST(merchant_code AS DECIMAL(38,9)) NOT IN ({EXCLUDED_MERCHANTS_SQL})"
 )
-KEYWORD_EXCLUSION_SQL = """
-SELECT * FROM account_tx
-WHERE TRY_CAST(tx_code AS DECIMAL(38,9)) = 139 AND memo IS NOT NULL
-  AND NOT (upper(memo) LIKE '%EMUNERAC%' OR upper(memo) LIKE '%ENSION%' OR upper(memo) LIKE '%SUELDO%'
-           OR upper(memo) LIKE '%HONORARIO%' OR upper(memo) LIKE '%LICENCIA%' OR upper(memo) LIKE '%ANTICIPO%'
-           OR upper(memo) LIKE '%REVISIO%')
-"""
-THRESHOLD_FLAGS_SQL = """
-SELECT load_date, customer_id,
-       CASE WHEN full_protection + unemployment_cover + credit_life_cover >= 1 THEN 1 ELSE 0 END AS insurance,
-       CASE WHEN active_autopays >= 1 THEN 1 ELSE 0 END AS account_autopay
-FROM holdings
-"""
 NULL_DEFAULTS_SQL = """
 SELECT load_date, customer_id, coalesce(primary_card, 0) AS primary_card, coalesce(transit_card, 0) AS transit_card,
        coalesce(card_autopay, 0) AS card_autopay, coalesce(additional_card, 0) AS additional_card,
@@ -145,7 +66,7 @@ FROM account_tx t JOIN ({LATEST_CONTRACTS_SQL}) c
 """
 TEXT_KEY_JOIN_SQL = f"""
 SELECT d.tx_id, d.category_code, c.category
-FROM debit_tx d LEFT JOIN categories c ON trim(d.category_code, {WHITESPACE_SQL}) = CAST(c.category_code AS VARCHAR)
+FROM debit_tx d LEFT JOIN categories c ON trim(d.category_code, ' ' || chr(9)) = CAST(c.category_code AS VARCHAR)
 """
 LOOKUP_JOIN_SQL = """
 SELECT a.tx_id, a.category_code, c.category
@@ -158,13 +79,6 @@ SUM_BY_KEY_SQL = """
 SELECT snapshot_month, customer_id, CAST(coalesce(sum(consumer_debt), 0) AS BIGINT) AS total_debt, count(*) AS row_count
 FROM system_debt GROUP BY ALL
 """
-CONDITIONAL_SUM_SQL = """
-SELECT snapshot_month, customer_id,
-       CAST(coalesce(sum(CASE WHEN company = 'BANCO' THEN amount ELSE 0 END), 0) AS BIGINT) AS banco,
-       CAST(coalesce(sum(CASE WHEN company = 'CMR' THEN amount ELSE 0 END), 0) AS BIGINT) AS cmr,
-       CAST(coalesce(sum(CASE WHEN company = 'OTRO' THEN amount ELSE 0 END), 0) AS BIGINT) AS otro
-FROM own_debt GROUP BY ALL
-"""
 MONTHLY_SUM_COUNT_SQL = """
 SELECT account_no, CAST(date_trunc('month', tx_date) AS DATE) AS month, count(*) AS postings,
        CAST(sum(amount) AS BIGINT) AS total
@@ -190,11 +104,6 @@ SAFE_CAST_SQL = "SELECT tx_id, tx_code, TRY_CAST(tx_code AS DECIMAL(38,9)) AS co
 STRICT_CAST_SQL = "SELECT account_no, CAST(account_no AS DECIMAL(38,0)) AS account_num FROM contracts"
 TRIM_SQL = f"SELECT tx_id, category_code, trim(category_code, {WHITESPACE_SQL}) AS trimmed FROM debit_tx"
 EASY_CODES_LIST_SQL = EASY_CODES_SQL
-MATERIALITY_SQL = """
-SELECT snapshot_month, customer_id,
-       CAST(CASE WHEN coalesce(sum(consumer_debt), 0) < 10 THEN 0 ELSE coalesce(sum(consumer_debt), 0) * 1000 END AS BIGINT) AS debt_pesos
-FROM system_debt GROUP BY ALL
-"""
 CLAMP_SQL = """
 SELECT snapshot_month, customer_id,
        CAST(CASE WHEN income <= 150000 THEN 150000 WHEN income >= 15000000 THEN 15000000 ELSE income END AS DOUBLE) AS income

@@ -7,7 +7,7 @@ Run date 2024-04-04 where a report has one.
 
 from __future__ import annotations
 
-from mainbank.jobs.expected_sql import EXCLUDED_MERCHANTS_SQL, WHITESPACE_SQL
+from mainbank.jobs.expected_sql import EXCLUDED_MERCHANTS_SQL
 
 _EVENT_TABLES = ("account_tx", "debit_tx", "card_tx", "online_tx")
 _FLAGS = (
@@ -62,7 +62,7 @@ UNION ALL SELECT 'online_tx', 'unknown_payer',
        count(*) FILTER (WHERE customer_id IS NULL OR customer_id NOT IN (SELECT customer_id FROM holdings)) FROM online_tx
 UNION ALL SELECT 'online_tx', 'repeated_delivery', count(*) - count(DISTINCT tx_id) FROM online_tx
 UNION ALL SELECT 'debit_tx', 'unmatched_category',
-       count(*) FILTER (WHERE category_code IS NULL OR trim(category_code, {WHITESPACE_SQL}) NOT IN
+       count(*) FILTER (WHERE category_code IS NULL OR trim(category_code, ' ' || chr(9)) NOT IN
                         (SELECT CAST(category_code AS VARCHAR) FROM categories)) FROM debit_tx
 UNION ALL SELECT 'debit_tx', 'repeated_delivery', count(*) - count(DISTINCT tx_id) FROM debit_tx
 UNION ALL SELECT 'card_tx', 'unmatched_category',

@@ -10,14 +10,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mainbank.config import BLANKS
 from mainbank.functions.scalars import trim_ws
 
 # Shares into which the rows of one key are dealt by `join_salted`.
 SALTS = 16
 
 
-def join_salted(left: DataFrame, right: DataFrame, key: str, spread: str) -> DataFrame:
-    """Inner join on `key` in which no task gets all `left` rows of a key.
+def join_salted(left: DataFrame, right: DataFrame, key: str, spread: str, how: str = "inner") -> DataFrame:
+    """Inner or left join on `key` in which no task gets all `left` rows of a key.
 
     The left rows of a key are dealt over `SALTS` shares by the hash of
     their `spread` value, and every right row is repeated once per share.
@@ -25,18 +26,18 @@ def join_salted(left: DataFrame, right: DataFrame, key: str, spread: str) -> Dat
     """
     dealt = left.withColumn("_salt", F.pmod(F.xxhash64(spread), F.lit(SALTS)).cast("int"))
     repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return dealt.join(repeated, [key, "_salt"]).drop("_salt")
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
 
 
 def join_text_key(
     fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str, how: str = "left"
 ) -> DataFrame:
-    """Left lookup of the trimmed text key against the dimension key written as text.
+    """Left lookup of the text key, without the spaces and tabs around it, against the dimension key written as text.
 
     '012' does not match 12: the comparison is on text, not on value.
     """
     fk, dk = "_fkey_text", "_dkey_text"
-    f2 = fact.withColumn(fk, trim_ws(fact_key))
+    f2 = fact.withColumn(fk, trim_ws(fact_key, BLANKS))
     d2 = dim.withColumn(dk, F.col(dim_key).cast("string")).drop(dim_key)
     return f2.join(d2, f2[fk] == d2[dk], how).drop(fk, dk)
 

@@ -30,6 +30,7 @@ from mainbank.sources.published import (
     replace_periods,
     table_exists,
 )
+from mainbank.sources.storage import folder_exists
 from mainbank.sources.tables import Inputs
 
 _RUN_SCHEMA = T.StructType([
@@ -56,7 +57,9 @@ def monthly_run(
     period = reporting_period(run_date)
     if require_run_day and run_date.day != cfg.run_day:
         if not table_exists(spark, table):
-            return spark.createDataFrame([], PUBLISHED_SCHEMA)
+            if not folder_exists(spark, table.location):
+                return spark.createDataFrame([], PUBLISHED_SCHEMA)
+            create_published_table(spark, table)
         return read_published_periods(spark, table, period, period)
     replace_period(spark, table, published_rows(inputs, run_date, cfg), period)
     return read_published_periods(spark, table, period, period)

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mainbank.config import DEFAULT_CONFIG, DebtRules, PrimacyConfig, Scorecard, SegmentRules, SpendRules, UsageRules
+from mainbank.config import BLANKS, DEFAULT_CONFIG, DebtRules, PrimacyConfig, Scorecard, SegmentRules, SpendRules, UsageRules
 from mainbank.functions.dates import month_bucket, reporting_period
 from mainbank.functions.scalars import NUMERIC, bucket_by_thresholds, cast_safe, contains_any_upper, trim_ws
 from mainbank.operators.ranking import top_k_with_ties
@@ -100,7 +100,7 @@ def source_validation_report(inputs: Inputs, rules: SpendRules = DEFAULT_CONFIG.
 
     codes = inputs.categories.select("category_code").distinct()
     text_codes = codes.select(F.col("category_code").cast("string").alias("_code_text"))
-    per_text = inputs.debit_tx.groupBy(trim_ws("category_code").alias("_text")).agg(F.count(F.lit(1)).alias("_n"))
+    per_text = inputs.debit_tx.groupBy(trim_ws("category_code", BLANKS).alias("_text")).agg(F.count(F.lit(1)).alias("_n"))
     debit_unmatched = per_text.join(text_codes, F.col("_text") == F.col("_code_text"), "left").agg(
         F.coalesce(F.sum(F.when(F.col("_code_text").isNull(), F.col("_n"))), F.lit(0)).alias("unmatched_category")
     )

@@ -57,6 +57,15 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "merchants": _struct(("category_code", _L), ("merchant_name", _S)),
 }
 
+# Feeds that the scorecard does not read.
+FEED_SCHEMAS: dict[str, T.StructType] = {
+    "account_register": _struct(("account_no", _S), ("load_date", _D), ("customer_id", _L), ("closed_on", _D)),
+    "terminal_tx": _struct(
+        ("tx_id", _L), ("tx_time", _TS), ("customer_id", _L), ("merchant_code", _S), ("last_step", _S), ("amount", _L),
+        ("loaded_at", _TS),
+    ),
+}
+
 EVENT_TABLES: tuple[str, ...] = ("account_tx", "debit_tx", "card_tx", "online_tx")
 SNAPSHOT_TABLES: tuple[str, ...] = ("holdings", "contracts", "system_debt", "own_debt", "income")
 LOOKUP_TABLES: tuple[str, ...] = ("categories", "merchants")

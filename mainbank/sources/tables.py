@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mainbank.schemas import INPUT_SCHEMAS
+from mainbank.schemas import FEED_SCHEMAS, INPUT_SCHEMAS
 
 
 def table_path(base: str, name: str) -> str:
@@ -20,7 +20,7 @@ def table_path(base: str, name: str) -> str:
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one input with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(base, name))
+    return spark.read.schema((INPUT_SCHEMAS | FEED_SCHEMAS)[name]).parquet(table_path(base, name))
 
 
 @dataclass(frozen=True)

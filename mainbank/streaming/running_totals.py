@@ -6,8 +6,7 @@ The aggregate state lives in the checkpoint, so a restarted query resumes
 from the last committed batch. Each micro-batch writes the totals of the
 keys it changed to `<output>/batch_id=<n>`, overwriting that folder if the
 batch is replayed after a failure; the current total of a key is its row in
-the highest batch. `compact` writes the current totals as a snapshot, so
-later reads start there and skip the batches it covers. A row is therefore counted once however often the query
+the highest batch. A row is therefore counted once however often the query
 stops and restarts, and a late row simply updates its own month.
 
 No watermark is set: the keys are (channel, month, customer) and
@@ -166,70 +165,15 @@ class ChangelogSink:
         changed.write.mode("overwrite").parquet(f"{self.output}/{BATCH_COLUMN}={batch_id}")
 
 
-SNAPSHOTS = "_snapshots"
-SNAPSHOT_COLUMN = "upto_batch"
-
-
-def _fs_and_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
-def latest_snapshot_batch(spark: SparkSession, output: str) -> int | None:
-    """The last batch covered by a finished snapshot of `output`, if any (one listing of a small folder)."""
-    fs, root = _fs_and_path(spark, f"{output}/{SNAPSHOTS}")
-    if not fs.exists(root):
-        return None
-    done = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith(f"{SNAPSHOT_COLUMN}=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return max(done) if done else None
-
-
-def _changes(spark: SparkSession, output: str, schema: T.StructType) -> DataFrame:
-    """Every changed row with its batch id, starting from the newest finished snapshot if there is one.
-
-    Folders whose names start with `_` (the snapshots) are not part of the
-    batch log, and batch folders up to the snapshot are pruned unread.
-    """
-    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    log = spark.read.schema(full).option("basePath", output).parquet(output)
-    upto = latest_snapshot_batch(spark, output)
-    if upto is None:
-        return log
-    snapshot = spark.read.schema(schema).parquet(f"{output}/{SNAPSHOTS}/{SNAPSHOT_COLUMN}={upto}")
-    return log.where(F.col(BATCH_COLUMN) > upto).unionByName(
-        snapshot.withColumn(BATCH_COLUMN, F.lit(upto).cast("long"))
-    )
-
-
 def latest_totals(spark: SparkSession, output: str, schema: T.StructType, keys: Sequence[str]) -> DataFrame:
     """Current totals: for each key, its row from the highest batch that changed it."""
-    log = _changes(spark, output, schema)
+    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
+    log = spark.read.schema(full).option("basePath", output).parquet(output)
     values = [c for c in schema.fieldNames() if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
-def compact(spark: SparkSession, output: str, schema: T.StructType, keys: Sequence[str]) -> int | None:
-    """Writes the current totals as a snapshot covering every batch so far; returns its last batch.
-
-    Later reads start from the snapshot and read only newer batches. Batch
-    folders are kept; nothing is deleted. Compacting again without new
-    batches writes nothing.
-    """
-    full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
-    last = spark.read.schema(full).option("basePath", output).parquet(output).agg(F.max(BATCH_COLUMN)).first()[0]
-    if last is None or last == latest_snapshot_batch(spark, output):
-        return last
-    target = f"{output}/{SNAPSHOTS}/{SNAPSHOT_COLUMN}={last}"
-    latest_totals(spark, output, schema, keys).write.mode("overwrite").parquet(target)
-    return last
-
-
 def run_to_completion(
     totals: DataFrame, output: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -290,17 +234,7 @@ def current_usage_counts(spark: SparkSession, output: str) -> DataFrame:
     return latest_totals(spark, output, USAGE_COUNT_SCHEMA, USAGE_COUNT_KEYS)
 
 
-def compact_net_spend(spark: SparkSession, output: str) -> int | None:
-    return compact(spark, output, NET_SPEND_SCHEMA, NET_SPEND_KEYS)
-
-
-def compact_usage_counts(spark: SparkSession, output: str) -> int | None:
-    return compact(spark, output, USAGE_COUNT_SCHEMA, USAGE_COUNT_KEYS)
-
-
 __all__ = [
-    "ChangelogSink", "NET_SPEND_SCHEMA", "USAGE_COUNT_SCHEMA", "compact", "compact_net_spend", "compact_usage_counts",
-    "current_net_spend", "current_usage_counts", "latest_snapshot_batch",
-    "latest_totals", "net_spend_stream", "net_spend_totals", "qualifying_postings", "read_event_stream",
+    "ChangelogSink", "NET_SPEND_SCHEMA", "USAGE_COUNT_SCHEMA", "current_net_spend", "current_usage_counts", "latest_totals", "net_spend_stream", "net_spend_totals", "qualifying_postings", "read_event_stream",
     "signed_payment_rows", "stream_source_path", "usage_count_stream", "usage_count_totals",
 ]

@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from mainbank.schemas import INPUT_SCHEMAS
+from mainbank.schemas import FEED_SCHEMAS, INPUT_SCHEMAS
 from mainbank.sources.tables import Inputs
 
 
@@ -26,7 +26,7 @@ def _value(v, dtype: T.DataType):
 
 
 def frame(spark: SparkSession, table: str, rows: list[dict]) -> DataFrame:
-    schema = INPUT_SCHEMAS[table]
+    schema = (INPUT_SCHEMAS | FEED_SCHEMAS)[table]
     unknown = {k for r in rows for k in r} - set(schema.fieldNames())
     assert not unknown, f"{table} has no columns {unknown}"
     data = [tuple(_value(r.get(f.name), f.dataType) for f in schema.fields) for r in rows]

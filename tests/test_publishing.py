@@ -192,3 +192,11 @@ def test_a_period_with_a_zero_range_fails_alone(spark, table):
         monthly.publish_history(spark, mixed, dt.date(2024, 2, 1), dt.date(2024, 3, 1), table)
     assert _period(spark, table, dt.date(2024, 2, 1)) == before
     assert len(_period(spark, table, dt.date(2024, 3, 1))) == 3
+
+
+def test_off_the_run_day_a_new_session_returns_what_the_folder_holds(spark, table):
+    monthly.monthly_run(spark, _inputs(spark, FEB_MAR), "2024-04-04", table)
+    before = _period(spark, table, "2024-03-01")
+    spark.sql(f"DROP TABLE {table.name}")
+    found = monthly.monthly_run(spark, _inputs(spark, {}), "2024-04-05", table)
+    assert sorted(tuple(r) for r in found.collect()) == before != []

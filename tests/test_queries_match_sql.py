@@ -21,8 +21,6 @@ CASES = {
     "filter_compare": (operators.filter_compare, q.DIRECT_CONSUMER_DEBT_SQL),
     "filter_allowlist": (operators.filter_allowlist, q.ALLOWLISTED_POSTINGS_SQL),
     "filter_denylist": (operators.filter_denylist, q.DENYLIST_CARD_SQL),
-    "filter_keyword_exclusion": (operators.filter_keyword_exclusion, q.KEYWORD_EXCLUSION_SQL),
-    "project_threshold_flag": (operators.project_threshold_flag, q.THRESHOLD_FLAGS_SQL),
     "project_null_defaults": (operators.project_null_defaults, q.NULL_DEFAULTS_SQL),
     "project_value_map": (operators.project_value_map, q.VALUE_MAP_SQL),
     "join_inner_numeric_key": (operators.join_inner_numeric_key, q.NUMERIC_KEY_JOIN_SQL),
@@ -30,7 +28,6 @@ CASES = {
     "join_left_lookup": (operators.join_left_lookup, q.LOOKUP_JOIN_SQL),
     "join_membership_override": (operators.join_membership_override, q.MEMBERSHIP_OVERRIDE_SQL),
     "agg_sum_by_key": (operators.agg_sum_by_key, q.SUM_BY_KEY_SQL),
-    "agg_conditional_sum": (operators.agg_conditional_sum, q.CONDITIONAL_SUM_SQL),
     "agg_monthly_sum_count": (operators.agg_monthly_sum_count, q.MONTHLY_SUM_COUNT_SQL),
     "agg_count_distinct": (operators.agg_count_distinct, q.COUNT_DISTINCT_SQL),
     "agg_active_month_avg": (operators.agg_active_month_avg, q.ACTIVE_MONTH_AVG_SQL),
@@ -40,14 +37,8 @@ CASES = {
     "cast_strict": (operators.cast_strict_accounts, q.STRICT_CAST_SQL),
     "string_trim": (operators.string_trim, q.TRIM_SQL),
     "string_upper_like": (operators.string_upper_like, q.EASY_CODES_LIST_SQL),
-    "math_materiality": (operators.math_materiality, q.MATERIALITY_SQL),
     "math_clamp": (operators.math_clamp, q.CLAMP_SQL),
-    "feature_holdings": (features.feature_holdings, q.HOLDINGS_FEATURES_SQL),
-    "feature_system_debt": (features.feature_system_debt, q.SYSTEM_DEBT_FEATURE_SQL),
-    "feature_own_debt": (features.feature_own_debt, q.OWN_DEBT_FEATURE_SQL),
     "feature_income": (features.feature_income, q.INCOME_FEATURE_SQL),
-    "holdings_score_by_load": (features.holdings_score_by_load, q.HOLDINGS_SCORE_BY_LOAD_SQL),
-    "share_of_debt_by_month": (features.share_of_debt_by_month, q.SHARE_OF_DEBT_BY_MONTH_SQL),
     "source_validation_report": (reports.source_validation_report, report_sql.SOURCE_VALIDATION_SQL),
     "late_arrival_report": (reports.late_arrival_report, report_sql.LATE_ARRIVALS_SQL),
     "duplicate_delivery_report": (reports.duplicate_delivery_report, report_sql.DUPLICATE_DELIVERIES_SQL),

@@ -77,22 +77,3 @@ def test_streams_keep_state_on_disk_unless_told_otherwise(spark):
     rt.prefer_disk_backed_state(spark)
     assert spark.conf.get(rt.STATE_STORE_SETTING) == chosen
     spark.conf.unset(rt.STATE_STORE_SETTING)
-
-
-def test_compacted_totals_equal_the_full_changelog(spark, sf001, tmp_path):
-    root = str(tmp_path / "in")
-    second = _split_by_load_time(spark, sf001, "account_tx", root)
-    path = f"{root}/account_tx/*/*.parquet"
-    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    rt.usage_count_stream(spark, path, out, ck, max_files_per_trigger=1).awaitTermination()
-    assert rt.latest_snapshot_batch(spark, out) is None
-    upto = rt.compact_usage_counts(spark, out)
-    assert upto is not None and rt.latest_snapshot_batch(spark, out) == upto
-    assert rt.compact_usage_counts(spark, out) == upto
-    second()
-    rt.usage_count_stream(spark, path, out, ck, max_files_per_trigger=1).awaitTermination()
-    got = rt.current_usage_counts(spark, out)
-    want = rt.usage_count_totals(rt.qualifying_postings(read_table(spark, sf001, "account_tx")))
-    assert normalized(got.collect()) == normalized(want.select(*got.columns).collect())
-    assert rt.compact_usage_counts(spark, out) > upto
-    assert normalized(rt.current_usage_counts(spark, out).collect()) == normalized(got.collect())

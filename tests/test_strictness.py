@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from mainbank.functions.scalars import cast_strict
 from mainbank.jobs import features, operators
+from mainbank.schemas import INPUT_SCHEMAS
 
 
-@pytest.mark.parametrize("value", ["12.5", "", "N/A"])
+@pytest.mark.parametrize("value", ["12.5", "12.0000000001", "", "N/A", "1" * 39])
 def test_values_that_are_no_whole_number_fail(spark, value):
     df = spark.createDataFrame([(value,)], "v string").select(cast_strict("v", "decimal(38,0)"))
     with pytest.raises(PySparkException):
@@ -20,8 +22,9 @@ def test_values_that_are_no_whole_number_fail(spark, value):
 
 
 def test_whole_numbers_and_nulls_convert(spark):
-    df = spark.createDataFrame([("007",), (None,)], "v string").select(cast_strict("v", "decimal(38,0)").alias("n"))
-    assert [r.n for r in df.collect()] == [7, None]
+    values = [("007",), (None,), ("9" * 38,), ("0" * 20 + "1" * 30,)]
+    df = spark.createDataFrame(values, "v string").select(cast_strict("v", "decimal(38,0)").alias("n"))
+    assert [r.n for r in df.collect()] == [7, None, int("9" * 38), int("1" * 30)]
 
 
 def test_monthly_usage_comes_in_order(spark, sf001):
@@ -32,7 +35,14 @@ def test_monthly_usage_comes_in_order(spark, sf001):
 
 def test_a_second_call_sees_new_files_and_nothing_stays_cached(spark, sf001, tmp_path):
     folder = tmp_path / "bank"
-    shutil.copytree(sf001, folder, ignore=shutil.ignore_patterns("documents*", "pages*", "embeddings*", "account_tx*"))
+    folder.mkdir()
+    # Tables are copied without their modes, as the given ones may be read-only.
+    for table in set(INPUT_SCHEMAS) - {"account_tx"}:
+        source = Path(sf001, f"{table}.parquet")
+        for file in [source] if source.is_file() else source.iterdir():
+            target = folder / file.relative_to(sf001)
+            target.parent.mkdir(exist_ok=True)
+            shutil.copyfile(file, target)
     postings = spark.read.parquet(f"{sf001}/account_tx.parquet")
     target = f"{folder}/account_tx.parquet"
     postings.where("tx_id % 2 = 0").write.parquet(target)
