@@ -13,14 +13,14 @@ sees a whole group.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mainbank.llm.tables import kept
 
 PROOF = "array<struct<before:string,after:string>>"
+#: Proofs are written to the shared folder every so many levels on their way down, which keeps plans short.
+WRITE_EVERY = 5
 
 
 def row_digest(*columns: str | Column) -> Column:
@@ -73,7 +73,7 @@ def _with_siblings(nodes: DataFrame, arity: int) -> DataFrame:
 def _levels(leaves: DataFrame, order: str, arity: int) -> list[DataFrame]:
     """The levels of all trees over the leaves (tree, digest, ...), leaves first.
 
-    A tree's root is the node of width 1; it is in one level only, as trees differ in height.
+    The root of a lower tree stays in the levels above it, so the last level holds every root.
     """
     level, widest = _placed(leaves, order)
     levels = []
@@ -83,28 +83,25 @@ def _levels(leaves: DataFrame, order: str, arity: int) -> list[DataFrame]:
         if widest <= 1:
             return levels
         widest = -(-widest // arity)
-        level = level.filter((F.col("width") > 1) & (F.col("at") % arity == 0)).select(
+        parent = F.sha2(F.concat("run.before", "digest", "run.after"), 256)
+        level = level.filter(F.col("at") % arity == 0).select(
             "tree",
             F.floor(F.col("at") / arity).alias("at"),
             F.ceil(F.col("width") / arity).alias("width"),
-            F.sha2(F.concat("run.before", "digest", "run.after"), 256).alias("digest"),
+            F.when(F.col("width") > 1, parent).otherwise(F.col("digest")).alias("digest"),
         )
 
 
-def _roots(levels: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionAll, (level.filter("width = 1").select("tree", F.col("digest").alias("subroot")) for level in levels))
-
-
 def _proved(levels: list[DataFrame], roots: DataFrame, arity: int) -> DataFrame:
     """The leaves with `subroot` and `proof`, given the roots (tree, subroot, proof) of their trees."""
-    above = None
-    for level in reversed(levels):
-        nodes = level.filter("width = 1").join(roots, "tree")
-        if above is not None:
-            above = above.select("tree", F.col("at").alias("parent"), "subroot", F.col("proof").alias("rest"))
-            below = level.filter("width > 1").withColumn("parent", F.floor(F.col("at") / arity)).join(above, ["tree", "parent"])
-            nodes = nodes.unionByName(below.withColumn("proof", F.concat(F.array("run"), "rest")).drop("parent", "rest"))
-        above = nodes
+    above = levels[-1].join(roots, "tree")
+    for height in range(len(levels) - 2, -1, -1):
+        above = above.select("tree", F.col("at").alias("parent"), "subroot", F.col("proof").alias("rest"))
+        below = levels[height].withColumn("parent", F.floor(F.col("at") / arity)).join(above, ["tree", "parent"])
+        proof = F.when(F.col("width") > 1, F.concat(F.array("run"), "rest")).otherwise(F.col("rest"))
+        above = below.withColumn("proof", proof)
+        if height and height % WRITE_EVERY == 0:
+            above = kept(above.select("tree", "at", "subroot", "proof"), "manifest-proofs")
     return above
 
 
@@ -123,9 +120,9 @@ def manifest(leaves: DataFrame, group: str, order: str, leaf: str = "leaf", arit
     tree = F.coalesce(F.concat(F.lit("="), F.col(f"`{group}`").cast("string")), F.lit("")).alias("tree")
     rows = leaves.select(given, tree, F.col(f"`{order}`").alias("order"), F.coalesce(F.col(f"`{leaf}`"), F.lit("")).alias("digest"))
     levels = _levels(rows, "order", arity)
-    tops = _levels(_roots(levels).select(F.lit("").alias("tree"), F.col("tree").alias("order"), F.col("subroot").alias("digest")), "order", arity)
-    root = _roots(tops)
-    subroots = _proved(tops, root.withColumn("proof", F.array().cast(PROOF)), arity).select(F.col("order").alias("tree"), F.col("digest").alias("subroot"), "proof")
+    tops = _levels(levels[-1].select(F.lit("").alias("tree"), F.col("tree").alias("order"), "digest"), "order", arity)
+    root = tops[-1].select("tree", F.col("digest").alias("subroot"), F.array().cast(PROOF).alias("proof"))
+    subroots = _proved(tops, root, arity).select(F.col("order").alias("tree"), F.col("digest").alias("subroot"), "proof")
     top = root.first()
     proved = _proved(levels, kept(subroots, "manifest-subroots"), arity)
     return proved.select("given.*", "subroot", F.lit(top.subroot if top else None).cast("string").alias("root"), "proof")
