@@ -19,12 +19,16 @@ only the files of attempts that succeeded, so lost executors and repeated tasks
 from __future__ import annotations
 
 import io
+import json
+import string
 import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 from typing import Any
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -46,11 +50,9 @@ HAS_CHECKSUMS = 0x80
 _ENTRY = np.dtype([("packed", "<u4"), ("size", "<u4"), ("checksum", "<u4")])
 _FOOTER = struct.Struct("<IBI")
 _HEADER = struct.Struct("<II")
-#: Words whose ids a Python worker remembers, and the length up to which it does (about 80 MB).
+#: Words whose ids a Python worker remembers, and the length up to which it does (about 90 MB).
 KNOWN_WORDS = 500_000
 KNOWN_WORD_CHARS = 40
-#: Stands between words that are encoded together. Words that hold it are encoded alone.
-SEPARATOR = "\N{INVISIBLE SEPARATOR}"
 MANIFEST = "part int, file string, documents long, tokens long"
 
 
@@ -58,46 +60,73 @@ def _checksum(data: bytes) -> int:
     return xxhash.xxh64_intdigest(data) & 0xFFFFFFFF
 
 
+def _tokenizers(definition: str) -> tuple[Tokenizer, Tokenizer]:
+    """The tokenizer, and one for runs of lower-case letters, which need no normalising or splitting."""
+    parts = json.loads(definition)
+    steps = (parts["pre_tokenizer"] or {}).get("pretokenizers", [parts["pre_tokenizer"]])
+    to_bytes = {"type": "Sequence", "pretokenizers": [step for step in steps if step and step["type"] == "ByteLevel"]}
+    return Tokenizer.from_str(definition), Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "pre_tokenizer": to_bytes}))
+
+
+def _packed(tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
+    """The ids of each text as little-endian unsigned 32-bit integers."""
+    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+    ends = np.cumsum([0, *map(len, ids)]) * 4
+    return (packed[start:end] for start, end in pairwise(ends.tolist()))
+
+
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of the words it has met.
 
-    Right only for tokenizers whose tokens never span white space and which drop it.
+    Right only for tokenizers that bring text to NFC and lower case, whose tokens span neither white space
+    nor the place where letters end and punctuation begins, and that drop the white space.
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer, self._letters = _tokenizers(definition)
+        self._special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._known: dict[str, bytes] = {"": b""}
-        self._between = self._ids(SEPARATOR)
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-
-    def _encoded(self, words: list[str]) -> dict[str, bytes]:
-        """The packed ids of each word, from one call for all words."""
-        alone = {word: self._ids(word).tobytes() for word in words if SEPARATOR in word}
-        joined = [word for word in words if word not in alone]
-        ids = self._ids(f" {SEPARATOR} ".join([*joined, ""]))
-        width = len(self._between)
-        found = np.ones(max(len(ids) - width + 1, 0), bool)
-        for k, expected in enumerate(self._between):
-            found &= ids[k : k + len(found)] == expected
-        ends = np.flatnonzero(found)
-        starts = np.concatenate(([0], ends[:-1] + width)) if len(ends) else ends
-        packed = ids.tobytes()
-        return alone | {word: packed[4 * a : 4 * b] for word, a, b in zip(joined, starts.tolist(), ends.tolist(), strict=True)}
+
+    def _lowered(self, text: str) -> str | None:
+        """The text as the tokenizer sees it, or None if it has to see the text itself."""
+        lower = text.lower()
+        # The lower case of a capital sigma depends on the letters around it, and the tokenizer does not look at them.
+        plain = "\N{GREEK CAPITAL LETTER SIGMA}" not in text and not any(token in lower for token in self._special)
+        return lower if plain and is_normalized("NFC", text) and is_normalized("NFC", lower) else None
+
+    def _learn(self, words: set[str]) -> None:
+        """Most new words are letters with a mark behind them; the letters are often known."""
+        letters, others, marked = set(), set(), []
+        for word in words:
+            run = word.rstrip(string.punctuation)
+            if not run.isalpha():
+                others.add(word)
+                continue
+            letters.add(run)
+            if len(run) < len(word):
+                marks = word[len(run) :]
+                others.add(marks)
+                marked.append((word, run, marks))
+        known = self._known
+        for tokenizer, new in ((self._letters, list(letters.difference(known))), (self._tokenizer, list(others.difference(known)))):
+            known.update(zip(new, _packed(tokenizer, new)))
+        known.update([(word, known[run] + known[marks]) for word, run, marks in marked])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self._known) > KNOWN_WORDS:
             self._known = {"": b""}
-        new = list(set().union(*split).difference(self._known))
-        fresh = self._encoded(new)
-        self._known.update((word, packed) for word, packed in fresh.items() if len(word) <= KNOWN_WORD_CHARS)
+        lowered = [self._lowered(text) for text in texts]
+        split = [None if text is None else text.replace("\n", " ").split(" ") for text in lowered]
+        new = set().union(*filter(None, split)).difference(self._known)
+        self._learn(new)
         known = self._known
-        if all(len(word) <= KNOWN_WORD_CHARS for word in fresh):
-            return [b"".join(map(known.__getitem__, words)) for words in split]
-        return [b"".join(known[w] if w in known else fresh[w] for w in words) for words in split]
+        result = [next(_packed(self._tokenizer, [text])) if words is None else b"".join(map(known.__getitem__, words)) for text, words in zip(texts, split)]
+        for word in new:
+            if len(word) > KNOWN_WORD_CHARS:
+                del known[word]
+        return result
 
 
 @lru_cache(maxsize=1)
