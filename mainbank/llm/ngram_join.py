@@ -14,7 +14,10 @@ hold a link are computed:
    found among the rows of that hub, so the number of rows grows with the columns, not the pairs.
 4. `_product` multiplies the rows of a hub, a block of columns at a time. It adds up overlaps and
    discards a pair once its sizes rule out a link. Only rows that have a pair left after the first
-   block are sent with all their columns. Hubs with many rows are cut into square tiles.
+   block are sent with all their columns.
+5. Hubs with many rows are cut into tiles. Rows first link within their tile, then one row of each
+   group that arose with those of others. Only what lies outside a hub's largest group after that meets
+   all rows of the hub. So the rows sent for a group of near copies grow with the group, not its square.
 
 The result is exact up to hash collisions: no pair, column or hub is skipped or capped.
 """
@@ -32,6 +35,7 @@ from pyspark.sql import functions as F
 from mainbank.llm import shingles
 from mainbank.llm.components import connected
 from mainbank.llm.tables import kept, map_batches, runs_of
+from mainbank.operators.joins import join_salted
 
 SIMILARITY = (80, 100)
 #: Columns in several rows that tasks are told of, at most (75 MB); the most frequent ones go first.
@@ -43,7 +47,9 @@ COUNTED = int(0.4 * (1 << shingles.COLUMN_BITS))
 #: Columns of the block that is multiplied first, a quarter of all. Two rows that link miss at most
 #: a fifth of each other's columns, so this block alone rules out most rows that share a passage.
 FIRST_BLOCK = 1 << (shingles.COLUMN_BITS - 2)
+#: Rows and columns of a tile, at most, unless a single row has more columns.
 TILE_ROWS = 1024
+TILE_COLUMNS = 1 << 20
 _BLOCK_COLUMNS = 4096
 _LEADING = pa.schema({"set_id": pa.int64(), "column": pa.int64(), "size": pa.int64(), "first": pa.binary(), "rest": pa.binary()})
 
@@ -58,7 +64,7 @@ def _set_ids(columns: np.ndarray, sizes: np.ndarray) -> np.ndarray:
 
 
 def incidence_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, n_shingles, set_id) per document, written to the shared folder.
+    """(doc_id, n_shingles, set_id, text_id) per document, written to the shared folder.
 
     Texts without words have no set_id.
     """
@@ -68,10 +74,11 @@ def incidence_table(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             for at, columns, sizes in shingles.incidence(batch.column(1)):
                 ids = pa.array(_set_ids(columns, sizes), mask=sizes == 0)
                 doc_ids = batch.column(0).slice(at, len(sizes)).cast(pa.int64())
-                yield pa.RecordBatch.from_arrays([doc_ids, pa.array(sizes), ids], ["doc_id", "n_shingles", "set_id"])
+                text_ids = batch.column(2).slice(at, len(sizes))
+                yield pa.RecordBatch.from_arrays([doc_ids, pa.array(sizes), ids, text_ids], ["doc_id", "n_shingles", "set_id", "text_id"])
 
-    read = docs.select(F.col(id_col).cast("long"), F.col(text_col))
-    return kept(map_batches(read, rows, "doc_id long, n_shingles long, set_id long"), "incidence")
+    read = docs.select(F.col(id_col).cast("long"), F.col(text_col), F.xxhash64(text_col).alias("text_id"))
+    return kept(map_batches(read, rows, "doc_id long, n_shingles long, set_id long, text_id long"), "incidence")
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -136,7 +143,7 @@ def _common_columns(texts: DataFrame) -> _Common:
 def _leading_columns(texts: DataFrame, common: _Common) -> DataFrame:
     """The columns of each row, rare ones first, among which it must meet a link.
 
-    Rows (set_id, column), and for each set with any of those one row (set_id, size, first, rest)
+    Rows (set_id, column, size), and for each set with any of those one row (set_id, size, first, rest)
     besides, with the columns below FIRST_BLOCK and the others.
     Columns that are known to be in one row only are left out, since they meet nothing.
     """
@@ -163,7 +170,7 @@ def _leading_columns(texts: DataFrame, common: _Common) -> DataFrame:
             own = np.bincount(owner[chosen], minlength=len(sizes)) > 0
             low, high = own[owner] & (columns < FIRST_BLOCK), own[owner] & (columns >= FIRST_BLOCK)
             in_first = np.bincount(owner[low], minlength=len(sizes))[own]
-            met = {"set_id": ids[owner[chosen]], "column": columns[chosen].astype(np.int64)}
+            met = {"set_id": ids[owner[chosen]], "column": columns[chosen].astype(np.int64), "size": sizes[owner[chosen]]}
             sets = {
                 "set_id": ids[own],
                 "size": sizes[own],
@@ -244,31 +251,68 @@ def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _placed(tiles: DataFrame, leading: DataFrame, columns: Column) -> DataFrame:
     """The rows of every tile with their columns, tile by tile."""
-    sets = leading.filter("size is not null").select("set_id", "size", columns.alias("columns"))
+    sets = leading.filter("first is not null").select("set_id", "size", columns.alias("columns"))
     sets = sets.join(tiles.select("set_id").distinct(), "set_id", "left_semi")
     sets = sets.groupBy("set_id").agg(F.first("size").alias("size"), F.first("columns").alias("columns"))
     placed = tiles.join(sets, "set_id").repartition("tile").sortWithinPartitions("tile")
     return placed.select("tile", "set_id", "size", "columns")
 
 
+def _found_links(tiles: DataFrame, leading: DataFrame) -> DataFrame:
+    """(a, b): links between the rows (tile, set_id) of each tile, written to the shared folder."""
+    still_open = kept(map_batches(_placed(tiles, leading, F.col("first")), _open_rows, "tile long, set_id long"), "open-rows")
+    return kept(map_batches(_placed(still_open, leading, F.concat("first", "rest")), _links, "a long, b long"), "links")
+
+
+def _parts(rows: Column, columns: Column) -> Column:
+    """Into how many parts rows have to be cut so that each fits a tile."""
+    return F.ceil(F.greatest(rows / TILE_ROWS, columns / TILE_COLUMNS)).cast("long")
+
+
+def _dealt(members: DataFrame) -> DataFrame:
+    """Adds `part` to rows (hub, set_id, size), null for hubs that fit a single tile."""
+    large = members.groupBy("hub").agg(_parts(F.count("*"), F.sum("size")).alias("parts")).filter("parts > 1")
+    return join_salted(members, large, "hub", "set_id", how="left").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).drop("parts")
+
+
+def _with_root(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Adds `root`, the smallest row that links reach from each row."""
+    roots = connected(links)
+    return members.join(roots, members.set_id == roots.node, "left").withColumn("root", F.coalesce("root", "set_id")).drop("node")
+
+
+def _remaining_tiles(grouped: DataFrame) -> DataFrame:
+    """(tile, set_id): all pairs of rows (hub, set_id, size, root) of a hub, but for those within its largest group."""
+    largest = grouped.groupBy("hub", "root").count().groupBy("hub").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
+    grouped = kept(join_salted(grouped, largest, "hub", "set_id").withColumn("outside", F.col("root") != F.col("largest")), "hub-groups")
+    parts = lambda outside: _parts(F.count_if(F.col("outside") == outside), F.sum(F.when(F.col("outside") == outside, F.col("size")).otherwise(0)))
+    parts = grouped.groupBy("hub").agg(parts(True).alias("outer"), parts(False).alias("inner")).filter("outer > 0")
+    # The outer parts come first. They meet all parts, the others meet only them.
+    own = F.when(F.col("outside"), F.pmod(F.xxhash64("set_id"), "outer")).otherwise(F.col("outer") + F.pmod(F.xxhash64("set_id"), "inner"))
+    met = F.when(F.col("outside"), F.col("outer") + F.col("inner")).otherwise(F.col("outer"))
+    tiles = join_salted(grouped, parts, "hub", "set_id").select("hub", "set_id", own.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), met - 1)).alias("other"))
+    return tiles.select(F.xxhash64("hub", F.least("part", "other"), F.greatest("part", "other"), F.lit("rest")).alias("tile"), "set_id")
+
+
 def linked_sets(texts: DataFrame) -> DataFrame:
     """(a, b): links between different sets, enough of them to reach all that any link joins.
 
     texts has one column, the text.
     """
     leading = _leading_columns(texts, _common_columns(texts))
-    hub = F.min("set_id").over(Window.partitionBy("column"))
-    members = leading.filter("column is not null").select("set_id", "column").withColumn("hub", hub).filter("hub != set_id").select("hub", "set_id").distinct()
-    members = kept(members, "hub-members")
-    sizes = members.groupBy("hub").agg(F.ceil((F.count("*") + 1) / TILE_ROWS).alias("parts"))
-    rows = members.unionAll(sizes.select("hub", F.col("hub").alias("set_id"))).join(sizes, "hub")
-    part = F.pmod(F.xxhash64("set_id"), "parts")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
-    tiles = rows.withColumn("part", part).withColumn("other", other).select(
-        F.xxhash64("hub", F.least("part", "other"), F.greatest("part", "other")).alias("tile"), "set_id"
-    )
-    still_open = kept(map_batches(_placed(tiles, leading, F.col("first")), _open_rows, "tile long, set_id long"), "open-rows")
-    return map_batches(_placed(still_open, leading, F.concat("first", "rest")), _links, "a long, b long")
+    met = leading.filter("column is not null").withColumn("hub", F.min("set_id").over(Window.partitionBy("column")))
+    shared = kept(met.filter("hub != set_id").select("hub", "set_id", "size").distinct(), "hub-members")
+    hubs = leading.filter("first is not null").select(F.col("set_id").alias("hub"), "set_id", "size").distinct()
+    members = kept(_dealt(shared.unionAll(hubs.join(shared.select("hub").distinct(), "hub", "left_semi"))), "hub-parts")
+    links = _found_links(members.select(F.xxhash64("hub", "part").alias("tile"), "set_id"), leading)
+    members = members.filter("part is not null").drop("part")
+    if members.isEmpty():
+        return links
+    # One row of each group that arose in a hub meets those of the hub's other groups.
+    heads = kept(_with_root(members, links).groupBy("hub", "root").agg(F.min(F.struct("size", "set_id")).alias("head")).select("hub", "head.*"), "heads")
+    tiles = _dealt(heads).select(F.xxhash64("hub", "part", F.lit("heads")).alias("tile"), "set_id")
+    links = kept(links.unionAll(_found_links(tiles, leading)), "links")
+    return links.unionAll(_found_links(_remaining_tiles(kept(_with_root(members, links), "hub-roots")), leading))
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -293,9 +337,23 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def one_per_group(docs: DataFrame) -> DataFrame:
-    """The documents with the smallest id of their group, with all their columns.
+    """One document of each group, with all its columns: that with the smallest id.
 
-    Documents without words are kept, each being its own group, and so are rows without an id.
+    Rows are told apart by id and text, so a document stays although a near copy of another has its id.
+    Of equal ids in a group the one with the smallest hash of its text stays, and of repeated rows one;
+    a row without an id stays only if its group has no other. Documents without words are kept, each
+    being its own group.
     """
-    spare = near_duplicate_groups(docs).filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(spare, "doc_id", "left_anti").select(*docs.columns)
+    texts = incidence_table(docs).filter("set_id is not null").groupBy("set_id", "doc_id", "text_id").agg(F.count("*").alias("copies"))
+    texts = kept(_with_root(texts, linked_sets(docs.select("text"))), "texts-by-group")
+    row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_id")
+    groups = texts.groupBy("root").agg(F.min(row).alias("stays"), F.sum("copies").alias("members")).filter("members > 1").select("root", "stays")
+    several = kept(join_salted(texts, groups, "root", "text_id").select("doc_id", "text_id", "copies", (row == F.col("stays")).alias("stays")), "copies")
+    # Names that docs have not, since they may have any other.
+    listed = lambda condition: several.filter(condition).select(F.col("doc_id").alias("~doc_id"), F.col("text_id").alias("~text_id"))
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("~doc_id")) & (F.xxhash64("text") == F.col("~text_id"))
+    docs = docs.join(listed(~F.col("stays")), same, "left_anti")
+    repeated = listed(F.col("stays") & (F.col("copies") > 1))
+    if repeated.isEmpty():
+        return docs
+    return docs.join(repeated, same, "left_anti").unionAll(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))

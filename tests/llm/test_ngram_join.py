@@ -63,3 +63,21 @@ def test_empty_tables_and_one_document_per_group(documents, prose):
     assert ngram_join.near_duplicate_groups(documents([])).collect() == []
     kept = ngram_join.one_per_group(documents([(5, prose(1, 50), "a"), (3, prose(1, 50), "b"), (4, None, "a"), (6, None, "a")]))
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 6] and "columns" in kept.columns
+
+
+def test_rows_with_one_id_are_judged_by_their_text(documents, prose):
+    copy = changed(prose(1, 60), [5])
+    rows = [(1, prose(1, 60), "a"), (2, copy, "a"), (2, prose(2, 60), "b"), (3, prose(3, 60), "a"), (3, prose(3, 60), "a"), (None, prose(3, 60), "a"), (None, prose(4, 60), "a")]
+    kept = ngram_join.one_per_group(documents(rows)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(1, prose(1, 60)), (2, prose(2, 60)), (3, prose(3, 60)), (0, prose(4, 60))])
+
+
+def test_groups_that_tiles_cut_apart_are_joined(documents, prose, monkeypatch):
+    monkeypatch.setattr(ngram_join, "TILE_ROWS", 6)
+    # A long chain, in which only neighbours link, near copies, and texts that share no more than a passage.
+    base, passage = prose(5, 100).split(), prose(6, 40)
+    chain = [(k, " ".join(base[k * 3 : k * 3 + 60]), "a") for k in range(13)]
+    copies = [(100 + k, changed(prose(7, 100), [k]), "a") for k in range(40)]
+    apart = [(200 + k, f"{passage} {prose(200 + k, 20)}", "a") for k in range(30)]
+    rows = [*chain, *copies, *apart]
+    assert sorted(map(tuple, ngram_join.near_duplicate_groups(documents(rows)).collect())) == brute_force(rows)
