@@ -4,13 +4,18 @@ Elements that are navigation, adverts, forms, comments and the like by their tag
 out, unless the article turns out to be in them: names often tell of a page's layout ("layout
 with-sidebar") and not of what an element holds. Each remaining paragraph then gives points for its length and its
 commas to the element around it and half of them to the next one, less its share of link text.
-The element with most points is the article's container; siblings that read like it are kept too.
+The element with most points is the article's container; siblings that read like it are kept too. If
+longer paragraphs stand elsewhere, as in pages that wrap every section, the container is the lowest
+element around all of them.
+
+Reading takes time in proportion to the page, whatever its markup looks like.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -20,7 +25,10 @@ from pyspark.sql import functions as F
 
 from mainbank.llm.tables import map_batches
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+#: A tag that is not closed reaches to the end of the page; a quote only counts behind an equals sign.
+_TAG = re.compile(
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)""", re.S
+)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 #: Elements whose content is not markup.
@@ -46,6 +54,10 @@ PAGE_HEADS = frozenset("header masthead".split())
 STATES = frozenset("no not non without with has free open closed enabled disabled".split())
 #: Text under these names is often longer than the article beside it.
 OFTEN_LONG = frozenset("comment comments consent cookie cookies disqus replies reply respond".split())
+#: Elements nested deeper count as part of the one around them.
+MAX_DEPTH = 128
+#: A paragraph of this many characters, mostly outside links, belongs to the article if it has a fifth of the best one's points.
+LONG_PARAGRAPH = 80
 
 
 @dataclass
@@ -56,6 +68,8 @@ class _Element:
     chars: int = 0
     links: int = 0
     doubt: str = ""  # the word that speaks against it
+    depth: int = 0
+    in_article: bool = False
 
 
 @dataclass
@@ -93,6 +107,7 @@ def _doubt(tag: str, attributes: str, in_article: bool) -> str:
 def _read(source: str) -> _Page:
     page = _Page()
     stack: list[tuple[str, int, bool]] = [("", 0, False)]  # tag, element, whether it is left out
+    open_tags: Counter[str] = Counter()
     parts: list[str] = []
     links = link_depth = at = 0
 
@@ -132,14 +147,16 @@ def _read(source: str) -> _Page:
             if inline and stack[-1][0] != tag:
                 link_depth -= tag == "a" and link_depth > 0
                 continue
-            depth = next((k for k in range(len(stack) - 1, 0, -1) if stack[k][0] == tag), 0)
-            if depth:
+            if open_tags[tag]:
                 if not inline:
                     flush()
                     link_depth = 0
-                del stack[depth:]
+                closed = ""
+                while closed != tag:
+                    closed = stack.pop()[0]
+                    open_tags[closed] -= 1
             continue
-        doubt = _doubt(tag, match[3], any(page.elements[e].tag in ARTICLES for e in page.within(stack[-1][1])))
+        doubt = _doubt(tag, match[3], page.elements[stack[-1][1]].in_article)
         left_out = stack[-1][2] or _left_out(tag, match[3]) or inline and doubt != ""
         if inline and (not left_out or stack[-1][2]):
             link_depth += tag == "a"
@@ -147,13 +164,16 @@ def _read(source: str) -> _Page:
         if not inline:
             flush()
             if tag in PARAGRAPHS and tag != "blockquote" and stack[-1][0] in PARAGRAPHS and (stack[-1][0] == "p" or stack[-1][0] == tag):
-                stack.pop()
+                open_tags[stack.pop()[0]] -= 1
                 doubt = _doubt(tag, match[3], True)
                 left_out = stack[-1][2] or _left_out(tag, match[3])
-        if left_out:
-            stack.append((tag, stack[-1][1], True))
+        open_tags[tag] += 1
+        parent = page.elements[stack[-1][1]]
+        if left_out or parent.depth == MAX_DEPTH:
+            stack.append((tag, stack[-1][1], left_out))
         else:
-            page.elements.append(_Element(tag, stack[-1][1], doubt=doubt))
+            in_article = parent.in_article or tag in ARTICLES
+            page.elements.append(_Element(tag, stack[-1][1], doubt=doubt, depth=parent.depth + 1, in_article=in_article))
             stack.append((tag, len(page.elements) - 1, False))
     flush()
     return page
@@ -167,7 +187,11 @@ def _leave_out_doubtful(page: _Page) -> None:
     no text is outside doubtful elements.
     """
     elements = page.elements
-    around = [[e for e in page.within(element) if elements[e].doubt or elements[e].tag in ARTICLES] for element, _, _ in page.blocks]
+    marked: list[tuple[int, ...]] = []  # for each element, those from it outwards that are doubtful or an article
+    for number, element in enumerate(elements):
+        outer = marked[element.parent] if number else ()
+        marked.append((number, *outer) if element.doubt or element.tag in ARTICLES else outer)
+    around = [marked[element] for element, _, _ in page.blocks]
     sizes = [len(text) - links for _, text, links in page.blocks]
     while True:
         held: dict[int, int] = {}  # text in each outermost doubtful element
@@ -198,27 +222,46 @@ def main_text(source: str) -> str:
     if not page.blocks:
         return ""
     elements = page.elements
+    worth = []
     for element, text, links in page.blocks:
         points = (1 + text.count(",") + min(len(text) / 100, 3)) * (1 - links / len(text))
+        worth.append(points)
         around = elements[element].parent if elements[element].tag in PARAGRAPHS else element
         elements[around].points += points
         if elements[around].parent >= 0:
             elements[elements[around].parent].points += points / 2
-        for outer in page.within(element):
-            elements[outer].chars += len(text)
-            elements[outer].links += links
+        elements[element].chars += len(text)
+        elements[element].links += links
+    for element in reversed(elements[1:]):
+        elements[element.parent].chars += element.chars
+        elements[element.parent].links += element.links
     score = [e.points * (1 - e.links / e.chars) if e.chars else 0.0 for e in elements]
     best = max(range(len(elements)), key=score.__getitem__)
+    container, most = best, max(worth)
+    for (element, text, links), points in zip(page.blocks, worth):
+        if len(text) >= LONG_PARAGRAPH and links < len(text) / 4 and points >= most / 5:
+            container = _around_both(elements, container, element)
     # An article element holds all of its article, however it is divided.
-    best = next((e for e in reversed(list(page.within(best))) if elements[e].tag in ARTICLES), best)
-    kept = {best}
-    if elements[best].tag not in ARTICLES:
-        for number, element in enumerate(elements):
-            if number and element.parent == elements[best].parent and element.chars:
-                few_links = element.links < element.chars / 4
-                if few_links and (element.tag in PARAGRAPHS or score[number] >= score[best] / 5):
-                    kept.add(number)
-    return "\n\n".join(text for element, text, _ in page.blocks if not kept.isdisjoint(page.within(element)))
+    article = next((e for e in page.within(container) if elements[e].tag in ARTICLES), None)
+    few_links = [e.links < e.chars / 4 for e in elements]
+    if article is not None:
+        kept = {article}
+    elif container == best:
+        beside = (n for n, e in enumerate(elements) if n and e.parent == elements[best].parent and few_links[n])
+        kept = {best, *(n for n in beside if elements[n].tag in PARAGRAPHS or score[n] >= score[best] / 5)}
+    else:
+        kept = {best, *(n for n, e in enumerate(elements) if e.parent == container and few_links[n])}
+    inside = [0 in kept]
+    for number, element in enumerate(elements[1:], 1):
+        inside.append(inside[element.parent] or number in kept)
+    return "\n\n".join(text for element, text, _ in page.blocks if inside[element] or element == container)
+
+
+def _around_both(elements: list[_Element], a: int, b: int) -> int:
+    """The lowest element that holds both; parents have smaller numbers than what they hold."""
+    while a != b:
+        a, b = (elements[a].parent, b) if a > b else (a, elements[b].parent)
+    return a
 
 
 def extracted(pages: DataFrame) -> DataFrame:

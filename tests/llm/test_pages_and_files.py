@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import os
+import time
 import zlib
 
 import numpy as np
@@ -47,6 +48,21 @@ def test_long_comments_and_other_articles_stay_out():
     assert html_text.main_text(f"<main><p>One, two, three, four.</p>{related}</main>") == "One, two, three, four."
 
 
+def test_an_article_in_nested_sections_stays_whole(prose):
+    sections = [prose(k, 30) + "." for k in range(4)]
+    page = "".join(f"<div><div><p>{section}</p></div></div>" for section in sections)
+    links = "<div><a href='/a'>More of this</a> <a href='/b'>And of that</a></div>"
+    assert html_text.main_text(f"<body>{links}<div class='text'>{page}</div>{links}</body>") == "\n\n".join(sections)
+
+
+@pytest.mark.parametrize("markup", ["<a " * 350_000, '<a b="' * 170_000, "<!" * 500_000, "<div>" * 50_000 + "{}", "<div>" * 50_000 + "</p>" * 50_000 + "{}"])
+def test_broken_markup_takes_time_in_proportion(markup, prose):
+    started = time.process_time()
+    text = html_text.main_text(markup.replace("{}", prose(1, 30)))
+    assert text == (prose(1, 30) if "{}" in markup else "")
+    assert time.process_time() - started < 20
+
+
 def test_pages_keep_their_rows(spark):
     pages = spark.createDataFrame([(1, "u", "<p>a</p>", 1), (1, "u", "<p>a</p>", 1), (2, None, None, 2)], "page_id long, url string, html string, text int")
     assert sorted(map(str, map(tuple, html_text.extracted(pages).collect()))) == ["(1, 'u', 'a', 1)", "(1, 'u', 'a', 1)", "(2, None, '', 0)"]
@@ -116,6 +132,18 @@ def test_documents_come_back_from_their_files(spark, tmp_path, documents, prose,
     assert token_files.read_back(spark, f"{folder}-none").collect() == []
 
 
+def test_word_by_word_ids_equal_those_of_whole_texts(tokenizer):
+    texts = [
+        "It's we've 'tis can't' X's, A's DON'T!", "ΑΣ ΑΣ. ΑΣΑ! σ", "İstanbul. Kelvin \u212a, \u212b \u2126.", "a<|endoftext|> <|ENDOFTEXT|>. b", "e\u0301 E\u0301. J\u030c 한글",
+        "12,345.67 1a2b a1. ½ x²", "a b\tc\r\nd\x0be\u3000f", "a\u0338 =\u0338 <", "ß ẞ. ŉ ǅ. 漢字。漢字.", "a" * 5000 + ".", "", "  ", "(yes) ... ***",
+    ]
+    plain = Tokenizer.from_str(tokenizer)
+    expected = [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    encoder = token_files.WordEncoder(tokenizer)
+    for _ in range(2):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+
+
 def test_readers_fetch_single_documents_and_notice_damage(monkeypatch):
     import pyarrow as pa
 
