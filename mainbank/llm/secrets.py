@@ -19,9 +19,14 @@ from mainbank.llm.tables import kept
 #: Characters that keys are made of, and the fewest of them in a candidate.
 KEY_CHARS = r"[A-Za-z0-9_\-/+@.]"
 MIN_LENGTH = 16
+#: A longer value after a name is reported by its first characters.
+MAX_VALUE = 200
 #: A name with a value in quotes or after a sign, and the word after it. It takes up no text, so a value may hold the next name.
-_VALUE = r"""(?:"[^"\n]{6,}"|'[^'\n]{6,}')"""
-_NAMED = rf"""(?<![\w.\-])(?=([\w.\-]++["'\])]?\s*+(?:[:=]+>?\s*+(?:{_VALUE}|[^\s"',;]{{6,}})|{_VALUE})\S*+(?:\s++\S++)?))"""
+_VALUE = rf"""(?:"[^"\n]{{6,{MAX_VALUE}}}+|'[^'\n]{{6,{MAX_VALUE}}}+)["']?+"""
+_NAMED = (
+    rf"""(?<![\w.\-])(?=([\w.\-]{{1,100}}+["'\])]?\s{{0,20}}+(?:[:=]+>?\s{{0,20}}+(?:{_VALUE}|[^\s"',;&]{{6,{MAX_VALUE}}}+)|{_VALUE})"""
+    r"""[^\s&]{0,20}+(?:\s{1,20}+\S{1,100}+)?))"""
+)
 _LEAD = r"""^[\w.\-]+["'\])]?\s*(?:[:=]+>?\s*)?["']?"""
 #: Parts of words that random strings rarely hold.
 WORD_PARTS = (
@@ -50,7 +55,7 @@ def _named_values(docs: DataFrame) -> DataFrame:
     found = found.withColumn("lead", F.regexp_extract("match", _LEAD, 0))
     found = found.withColumn("rest", F.expr("substring(match, length(lead) + 1)"))
     quote = F.regexp_extract("lead", r"""["']$""", 0)
-    value = F.when(quote != "", F.expr("substring_index(rest, right(lead, 1), 1)")).otherwise(F.regexp_extract("rest", r"""^[^\s"',;]+""", 0))
+    value = F.when(quote != "", F.expr("substring_index(rest, right(lead, 1), 1)")).otherwise(F.regexp_extract("rest", rf"""^[^\s"',;&]{{1,{MAX_VALUE}}}""", 0))
     found = found.withColumn("finding", value)
     signed = F.col("lead").rlike(r"[:=]")
     secret = _one_of(F.regexp_extract("lead", r"^[\w.\-]+", 0), SECRET_WORDS)
@@ -67,8 +72,8 @@ def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
     """(doc_id, finding, path, before, after and the features) per candidate in every whole text.
 
     The table is written to the shared folder, since training and judging both read it. A string that
-    occurs several times gives several rows. path_col names the column that says where
-    a text lies; null paths count as harmful as any.
+    occurs several times gives several rows; null and empty texts give none. path_col names the column that says
+    where a text lies; null paths count as harmful as any.
     """
     words = F.split("text", r"\s+")
     # Most words are short, so only a few are looked at closely and keep their neighbours.
@@ -85,10 +90,13 @@ def candidates(docs: DataFrame, path_col: str = "source") -> DataFrame:
     )
     texts = docs.select("doc_id", F.col(path_col).cast("string").alias("path"), "text")
     found = texts.select("doc_id", "path", words.alias("words")).select("doc_id", "path", F.explode(long_words).alias("place")).select("doc_id", "path", "place.*")
-    runs = F.regexp_extract_all("word", F.lit(f"{KEY_CHARS}{{{MIN_LENGTH},}}"), F.lit(0))
-    found = found.withColumn("finding", F.explode(runs)).filter(F.col("finding").rlike("[0-9]"))
-    found = found.withColumn("lead", F.expr("concat(lead, substring_index(word, finding, 1))"))
-    found = found.select("doc_id", "path", "lead", "finding", "after").unionByName(_named_values(texts))
+    run = F.lit(f"{KEY_CHARS}{{{MIN_LENGTH},}}")
+    # A run's lead is the text between it and the run before, so a long word costs no more than its length.
+    found = found.select("doc_id", "path", "lead", "after", F.regexp_extract_all("word", run, F.lit(0)).alias("runs"), F.split("word", run).alias("gaps"))
+    lead = lambda i: F.concat(F.when(i == 0, F.col("lead")).otherwise(F.get("runs", i - 1)), F.get("gaps", i))
+    runs = F.transform("runs", lambda finding, i: F.when(finding.rlike("[0-9]"), F.struct(lead(i).alias("lead"), finding.alias("finding"))))
+    found = found.select("doc_id", "path", "after", F.explode(F.filter(runs, lambda place: place.isNotNull())).alias("place"))
+    found = found.select("doc_id", "path", "place.lead", "place.finding", "after").unionByName(_named_values(texts))
     found = found.withColumns(
         {
             "before": F.regexp_extract("lead", r"""([^\s"'=:]+)[\s=:]*["']?$""", 1),
