@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mainbank.llm import decontamination, html_text, licenses, mixing, ngram_join, quality, token_files, url_reputation
+from mainbank.llm import decontamination, html_text, licenses, mixing, ngram_join, quality, token_files
 from mainbank.llm.tables import corpus_table, kept, new_folder
 
 
@@ -49,24 +49,6 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.with_copies(sized).select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
-def page_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """(url, bad) of the pages whose headline is how labelled documents begin.
-
-    A page is bad if most of those documents are of low quality or toxic.
-    """
-    start = F.substring(F.substring_index("text", "\n", 1), 1, 60)
-    labels = corpus_table(spark, folder, "labels").select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).cast("int").alias("bad"))
-    known = corpus_table(spark, folder, "documents").select("doc_id", start.alias("headline")).join(labels, "doc_id").groupBy("headline")
-    headline = F.regexp_extract("html", "(?s)<h1>(.*?)</h1>", 1).alias("headline")
-    pages = corpus_table(spark, folder, "pages").select("url", headline).filter("headline != ''")
-    return pages.join(known.agg((F.avg("bad") > 0.5).cast("int").alias("bad")), "headline").select("url", "bad")
-
-
-def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each page's url is allowed or blocked, and by which rule or reputation."""
-    return url_reputation.judged(corpus_table(spark, folder, "pages"), page_outcomes(spark, folder))
-
-
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document's text states."""
     return licenses.licences(corpus_table(spark, folder, "documents"))

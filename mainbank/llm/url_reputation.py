@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mainbank.llm.tables import kept
+from mainbank.operators.joins import join_salted
 
 #: Suffixes of two labels under which domains are registered.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.nz", "co.uk", "co.za", "com.ar", "com.au", "com.br", "com.mx", "gob.cl", "gov.uk", "org.uk")
@@ -98,7 +99,9 @@ class _Reputation(NamedTuple):
 
 
 def _learned(outcomes: DataFrame) -> _Reputation:
-    add = (F.count("*").alias("pages"), F.sum("bad").cast("double").alias("bad"))
+    if "pages" not in outcomes.columns:
+        outcomes = outcomes.withColumn("pages", F.lit(1))
+    add = (F.sum("pages").alias("pages"), F.sum(F.col("bad") * F.col("pages")).cast("double").alias("bad"))
     hosts = kept(with_parts(outcomes.filter("bad is not null")).filter("host != ''").groupBy("suffix", "domain", "host").agg(*add), "host-outcomes")
     add = (F.sum("pages").alias("pages"), F.sum("bad").alias("bad"))
     domains, suffixes = hosts.groupBy("suffix", "domain").agg(*add), hosts.groupBy("suffix").agg(*add)
@@ -115,7 +118,7 @@ def _learned(outcomes: DataFrame) -> _Reputation:
 def host_reputation(outcomes: DataFrame) -> DataFrame:
     """(host, bad_share, lower_bound) of each host in outcomes (url, bad): the posterior mean and bound.
 
-    bad is 0 or 1; rows without it or without a host are left out.
+    bad is 0 or 1. A column pages says for how many pages a row stands, one if there is none. Rows without it or without a host are left out.
     """
     share = F.col("prior")
     return _learned(outcomes).hosts.select("host", share.alias("bad_share"), _lower_bound(share, F.col("weight")).alias("lower_bound"))
@@ -124,8 +127,9 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 def with_reputation(urls: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Adds bad_share and lower_bound of each row's host to urls with parts; both are null without a host."""
     learned = _learned(outcomes)
-    known = urls.join(learned.hosts.withColumnRenamed("prior", "host_share"), "host", "left")
-    known = known.join(learned.domains.withColumnRenamed("prior", "domain_share"), "domain", "left")
+    # A few hosts may have most of the pages, so their rows are dealt over several tasks.
+    known = join_salted(urls, learned.hosts.select("host", "weight", F.col("prior").alias("host_share")), "host", "url", how="left")
+    known = join_salted(known, learned.domains.withColumnRenamed("prior", "domain_share"), "domain", "url", how="left")
     known = known.join(F.broadcast(learned.suffixes.withColumnRenamed("prior", "suffix_share")), "suffix", "left")
     share = F.when(F.col("host") != "", F.coalesce("host_share", "domain_share", "suffix_share", F.lit(learned.overall)))
     bound = _lower_bound(F.col("bad_share"), F.coalesce("weight", F.lit(learned.weight)))

@@ -47,11 +47,11 @@ def test_passages_are_found_with_small_edits_and_nothing_else(spark, documents,
     rows += [(65, prose(9, 60_000) + items[0][1], "a"), (65, items[0][1], "a")]
     docs = documents(rows)
     found = decontamination.find_leaks(docs, benchmark).collect()
-    assert sorted((r.doc_id, r.item_id) for r in found) == [(60, 1), (61, 2), (65, 1), (65, 1)]
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(60, 1), (61, 2), (64, 3), (65, 1), (65, 1)]
     start = next(r.start for r in found if r.doc_id == 60)
     assert abs(start - len(prose(7, 50)) - 1) <= 10
     clean = decontamination.without_leaks(docs, benchmark)
-    assert {r.doc_id for r in clean.collect()} == {*range(50), 62, 63, 64} and clean.columns == docs.columns
+    assert {r.doc_id for r in clean.collect()} == {*range(50), 62, 63} and clean.columns == docs.columns
     assert decontamination.find_leaks(docs, benchmark.limit(0)).collect() == []
 
 
@@ -63,6 +63,14 @@ def test_quotes_of_a_sentence_or_two_are_found_at_every_start(prose):
         assert {text for text, *_ in decontamination.leaks(quotes, pieces)} == set(range(len(quotes)))
 
 
+def test_text_that_items_share_tells_no_leak(prose):
+    shared = "Read the question below with care, then choose the best one of the four answers that follow it and say why."
+    items = [(k, f"{shared} {prose(k, 25)}") for k in range(300)] + [(500, "What is two plus two?"), (501, "Yes!"), (502, f"{shared} {prose(7, 25)}")]
+    pieces = decontamination.Pieces.of(items)
+    texts = [f"{prose(900, 9)} {shared} {prose(901, 9)}", f"So: {prose(7, 25)}", " ".join([shared] * 100), "what is two plus two", "what is two plus twofold", "- yes", "oh yes"]
+    assert [(text, item) for text, item, *_ in decontamination.leaks(texts, pieces)] == [(1, 7), (1, 502), (3, 500), (5, 501)]
+
+
 def test_alignment_equals_the_edit_distance_to_the_best_passage(prose):
     text, piece = prose(3, 60), prose(3, 60)[40:140]
     for cut in (piece, piece[:30] + piece[33:], piece[:50] + "xy" + piece[50:], piece.replace("e", "i", 3)):
@@ -103,7 +111,7 @@ def test_licences_follow_from_sentences_in_order(documents):
     rows = [
         (1, "Text.\nReleased under  the MIT License.\nMore", "a"),
         (2, "\n".join(bsd), "a"),
-        (3, "\n".join([*bsd, "3. " + s["bsd-names"] + "."]), "a"),
+        (3, "\n".join([*bsd, "3. " + s["bsd-names"].replace("*", "Example University, Inc.") + "."]), "a"),
         (4, "\n".join(reversed(bsd)), "a"),
         (5, f"{s['gpl-free']}: {s['gpl-3-terms']}. Released under the MIT License", "a"),
         (6, None, "a"), (7, "", "a"), (8, "A license to print money.", "a"),
@@ -112,10 +120,28 @@ def test_licences_follow_from_sentences_in_order(documents):
     assert got == {1: ["MIT"], 2: ["BSD-2-Clause"], 3: ["BSD-3-Clause"], 4: [], 5: ["GPL-3.0-or-later", "MIT"], 6: [], 7: [], 8: []}
 
 
+def test_licences_of_file_headers(documents):
+    published = "you can redistribute it and/or modify it\nunder the terms of the GNU {} as published by\nthe Free Software Foundation; either version {} of the License, or\n(at your option) any later version."
+    headers = {
+        "GPL-2.0-or-later": "This program is free software; " + published.format("General Public License", "2"),
+        "LGPL-2.1-or-later": "This library is free software; " + published.format("Lesser General Public License", "2.1"),
+        "MPL-2.0": (
+            "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+            " * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"
+        ),
+        "ISC": licenses.SENTENCES["isc-grant"] + ".",
+        "0BSD": "# SPDX-License-Identifier: 0BSD. And more",
+    }
+    rows = [(k, text, "a") for k, text in enumerate(headers.values())]
+    rows.append((99, "SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0", "a"))
+    got = {r.doc_id: r.licences for r in licenses.licences(documents(rows)).collect()}
+    assert got == {k: [name] for k, name in enumerate(headers)} | {99: ["MIT", "Apache-2.0", "GPL-2.0-only"]}
+
+
 def test_licences_are_found_in_wrapped_texts(documents):
     s = licenses.SENTENCES
     mit = ["MIT License", "Copyright (c) 2020 A. Writer", f"{s['mit-grant']}:", f"{s['mit-condition']}."]
-    bsd = [f"{s['bsd-grant']}:", f"1. {s['bsd-source']}.", f"2. {s['bsd-binary']}.", f"3. {s['bsd-names']}."]
+    bsd = [f"{s['bsd-grant']}:", f"1. {s['bsd-source']}.", f"2. {s['bsd-binary']}.", f"3. {s['bsd-names'].replace('*', 'the copyright holder')}."]
     gpl = ["A program. Copyright (C) 2020 A. Writer", f"{s['gpl-free']}: {s['gpl-3-terms']}.", "It comes WITHOUT ANY WARRANTY."]
     wrapped = lambda parts, width, between, mark="": between.join(textwrap.fill(part, width, initial_indent=mark, subsequent_indent=mark) for part in parts)
     texts = {"MIT": mit, "BSD-3-Clause": bsd, "GPL-3.0-or-later": gpl}
@@ -141,6 +167,16 @@ def test_the_forest_tells_secrets_from_hashes(documents):
     assert secrets.fit(known.limit(0)) is None and all(r.secret for r in secrets.secrets(found, None).collect())
 
 
+def test_long_texts_without_spaces_give_each_value_once(documents):
+    # The keys and values are made up for the test.
+    pairs = "&".join(f"key{k}=value{k}xy" for k in range(20_000))
+    runs = "&".join(f"A{k:015d}=B{k:020d}" for k in range(20_000))
+    found = secrets.candidates(documents([(1, pairs, "a"), (2, runs, "a"), (3, None, "a"), (4, "", "a")]))
+    assert {r.doc_id: r["count"] for r in found.groupBy("doc_id").count().collect()} == {1: 20_000, 2: 40_000}
+    second = found.filter("finding = 'B00000000000000000007'").first()
+    assert (second.before, second.assigned) == ("A000000000000007", 1)
+
+
 def test_short_values_after_an_assignment_or_a_secret_word_are_candidates(documents):
     # All credentials here are made up for the test.
     texts = {
