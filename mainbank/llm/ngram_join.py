@@ -14,10 +14,7 @@ hold a link are computed:
    found among the rows of that hub, so the number of rows grows with the columns, not the pairs.
 4. `_product` multiplies the rows of a hub, a block of columns at a time. It adds up overlaps and
    discards a pair once its sizes rule out a link. Only rows that have a pair left after the first
-   block are sent with all their columns.
-5. Hubs with many rows are cut into tiles. Rows first link within their tile, then one row of each
-   group that arose with those of others. Only what lies outside a hub's largest group after that meets
-   all rows of the hub. So the rows sent for a group of near copies grow with the group, not its square.
+   block are sent with all their columns. Hubs with many rows or columns are cut into square tiles.
 
 The result is exact up to hash collisions: no pair, column or hub is skipped or capped.
 """
@@ -47,7 +44,7 @@ COUNTED = int(0.4 * (1 << shingles.COLUMN_BITS))
 #: Columns of the block that is multiplied first, a quarter of all. Two rows that link miss at most
 #: a fifth of each other's columns, so this block alone rules out most rows that share a passage.
 FIRST_BLOCK = 1 << (shingles.COLUMN_BITS - 2)
-#: Rows and columns of a tile, at most, unless a single row has more columns.
+#: Rows and columns of a part of a hub, about, unless a single row has more columns. A tile holds two parts.
 TILE_ROWS = 1024
 TILE_COLUMNS = 1 << 20
 _BLOCK_COLUMNS = 4096
@@ -258,40 +255,22 @@ def _placed(tiles: DataFrame, leading: DataFrame, columns: Column) -> DataFrame:
     return placed.select("tile", "set_id", "size", "columns")
 
 
-def _found_links(tiles: DataFrame, leading: DataFrame) -> DataFrame:
-    """(a, b): links between the rows (tile, set_id) of each tile, written to the shared folder."""
-    still_open = kept(map_batches(_placed(tiles, leading, F.col("first")), _open_rows, "tile long, set_id long"), "open-rows")
-    return kept(map_batches(_placed(still_open, leading, F.concat("first", "rest")), _links, "a long, b long"), "links")
-
-
-def _parts(rows: Column, columns: Column) -> Column:
-    """Into how many parts rows have to be cut so that each fits a tile."""
-    return F.ceil(F.greatest(rows / TILE_ROWS, columns / TILE_COLUMNS)).cast("long")
-
-
-def _dealt(members: DataFrame) -> DataFrame:
-    """Adds `part` to rows (hub, set_id, size), null for hubs that fit a single tile."""
-    large = members.groupBy("hub").agg(_parts(F.count("*"), F.sum("size")).alias("parts")).filter("parts > 1")
-    return join_salted(members, large, "hub", "set_id", how="left").withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).drop("parts")
-
-
 def _with_root(members: DataFrame, links: DataFrame) -> DataFrame:
     """Adds `root`, the smallest row that links reach from each row."""
     roots = connected(links)
     return members.join(roots, members.set_id == roots.node, "left").withColumn("root", F.coalesce("root", "set_id")).drop("node")
 
 
-def _remaining_tiles(grouped: DataFrame) -> DataFrame:
-    """(tile, set_id): all pairs of rows (hub, set_id, size, root) of a hub, but for those within its largest group."""
-    largest = grouped.groupBy("hub", "root").count().groupBy("hub").agg(F.max_by("root", F.struct("count", "root")).alias("largest"))
-    grouped = kept(join_salted(grouped, largest, "hub", "set_id").withColumn("outside", F.col("root") != F.col("largest")), "hub-groups")
-    parts = lambda outside: _parts(F.count_if(F.col("outside") == outside), F.sum(F.when(F.col("outside") == outside, F.col("size")).otherwise(0)))
-    parts = grouped.groupBy("hub").agg(parts(True).alias("outer"), parts(False).alias("inner")).filter("outer > 0")
-    # The outer parts come first. They meet all parts, the others meet only them.
-    own = F.when(F.col("outside"), F.pmod(F.xxhash64("set_id"), "outer")).otherwise(F.col("outer") + F.pmod(F.xxhash64("set_id"), "inner"))
-    met = F.when(F.col("outside"), F.col("outer") + F.col("inner")).otherwise(F.col("outer"))
-    tiles = join_salted(grouped, parts, "hub", "set_id").select("hub", "set_id", own.alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), met - 1)).alias("other"))
-    return tiles.select(F.xxhash64("hub", F.least("part", "other"), F.greatest("part", "other"), F.lit("rest")).alias("tile"), "set_id")
+def _tiles(members: DataFrame) -> DataFrame:
+    """(tile, set_id): every two rows (hub, set_id, size) of a hub, and the hub itself, meet in a tile."""
+    parts = F.ceil(F.greatest((F.count("*") + 1) / TILE_ROWS, F.sum("size") / TILE_COLUMNS)).cast("long").alias("parts")
+    hubs = members.groupBy("hub").agg(parts)
+    rows = members.select("hub", "set_id").unionAll(hubs.select("hub", F.col("hub").alias("set_id")))
+    # Only few hubs have several parts. The rows of a large one are dealt over several tasks.
+    rows = join_salted(rows, hubs.filter("parts > 1"), "hub", "set_id", how="left").withColumn("parts", F.coalesce("parts", F.lit(1).cast("long")))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("set_id"), "parts")).withColumn("other", other)
+    return rows.select(F.xxhash64("hub", F.least("part", "other"), F.greatest("part", "other")).alias("tile"), "set_id")
 
 
 def linked_sets(texts: DataFrame) -> DataFrame:
@@ -301,18 +280,9 @@ def linked_sets(texts: DataFrame) -> DataFrame:
     """
     leading = _leading_columns(texts, _common_columns(texts))
     met = leading.filter("column is not null").withColumn("hub", F.min("set_id").over(Window.partitionBy("column")))
-    shared = kept(met.filter("hub != set_id").select("hub", "set_id", "size").distinct(), "hub-members")
-    hubs = leading.filter("first is not null").select(F.col("set_id").alias("hub"), "set_id", "size").distinct()
-    members = kept(_dealt(shared.unionAll(hubs.join(shared.select("hub").distinct(), "hub", "left_semi"))), "hub-parts")
-    links = _found_links(members.select(F.xxhash64("hub", "part").alias("tile"), "set_id"), leading)
-    members = members.filter("part is not null").drop("part")
-    if members.isEmpty():
-        return links
-    # One row of each group that arose in a hub meets those of the hub's other groups.
-    heads = kept(_with_root(members, links).groupBy("hub", "root").agg(F.min(F.struct("size", "set_id")).alias("head")).select("hub", "head.*"), "heads")
-    tiles = _dealt(heads).select(F.xxhash64("hub", "part", F.lit("heads")).alias("tile"), "set_id")
-    links = kept(links.unionAll(_found_links(tiles, leading)), "links")
-    return links.unionAll(_found_links(_remaining_tiles(kept(_with_root(members, links), "hub-roots")), leading))
+    members = kept(met.filter("hub != set_id").select("hub", "set_id", "size").distinct(), "hub-members")
+    still_open = kept(map_batches(_placed(_tiles(members), leading, F.col("first")), _open_rows, "tile long, set_id long"), "open-rows")
+    return map_batches(_placed(still_open, leading, F.concat("first", "rest")), _links, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
