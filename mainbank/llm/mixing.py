@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mainbank.llm.tables import kept
+
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Words in the mix as a share of all words, and a source's words in it as a share of its own, at most.
 MIX_SHARE = 1.5
@@ -77,7 +79,8 @@ def with_copies(sized: DataFrame) -> DataFrame:
     sized has doc_id, source and size, and any other columns. A source of null is one source like
     any other. Rows with equal ids are drawn alike. Documents without words never change a total.
     """
-    rates = source_rates(sized.select("doc_id", "source", "size"))
+    # Written first, so that Spark knows how small the rates are and needs not shuffle the documents to join them.
+    rates = kept(source_rates(sized.select("doc_id", "source", "size")), "source-rates")
     joined = sized.join(rates, sized.source.eqNullSafe(rates.to_source))
     copies = F.col("whole") + _drawn(F.col("seed"), F.col("fraction")).cast("long")
     return joined.withColumn("copies", copies).drop("to_source", "whole", "fraction", "seed")
