@@ -18,7 +18,7 @@ import pyarrow as pa
 
 WORDS_PER_SHINGLE = 5
 COLUMN_BITS = 48
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 
 
@@ -89,7 +89,7 @@ def _columns(text: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def incidence(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Slices of consecutive texts: the first one's position, all their columns, their set sizes.
 
-    A slice holds about a megabyte of text, or one longer text alone. Null texts have no columns.
+    A slice holds about SLICE_BYTES of text, or one longer text alone. Null texts have no columns.
     """
     texts = texts.cast(pa.large_string()).fill_null("")
     offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
+from typing import Any
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -42,19 +43,33 @@ def share_code(context: SparkContext) -> None:
     context.addPyFile(archive)
 
 
+_held: dict[str, Any] = {}
+
+
+def held(name: str, make: Callable[[], Any]) -> Any:
+    """An object that a Python worker makes once and keeps for its later tasks of the same map_batches call."""
+    if name not in _held:
+        _held[name] = make()
+    return _held[name]
+
+
+def _task(function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], call: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs one task. Workers also serve other jobs later, so memory that only this one needs is given back."""
+    if _held.get("call") != call:
+        _held.clear()
+        _held["call"] = call
+    yield from function(batch.slice(start, PORTION_ROWS) for batch in batches for start in range(0, batch.num_rows, PORTION_ROWS))
+    pa.default_memory_pool().release_unused()
+
+
 def map_batches(table: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Runs a function of this package over each partition, in Arrow batches of PORTION_ROWS at most.
 
     Short batches bound what a function holds at a time, whatever the session's batch size.
     """
     share_code(table.sparkSession.sparkContext)
-
-    def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, PORTION_ROWS):
-                yield batch.slice(start, PORTION_ROWS)
-
-    return table.mapInArrow(lambda batches: function(portions(batches)), schema)
+    call = uuid.uuid4().hex
+    return table.mapInArrow(lambda batches: _task(function, call, batches), schema)
 
 
 def runs_of(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

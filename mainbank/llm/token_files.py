@@ -20,12 +20,12 @@ from __future__ import annotations
 
 import io
 import json
+import os
 import string
 import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 from itertools import chain, pairwise
 from typing import Any
 from unicodedata import is_normalized
@@ -40,7 +40,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from mainbank.llm.tables import map_batches
+from mainbank.llm.tables import held, map_batches
 
 FRAME_IDS = 1 << 18
 INDEX_MAGIC = 0x184D2A50
@@ -53,6 +53,8 @@ _HEADER = struct.Struct("<II")
 #: Words whose ids a Python worker remembers, and the length up to which it does (about 90 MB).
 KNOWN_WORDS = 500_000
 KNOWN_WORD_CHARS = 40
+#: Words that the tokenizer gets at a time, since what it returns takes far more room than the ids.
+PORTION = 512
 MANIFEST = "part int, file string, documents long, tokens long"
 
 
@@ -70,10 +72,11 @@ def _tokenizers(definition: str) -> tuple[Tokenizer, Tokenizer]:
 
 def _packed(tokenizer: Tokenizer, texts: list[str]) -> Iterator[bytes]:
     """The ids of each text as little-endian unsigned 32-bit integers."""
-    ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
-    ends = np.cumsum([0, *map(len, ids)]) * 4
-    return (packed[start:end] for start, end in pairwise(ends.tolist()))
+    for at in range(0, len(texts), PORTION):
+        ids = [encoding.ids for encoding in tokenizer.encode_batch_fast(texts[at : at + PORTION], add_special_tokens=False)]
+        packed = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+        ends = np.cumsum([0, *map(len, ids)]) * 4
+        yield from (packed[start:end] for start, end in pairwise(ends.tolist()))
 
 
 class WordEncoder:
@@ -129,8 +132,9 @@ class WordEncoder:
         return result
 
 
-@lru_cache(maxsize=1)
 def _encoder(definition: str) -> WordEncoder:
+    """For a task, which has one core: threads of the tokenizer would only cost time and memory."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordEncoder(definition)
 
 
@@ -232,6 +236,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str
     def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         writer = sink = None
+        encoder = held("encoder", lambda: _encoder(definition.value))
         for batch in batches:
             if writer is None:
                 system, path = pafs.FileSystem.from_uri(folder)
@@ -242,7 +247,7 @@ def write(docs: DataFrame, folder: str, tokenizer: str, end_id: int, id_col: str
             for start in range(0, batch.num_rows, 256):
                 piece = batch.slice(start, 256)
                 texts = [text or "" for text in piece.column(1).to_pylist()]
-                writer.add(piece.column(0), [ids + last for ids in _encoder(definition.value).encode(texts)])
+                writer.add(piece.column(0), [ids + last for ids in encoder.encode(texts)])
         if writer:
             documents, tokens = writer.close()
             sink.close()
