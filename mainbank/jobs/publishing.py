@@ -120,6 +120,11 @@ def customer_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return tiers.tier_spells(_history_rows(spark, data_dir))
 
 
+def tier_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers stay in each tier, spells that still run included."""
+    return tiers.tier_survival(_history_rows(spark, data_dir))
+
+
 def tier_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each score term gave before and after every change of tier."""
     return tiers.tier_change_drivers(_history_rows(spark, data_dir), dt.date(2023, 11, 1), HISTORY_LAST)
@@ -152,7 +157,7 @@ def late_rows_score_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [
-    "customer_tier_history", "late_rows_score_impact", "score_sensitivity", "tier_change_drivers", "tier_drop_forecast", "tier_upgrade_offers",
+    "customer_tier_history", "late_rows_score_impact", "score_sensitivity", "tier_change_drivers", "tier_drop_forecast", "tier_survival", "tier_upgrade_offers",
     "BACKFILL_RUN_DATES", "PUBLISHED_NAMES", "feature_drift_by_period", "monthly_primacy_run", "primacy_by_segment", "primacy_backfill", "primacy_restatement",
     "published_history", "read_published_periods", "replace_period_partition", "score_percentiles_approx",
     "tier_distribution", "tier_migration",

@@ -7,6 +7,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from mainbank.functions.dates import DEFAULT_RUN_DATE
+from mainbank.jobs.features import FIRST_PERIOD, LAST_PERIOD
+from mainbank.plans import adoption, readiness
 from mainbank.plans import reports as rp
 from mainbank.sources.tables import Inputs, read_table
 
@@ -69,3 +71,13 @@ def debt_concentration_by_company(spark: SparkSession, data_dir: str) -> DataFra
 def unrecorded_salary_accounts(spark: SparkSession, data_dir: str, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
     """Customers who are paid a salary every month although the holdings record no salary deposit."""
     return rp.unrecorded_salary_accounts(Inputs.read(spark, data_dir), run_date)
+
+
+def run_source_readiness(spark: SparkSession, data_dir: str, first: dt.date = FIRST_PERIOD, last: dt.date = LAST_PERIOD) -> DataFrame:
+    """Which sources each monthly run finds missing, stale or incomplete."""
+    return readiness.source_readiness(Inputs.read(spark, data_dir), first, last)
+
+
+def product_adoption_sequences(spark: SparkSession, data_dir: str, min_share: float = 0.002) -> DataFrame:
+    """The orders in which customers commonly take up products."""
+    return adoption.adoption_sequences(read_table(spark, data_dir, "holdings"), min_share)

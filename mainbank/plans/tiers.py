@@ -44,6 +44,29 @@ def tier_spells(published: DataFrame) -> DataFrame:
     ).drop("spell")
 
 
+def tier_survival(published: DataFrame) -> DataFrame:
+    """(tier, periods, at_risk, left_tier, survival): the estimated share of spells in a tier that outlast each length.
+
+    A spell that still runs, or whose customer is missing from the next published period, counts for as long
+    as it was seen. Spells that begin in the earliest period are left out, since their true start is unknown.
+    """
+    order = Window.orderBy("period")  # over one row per published period
+    ends = published.select("period").distinct().select(
+        F.col("period").alias("last_period"), F.lead("period").over(order).alias("next_period"), F.min("period").over(Window.partitionBy()).alias("earliest")
+    )
+    following = F.lead("first_period").over(Window.partitionBy("customer_id").orderBy("first_period"))
+    spells = tier_spells(published).withColumn("following", following).join(F.broadcast(ends), "last_period").filter("first_period > earliest")
+    lengths = spells.groupBy("tier", "periods").agg(F.count("*").alias("spells"), F.count_if(F.col("following") == F.col("next_period")).alias("left_tier"))
+
+    # From here on there is one row per tier and length, which the number of periods bounds.
+    every = lengths.groupBy("tier").agg(F.max("periods").alias("longest")).select("tier", F.explode(F.sequence(F.lit(1), "longest")).alias("periods"))
+    by_tier = Window.partitionBy("tier")
+    counted = every.join(lengths, ["tier", "periods"], "left").select(
+        "tier", "periods", F.sum("spells").over(by_tier.orderBy(F.desc("periods"))).alias("at_risk"), F.coalesce("left_tier", F.lit(0)).cast("long").alias("left_tier")
+    )
+    return counted.withColumn("survival", F.product(1 - F.col("left_tier") / F.col("at_risk")).over(by_tier.orderBy("periods")))
+
+
 def best_rows(published: DataFrame, sc: Scorecard = SCORECARD) -> DataFrame:
     """(period, customer_id, primacy_score, points of each score term, tier) of each customer's best row.
 

@@ -38,6 +38,23 @@ def test_a_spell_ends_with_the_tier_or_with_a_missing_customer_but_not_with_an_u
     }
 
 
+def test_survival_counts_running_and_vanished_spells_for_as_long_as_they_were_seen(spark):
+    months = ("2023-12-01", "2024-01-01", "2024-02-01", "2024-04-01")  # March was never published
+    held = {
+        1: ("BAJA", "MEDIA", "BAJA", "BAJA"),  # MEDIA is left after one period; the last spell still runs
+        2: (None, "MEDIA", "MEDIA", "ALTA"),  # left after two
+        3: (None, "MEDIA", None, "MEDIA"),  # vanished after one, then running
+        4: ("MEDIA",) * 4,  # its start is unknown
+        5: (None, "MEDIA", "MEDIA", "MEDIA"),
+    }
+    rows = [row(month, customer, tier, 100) for customer, tiers_held in held.items() for month, tier in zip(months, tiers_held) if tier]
+    found = {(r.tier, r.periods): (r.at_risk, r.left_tier, round(r.survival, 9)) for r in tiers.tier_survival(published(spark, *rows)).collect()}
+    assert found == {
+        ("MEDIA", 1): (5, 1, 0.8), ("MEDIA", 2): (2, 1, 0.4), ("MEDIA", 3): (1, 0, 0.4),
+        ("BAJA", 1): (1, 0, 1.0), ("BAJA", 2): (1, 0, 1.0), ("ALTA", 1): (1, 0, 1.0),
+    }
+
+
 def test_points_of_a_tier_change_add_up_to_both_scores(spark):
     rows = published(
         spark,
