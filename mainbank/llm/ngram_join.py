@@ -47,6 +47,9 @@ FIRST_BLOCK = 1 << (shingles.COLUMN_BITS - 2)
 #: Rows and columns of a part of a hub, about, unless a single row has more columns. A tile holds two parts.
 TILE_ROWS = 1024
 TILE_COLUMNS = 1 << 20
+#: Rows of a list that every task gets whole, so that the texts need no shuffle (about 230 MB as a hash table).
+#: Longer lists are joined by a shuffle.
+LISTED = 1 << 21
 _BLOCK_COLUMNS = 4096
 _LEADING = pa.schema({"set_id": pa.int64(), "column": pa.int64(), "size": pa.int64(), "first": pa.binary(), "rest": pa.binary()})
 
@@ -319,8 +322,13 @@ def one_per_group(docs: DataFrame) -> DataFrame:
     row = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "text_id")
     groups = texts.groupBy("root").agg(F.min(row).alias("stays"), F.sum("copies").alias("members")).filter("members > 1").select("root", "stays")
     several = kept(join_salted(texts, groups, "root", "text_id").select("doc_id", "text_id", "copies", (row == F.col("stays")).alias("stays")), "copies")
-    # Names that docs have not, since they may have any other.
-    listed = lambda condition: several.filter(condition).select(F.col("doc_id").alias("~doc_id"), F.col("text_id").alias("~text_id"))
+    short = several.count() <= LISTED
+
+    def listed(condition: Column) -> DataFrame:
+        # Names that docs have not, since they may have any other.
+        rows = several.filter(condition).select(F.col("doc_id").alias("~doc_id"), F.col("text_id").alias("~text_id"))
+        return F.broadcast(rows) if short else rows
+
     same = F.col("doc_id").cast("long").eqNullSafe(F.col("~doc_id")) & (F.xxhash64("text") == F.col("~text_id"))
     docs = docs.join(listed(~F.col("stays")), same, "left_anti")
     repeated = listed(F.col("stays") & (F.col("copies") > 1))

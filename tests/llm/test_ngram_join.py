@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import pytest
+
 from mainbank.llm import ngram_join
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
@@ -81,3 +83,18 @@ def test_groups_that_tiles_cut_apart_are_joined(documents, prose, monkeypatch):
     apart = [(200 + k, f"{passage} {prose(200 + k, 20)}", "a") for k in range(30)]
     rows = [*chain, *copies, *apart]
     assert sorted(map(tuple, ngram_join.near_duplicate_groups(documents(rows)).collect())) == brute_force(rows)
+
+
+@pytest.mark.parametrize("listed, shuffled", [(1 << 21, False), (0, True)])
+def test_dropping_copies_shuffles_no_texts_unless_they_are_too_many(spark, documents, prose, monkeypatch, listed, shuffled):
+    monkeypatch.setattr(ngram_join, "LISTED", listed)
+    rows = [(k, changed(prose(k // 3, 80), [k % 3], "x"), "a") for k in range(30)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        kept = ngram_join.one_per_group(documents(rows))
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 30, 3))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert ("Exchange hashpartitioning" in plan) == shuffled, plan
