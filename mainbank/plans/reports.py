@@ -1,7 +1,8 @@
 """Operational reports over the inputs and over the published primacy table.
 
-All of them are grouped aggregates whose partial results combine inside
-each task before the shuffle; none gathers a group of rows in one task.
+All of them are grouped aggregates; none gathers a group of rows in one
+task. Partial results combine inside each task before the shuffle, except
+where transactions are told apart by their id.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from mainbank.config import BLANKS, DEFAULT_CONFIG, DebtRules, PrimacyConfig, Scorecard, SegmentRules, SpendRules, UsageRules
 from mainbank.functions.dates import month_bucket, reporting_period
 from mainbank.functions.scalars import NUMERIC, bucket_by_thresholds, cast_safe, contains_any_upper, trim_ws
+from mainbank.operators.aggregates import rows_and_ids
 from mainbank.operators.ranking import top_k_with_ties
 from mainbank.operators.snapshots import trailing_months
 from mainbank.plans import features as fx
@@ -51,9 +53,7 @@ def duplicate_delivery_report(inputs: Inputs) -> DataFrame:
         getattr(inputs, t).select(F.lit(t).alias("table_name"), month_bucket("tx_date").alias("month"), "tx_id")
         for t in EVENT_TABLES
     ])
-    out = rows.groupBy("table_name", "month").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("tx_id").alias("distinct_tx")
-    )
+    out = rows_and_ids(rows, ["table_name", "month"], "tx_id").withColumnRenamed("distinct_ids", "distinct_tx")
     return out.withColumn("repeated", F.col("rows") - F.col("distinct_tx"))
 
 
@@ -67,6 +67,11 @@ def _count_if(cond: Column) -> Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
+def _repeated(t: DataFrame) -> DataFrame:
+    """One row: how many rows repeat an already delivered transaction."""
+    return rows_and_ids(t, [], "tx_id").select((F.col("rows") - F.col("distinct_ids")).alias("repeated_delivery"))
+
+
 def _conflicting(t: DataFrame, date_col: str) -> DataFrame:
     """Distinct rows beyond the first per date and customer; exact copies do not count."""
     per_key = t.distinct().groupBy(date_col, "customer_id").agg(F.count(F.lit(1)).alias("_k"))
@@ -80,12 +85,9 @@ def source_validation_report(inputs: Inputs, rules: SpendRules = DEFAULT_CONFIG.
     key (payer, category code), so a payer or code that carries a large
     share of the rows reaches the join as a single row.
     """
-    repeated = F.count(F.lit(1)) - F.count_distinct("tx_id")
-
     account = inputs.account_tx.agg(
         _count_if(cast_safe("tx_code", NUMERIC).isNull()).alias("bad_code"),
         _count_if(cast_safe("account_no", NUMERIC).isNull()).alias("bad_account"),
-        repeated.alias("repeated_delivery"),
     )
 
     customers = inputs.holdings.select(F.col("customer_id").alias("_known")).distinct()
@@ -95,7 +97,6 @@ def source_validation_report(inputs: Inputs, rules: SpendRules = DEFAULT_CONFIG.
     )
     online_own = inputs.online_tx.agg(
         _count_if((F.col("message_type") == rules.online_void) & cast_safe("void_amount", NUMERIC).isNull()).alias("bad_void"),
-        repeated.alias("repeated_delivery"),
     )
 
     codes = inputs.categories.select("category_code").distinct()
@@ -104,7 +105,6 @@ def source_validation_report(inputs: Inputs, rules: SpendRules = DEFAULT_CONFIG.
     debit_unmatched = per_text.join(text_codes, F.col("_text") == F.col("_code_text"), "left").agg(
         F.coalesce(F.sum(F.when(F.col("_code_text").isNull(), F.col("_n"))), F.lit(0)).alias("unmatched_category")
     )
-    debit_own = inputs.debit_tx.agg(repeated.alias("repeated_delivery"))
 
     num_codes = codes.select(F.col("category_code").alias("_code"))
     per_code = inputs.card_tx.groupBy("category_code").agg(F.count(F.lit(1)).alias("_n"))
@@ -114,17 +114,16 @@ def source_validation_report(inputs: Inputs, rules: SpendRules = DEFAULT_CONFIG.
     merchant = cast_safe("merchant_code", NUMERIC)
     card_own = inputs.card_tx.agg(
         _count_if(merchant.isNull() | merchant.isin(list(rules.card_excluded_merchants))).alias("excluded_merchant"),
-        repeated.alias("repeated_delivery"),
     )
 
     return _stack([
-        _checks("account_tx", account, ["bad_code", "bad_account", "repeated_delivery"]),
-        _checks("online_tx", online_own, ["bad_void", "repeated_delivery"]),
+        *(_checks(name, _repeated(getattr(inputs, name)), ["repeated_delivery"]) for name in EVENT_TABLES),
+        _checks("account_tx", account, ["bad_code", "bad_account"]),
+        _checks("online_tx", online_own, ["bad_void"]),
         _checks("online_tx", unknown, ["unknown_payer"]),
         _checks("debit_tx", debit_unmatched, ["unmatched_category"]),
-        _checks("debit_tx", debit_own, ["repeated_delivery"]),
         _checks("card_tx", card_unmatched, ["unmatched_category"]),
-        _checks("card_tx", card_own, ["excluded_merchant", "repeated_delivery"]),
+        _checks("card_tx", card_own, ["excluded_merchant"]),
         _checks("holdings", _conflicting(inputs.holdings, "load_date"), ["conflicting"]),
         _checks("income", _conflicting(inputs.income, "snapshot_month"), ["conflicting"]),
     ])

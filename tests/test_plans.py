@@ -74,6 +74,15 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, sf001, name):
     assert "Window [" in plan and "rank(" in plan
 
 
+@pytest.mark.parametrize("job", [reports.duplicate_delivery_report, reports.source_validation_report])
+def test_transaction_ids_are_dealt_before_they_are_grouped(spark, sf001, job):
+    # Listed from the result down to the scans: no hash table of ids below the shuffle by id.
+    lines = _plan(job(spark, sf001)).splitlines()
+    by_id = [i for i, line in enumerate(lines) if re.search(r"Aggregate\(keys=\[[^]]*tx_id", line)]
+    dealt = [i for i, line in enumerate(lines) if re.search(r"Exchange hashpartitioning\(tx_id#\d+L?, \d+\)|Exchange SinglePartition, REPARTITION", line)]
+    assert by_id and dealt and max(by_id) < max(dealt), "\n".join(lines)
+
+
 @pytest.mark.parametrize("name, tables", [
     ("usage_by_period", ("account_tx",)),
     ("payments_by_period", ("debit_tx", "card_tx", "online_tx")),
